@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webkpi.operators import decode, quantiles, sequence, sessions
-from webkpi.plans import kpis
+from webkpi.operators import decode, dedup, quantiles, sequence, sessions
+from webkpi.plans import kpis, merge, quality, reports
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
+from webkpi.sources.store import VersionedTable
 from webkpi.sources.workspace import new_run_dir
 
 
@@ -183,3 +184,108 @@ def dashboard_revenue_statistics(spark: SparkSession, source_dir: str) -> DataFr
 def dashboard_statistics(per_visitor: DataFrame) -> DataFrame:
     """Summary statistics and box-plot numbers of a saved revenue-per-visitor report."""
     return quantiles.distribution(per_visitor, "totalRevenue")
+
+
+# Data quality, repeats and the session store -----------------------------------
+
+def all_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows of all three exports, tagged with their batch number."""
+    return src.load_session_batches(spark, source_dir, (1, 2, 3), with_batch=True)
+
+
+def raw_session_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.raw_session_validation(all_batches(spark, source_dir), [1, 2, 3])
+
+
+def quarantine_bad_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save quarantined rows with their reasons and the clean rows as two tables.
+
+    The row checks are evaluated once: flagged rows are written to a staging
+    table first, then split.
+    """
+    run = new_run_dir(spark, "quarantine_bad_sessions")
+    flagged = quality.with_reasons(all_batches(spark, source_dir))
+    flagged.write.mode("overwrite").parquet(f"{run}/flagged")
+    staged = spark.read.parquet(f"{run}/flagged")
+    bad = F.size("reasons") > 0
+    staged.where(bad).write.mode("overwrite").parquet(f"{run}/quarantined")
+    staged.where(~bad).drop("reasons").write.mode("overwrite").parquet(f"{run}/clean")
+    return spark.read.parquet(f"{run}/quarantined")
+
+
+def session_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the first two exports without exact repeats, and return the saved table."""
+    table = VersionedTable(spark, new_run_dir(spark, "session_dedup"))
+    table.commit(dedup.distinct_rows(raw_sessions(spark, source_dir)))
+    return table.read()
+
+
+def merge_batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the session store from the first two exports, then upsert the third."""
+    store = VersionedTable(spark, new_run_dir(spark, "merge_batch_upsert"))
+    merge.apply_batches(store, src.load_session_batches(spark, source_dir, (1, 2)))
+    merge.apply_batches(store, src.load_session_batches(spark, source_dir, (3,)))
+    return store.read()
+
+
+def refreshed_revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel revenue over the merged store: each session once, in its latest version."""
+    merged = merge_batch_upsert(spark, source_dir).withColumnRenamed("source_batch", "batch")
+    return kpis.revenue_by_channel(sessions.session_facts(merged))
+
+
+def late_and_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_and_repeated_rows(all_batches(spark, source_dir))
+
+
+def visitor_id_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.visitor_id_variants(raw_sessions(spark, source_dir))
+
+
+def revenue_overflow_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.revenue_overflow_audit(facts(spark, source_dir))
+
+
+def session_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dedup.version_conflicts(all_batches(spark, source_dir))
+
+
+# Further reports -----------------------------------------------------------------
+
+def daily_sessions_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_sessions_by_channel(facts(spark, source_dir))
+
+
+def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_country(facts(spark, source_dir))
+
+
+def revenue_by_source_medium(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_source_medium(facts(spark, source_dir))
+
+
+def sessions_by_device_category_and_os(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sessions_by_device_category_and_os(facts(spark, source_dir))
+
+
+def new_vs_returning_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.new_vs_returning_by_year(facts(spark, source_dir))
+
+
+def visitor_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.visitor_lifetime_summary(facts(spark, source_dir))
+
+
+def cohort_retention_by_first_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cohort_retention_by_first_month(facts(spark, source_dir))
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rfm_segments(facts(spark, source_dir))
+
+
+def approx_distinct_visitors_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct visitors per year from a HyperLogLog++ sketch (about 1% standard error)."""
+    return facts(spark, source_dir).groupBy("year").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.approx_count_distinct("fullVisitorId", 0.01).alias("approx_visitors"))
