@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webkpi.operators import decode, dedup, quantiles, sequence, sessions
-from webkpi.plans import kpis, merge, quality, reports
+from webkpi.plans import content, kpis, merge, quality, reports, scorecard
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
@@ -289,3 +289,53 @@ def approx_distinct_visitors_by_year(spark: SparkSession, source_dir: str) -> Da
     return facts(spark, source_dir).groupBy("year").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.approx_count_distinct("fullVisitorId", 0.01).alias("approx_visitors"))
+
+
+# Content, navigation and merchandising ----------------------------------------------
+
+def page_views_by_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.page_views_by_path(raw_sessions(spark, source_dir))
+
+
+def landing_page_bounce_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.landing_page_bounce_rate(raw_sessions(spark, source_dir))
+
+
+def exit_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.exit_pages(raw_sessions(spark, source_dir))
+
+
+def ecommerce_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.ecommerce_funnel(raw_sessions(spark, source_dir))
+
+
+def product_detail_views_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.product_detail_views_by_sku(raw_sessions(spark, source_dir))
+
+
+def product_impressions_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.product_impressions_by_sku(raw_sessions(spark, source_dir))
+
+
+def hourly_hit_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.hourly_hit_profile(raw_sessions(spark, source_dir))
+
+
+def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.site_search_terms(raw_sessions(spark, source_dir))
+
+
+def session_page_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.page_path_lists(raw_sessions(spark, source_dir))
+
+
+def next_page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content.next_page_transitions(raw_sessions(spark, source_dir))
+
+
+# The whole batch job ----------------------------------------------------------------
+
+def scorecard_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the scorecard over the first two exports; save nine CSV reports; return the manifest."""
+    out = new_run_dir(spark, "scorecard_reports")
+    return scorecard.run_scorecard(spark, raw_sessions(spark, source_dir), out)
