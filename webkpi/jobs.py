@@ -18,6 +18,7 @@ from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
 from webkpi.sources.store import VersionedTable
+from webkpi.streaming import jobs as streaming
 from webkpi.sources.workspace import new_run_dir
 
 
@@ -339,3 +340,36 @@ def scorecard_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the scorecard over the first two exports; save nine CSV reports; return the manifest."""
     out = new_run_dir(spark, "scorecard_reports")
     return scorecard.run_scorecard(spark, raw_sessions(spark, source_dir), out)
+
+
+# Streaming ---------------------------------------------------------------------------
+
+def streaming_visits_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the first two exports into yearly session counts; return the final counts."""
+    work = new_run_dir(spark, "streaming_visits_by_year")
+    rows = streaming.export_stream(spark, source_dir, (1, 2))
+    return streaming.visits_by_year(spark, rows, work).select("year", "total_visits")
+
+
+def streaming_revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "streaming_revenue_by_channel")
+    rows = streaming.export_stream(spark, source_dir, (1, 2))
+    return streaming.revenue_by_channel(spark, rows, work).select("channelGrouping", "totalRevenue")
+
+
+def streaming_session_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "streaming_session_dedup")
+    rows = streaming.export_stream(spark, source_dir, (1, 2))
+    return streaming.session_dedup(spark, rows, work)
+
+
+def streaming_daily_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "streaming_daily_active_visitors")
+    rows = streaming.export_stream(spark, source_dir, (1, 2))
+    return streaming.daily_active_visitors(spark, rows, work)
+
+
+def streaming_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "streaming_merge_upsert")
+    rows = streaming.export_stream(spark, source_dir, (1, 2, 3))
+    return streaming.merge_upsert(spark, rows, work)
