@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webkpi.operators import decode, dedup, quantiles, sequence, sessions
-from webkpi.plans import content, kpis, merge, quality, reports, scorecard
+from webkpi.operators import decode, dedup, graph, quantiles, sequence, sessions, sketches
+from webkpi.plans import attribution, content, kpis, merge, models, quality, reports, scorecard
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
@@ -373,3 +373,42 @@ def streaming_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_run_dir(spark, "streaming_merge_upsert")
     rows = streaming.export_stream(spark, source_dir, (1, 2, 3))
     return streaming.merge_upsert(spark, rows, work)
+
+
+# Sketches, graphs, attribution and models ---------------------------------------------
+
+def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages with at least 1% of page views, from one pass of mergeable heavy-hitter summaries."""
+    views = content.page_view_paths(raw_sessions(spark, source_dir))
+    return sketches.heavy_hitters(views, "pagePath", 0.01).select(
+        F.col("value").alias("pagePath"), F.col("estimate").cast("bigint").alias("approx_pageviews"))
+
+
+def page_rank_of_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of shop pages over the page-to-page navigation graph."""
+    t = content.next_page_transitions(raw_sessions(spark, source_dir))
+    edges = t.where(F.col("from_path").isNotNull() & F.col("to_path").isNotNull()
+                    & (F.col("from_path") != F.col("to_path")))
+    return graph.pagerank(edges, "from_path", "to_path", "transitions").select(
+        F.col("node").alias("pagePath"), "rank")
+
+
+def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.markov_attribution(spark, facts(spark, source_dir))
+
+
+def visitor_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.visitor_segments(facts(spark, source_dir))
+
+
+def purchase_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.purchase_propensity(facts(spark, source_dir))
+
+
+def visitor_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on the first export's behaviour; labels are revenue in the second export's own period."""
+    f = facts(spark, source_dir)
+    first = f.where(F.col("batch") == 1)
+    first_end = first.agg(F.max("date")).scalar()
+    second = f.where((F.col("batch") == 2) & (F.col("date") > first_end))
+    return models.revenue_forecast(first, second)

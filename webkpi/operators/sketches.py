@@ -1,0 +1,66 @@
+"""One-pass heavy hitters with mergeable Misra-Gries summaries.
+
+Each task keeps at most ``k`` counters for the values it reads (Arrow batch
+by Arrow batch, reducing after each batch), so its memory does not grow with
+the number of distinct values. Summaries merge by adding counters and
+subtracting the (k+1)-th largest sum (Agarwal et al., "Mergeable summaries",
+2012); a merged estimate never exceeds the true count and falls short of it
+by at most ``n / (k + 1)``, where ``n`` is the number of values read.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ship this module's code with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    threshold = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > threshold] - threshold
+    return kept
+
+
+def _summarize(k: int, column: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            values = pdf[column].dropna()
+            total += len(values)
+            summary = _reduce(summary.add(values.value_counts(), fill_value=0).astype("int64"), k)
+        rows = pd.DataFrame({"value": summary.index.astype(object), "c": summary.values.astype("int64")})
+        # The task's total travels as a row with a NULL value.
+        rows = pd.concat([rows, pd.DataFrame({"value": [None], "c": [total]})], ignore_index=True)
+        yield rows
+    return run
+
+
+def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = 1000) -> DataFrame:
+    """Values whose share of the non-NULL values is at least ``min_share``, with estimated counts.
+
+    Every value at or above ``min_share`` of the total is reported; no value
+    below ``min_share - 1 / (k + 1)`` is; each estimate is within
+    ``total / (k + 1)`` of the true count. Returns columns ``value`` and
+    ``estimate``.
+    """
+    summaries = values.select(column).mapInPandas(_summarize(k, column), "value string, c long")
+    summaries = summaries.checkpoint(eager=True)
+    total = summaries.where(F.col("value").isNull()).agg(F.sum("c")).first()[0] or 0
+    merged = summaries.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("c").alias("c"))
+    top = merged.orderBy(F.col("c").desc()).limit(k + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.min("c").alias("low")).first()
+    threshold = top["low"] if top["n"] == k + 1 else 0
+    eps = 1.0 / (k + 1)
+    cut = (min_share - eps) * total
+    return (merged.select("value", (F.col("c") - F.lit(threshold)).alias("estimate"))
+            .where((F.col("estimate") > 0) & (F.col("estimate") >= F.lit(cut))))

@@ -160,3 +160,9 @@ def next_page_transitions(raw: DataFrame) -> DataFrame:
     )).alias("t"))
     return pairs.groupBy(F.col("t.from_path").alias("from_path"), F.col("t.to_path").alias("to_path")).agg(
         F.count(F.lit(1)).alias("transitions"))
+
+
+def page_view_paths(raw: DataFrame) -> DataFrame:
+    """One row per page view with its path (NULL paths left out)."""
+    pv = raw.select(F.explode(page_views(parse_hits())).alias("h"))
+    return pv.select(F.col("h.page.pagePath").alias("pagePath")).where(F.col("pagePath").isNotNull())
