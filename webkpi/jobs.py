@@ -27,6 +27,11 @@ def raw_sessions(spark: SparkSession, source_dir: str, with_batch: bool = False)
     return src.load_session_batches(spark, source_dir, (1, 2), with_batch=with_batch)
 
 
+def hit_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first two exports, spread over the cores for hit decoding (see ``spread_for_python``)."""
+    return decode.spread_for_python(raw_sessions(spark, source_dir))
+
+
 def facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flat session facts over the first two exports."""
     return sessions.session_facts(raw_sessions(spark, source_dir, with_batch=True))
@@ -40,15 +45,15 @@ def load_session_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def normalize_hits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode.normalized_hits(raw_sessions(spark, source_dir))
+    return decode.normalized_hits(hit_sessions(spark, source_dir))
 
 
 def decode_hits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode.hit_fields(raw_sessions(spark, source_dir))
+    return decode.hit_fields(hit_sessions(spark, source_dir))
 
 
 def decode_hit_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode.product_rows(raw_sessions(spark, source_dir))
+    return decode.product_rows(hit_sessions(spark, source_dir))
 
 
 def decode_device(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,7 +200,8 @@ def all_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_session_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.raw_session_validation(all_batches(spark, source_dir), [1, 2, 3])
+    rows = decode.spread_for_python(all_batches(spark, source_dir))
+    return quality.raw_session_validation(rows, [1, 2, 3])
 
 
 def quarantine_bad_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,7 +211,7 @@ def quarantine_bad_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     table first, then split.
     """
     run = new_run_dir(spark, "quarantine_bad_sessions")
-    flagged = quality.with_reasons(all_batches(spark, source_dir))
+    flagged = quality.with_reasons(decode.spread_for_python(all_batches(spark, source_dir)))
     flagged.write.mode("overwrite").parquet(f"{run}/flagged")
     staged = spark.read.parquet(f"{run}/flagged")
     bad = F.size("reasons") > 0
@@ -295,43 +301,43 @@ def approx_distinct_visitors_by_year(spark: SparkSession, source_dir: str) -> Da
 # Content, navigation and merchandising ----------------------------------------------
 
 def page_views_by_path(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.page_views_by_path(raw_sessions(spark, source_dir))
+    return content.page_views_by_path(hit_sessions(spark, source_dir))
 
 
 def landing_page_bounce_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.landing_page_bounce_rate(raw_sessions(spark, source_dir))
+    return content.landing_page_bounce_rate(hit_sessions(spark, source_dir))
 
 
 def exit_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.exit_pages(raw_sessions(spark, source_dir))
+    return content.exit_pages(hit_sessions(spark, source_dir))
 
 
 def ecommerce_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.ecommerce_funnel(raw_sessions(spark, source_dir))
+    return content.ecommerce_funnel(hit_sessions(spark, source_dir))
 
 
 def product_detail_views_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.product_detail_views_by_sku(raw_sessions(spark, source_dir))
+    return content.product_detail_views_by_sku(hit_sessions(spark, source_dir))
 
 
 def product_impressions_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.product_impressions_by_sku(raw_sessions(spark, source_dir))
+    return content.product_impressions_by_sku(hit_sessions(spark, source_dir))
 
 
 def hourly_hit_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.hourly_hit_profile(raw_sessions(spark, source_dir))
+    return content.hourly_hit_profile(hit_sessions(spark, source_dir))
 
 
 def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.site_search_terms(raw_sessions(spark, source_dir))
+    return content.site_search_terms(hit_sessions(spark, source_dir))
 
 
 def session_page_paths(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.page_path_lists(raw_sessions(spark, source_dir))
+    return content.page_path_lists(hit_sessions(spark, source_dir))
 
 
 def next_page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return content.next_page_transitions(raw_sessions(spark, source_dir))
+    return content.next_page_transitions(hit_sessions(spark, source_dir))
 
 
 # The whole batch job ----------------------------------------------------------------
@@ -379,14 +385,14 @@ def streaming_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages with at least 1% of page views, from one pass of mergeable heavy-hitter summaries."""
-    views = content.page_view_paths(raw_sessions(spark, source_dir))
+    views = content.page_view_paths(hit_sessions(spark, source_dir))
     return sketches.heavy_hitters(views, "pagePath", 0.01).select(
         F.col("value").alias("pagePath"), F.col("estimate").cast("bigint").alias("approx_pageviews"))
 
 
 def page_rank_of_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of shop pages over the page-to-page navigation graph."""
-    t = content.next_page_transitions(raw_sessions(spark, source_dir))
+    t = content.next_page_transitions(hit_sessions(spark, source_dir))
     edges = t.where(F.col("from_path").isNotNull() & F.col("to_path").isNotNull()
                     & (F.col("from_path") != F.col("to_path")))
     return graph.pagerank(edges, "from_path", "to_path", "transitions").select(

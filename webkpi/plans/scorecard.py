@@ -6,7 +6,8 @@
    nine, and a cut in lineage, so a lost executor recomputes from the staged
    table rather than from the raw export.
 3. Compute the nine reports from the staged table and save each as CSV,
-   written by the executors (never gathered to one task).
+   written by the executors (never gathered to one task); the nine save jobs
+   are submitted together so their stages overlap.
 4. Read each saved report back with its declared schema and count its rows
    for the manifest.
 
@@ -17,8 +18,10 @@ nine complete and current.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webkpi.operators.sessions import session_facts
 from webkpi.plans import kpis
@@ -58,10 +61,24 @@ def run_scorecard(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFram
     """
     out = out_dir.rstrip("/")
     staged = stage_facts(raw, f"{out}/_staged_sessions")
-    manifest = []
-    for name, (perspective, build) in REPORTS.items():
-        path = f"{out}/{name}"
-        write_report_csv(build(staged), path)
-        saved = read_report_csv(spark, path, REPORT_SCHEMAS[name])
-        manifest.append((perspective, name, saved.count()))
-    return spark.createDataFrame(manifest, "perspective string, report string, row_count bigint")
+
+    def save(name: str) -> None:
+        write_report_csv(REPORTS[name][1](staged), f"{out}/{name}")
+
+    # The nine writes are independent jobs; submitting them together lets
+    # Spark run their stages side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        list(pool.map(save, REPORTS))
+    saved = [
+        read_report_csv(spark, f"{out}/{name}", REPORT_SCHEMAS[name]).select(
+            F.lit(perspective).alias("perspective"), F.lit(name).alias("report"))
+        for name, (perspective, _) in REPORTS.items()
+    ]
+    # One job counts the rows of all nine saved reports.
+    counted = saved[0]
+    for df in saved[1:]:
+        counted = counted.unionByName(df)
+    manifest = counted.groupBy("perspective", "report").agg(F.count(F.lit(1)).alias("row_count"))
+    found = {r["report"]: r["row_count"] for r in manifest.collect()}
+    rows = [(p, n, int(found.get(n, 0))) for n, (p, _) in REPORTS.items()]
+    return spark.createDataFrame(rows, "perspective string, report string, row_count bigint")
