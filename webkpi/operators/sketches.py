@@ -51,8 +51,10 @@ def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = 100
     Every value at or above ``min_share`` of the total is reported; no value
     below ``min_share - 1 / (k + 1)`` is; each estimate is within
     ``total / (k + 1)`` of the true count. Returns columns ``value`` and
-    ``estimate``.
+    ``estimate``. Those guarantees need ``1 / (k + 1) <= min_share / 2``.
     """
+    if 1.0 / (k + 1) > min_share / 2:
+        raise ValueError(f"k={k} counters cannot separate shares of {min_share}; use k >= {int(2 / min_share)}")
     summaries = values.select(column).mapInPandas(_summarize(k, column), "value string, c long")
     summaries = summaries.checkpoint(eager=True)
     total = summaries.where(F.col("value").isNull()).agg(F.sum("c")).first()[0] or 0
