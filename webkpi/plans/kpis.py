@@ -115,11 +115,10 @@ def visits_by_campaign(facts: DataFrame) -> DataFrame:
 
 def top_campaigns(facts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` named campaigns with the most sessions, ties by campaign text."""
-    counts = visits_by_campaign(facts)
-    # One row per campaign remains, so the global ranking sorts a small table.
-    w = Window.orderBy(F.col("count").desc(), F.col("campaign").asc())
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k).select("rank", "campaign", "count"))
+    order = [F.col("count").desc(), F.col("campaign").asc()]
+    # Each task keeps its own top k before one task merges them; only k rows get numbered.
+    top = visits_by_campaign(facts).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "campaign", "count")
 
 
 def bounce_rate_by_year(facts: DataFrame) -> DataFrame:
