@@ -4,11 +4,11 @@ Each step joins the current scores with the normalized edges and sums the
 contributions per target - two shuffles over the edge list, nothing gathered.
 Rank held by nodes without outgoing edges is spread evenly over all nodes.
 The unnormalized step ``x(v) = (1 - d) / N + d * sum(in-contributions)``
-is checkpointed (a table of one row per node), and one aggregation per step
-returns its total and the extreme changes; the missing mass
+is saved to the shared folder (a table of one row per node), and a small
+aggregation over the saved step gives its total and extreme changes; the missing mass
 ``(1 - total) / N`` is exactly the dangling share, so scores stay a
-probability distribution. Each step reads the previous scores twice, so the
-per-step checkpoint also keeps the query plan from doubling in size.
+probability distribution. Each step reads the previous scores twice, so
+saving every step also keeps the query plan from doubling in size.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webkpi.sources.workspace import stage
+
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
              damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 1000) -> DataFrame:
@@ -25,21 +27,21 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     out_weight = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = (e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-            .checkpoint(eager=True))
-    nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node")))
-             .distinct().checkpoint(eager=True))
+    norm = stage(e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")),
+                 "pagerank_edges")
+    nodes = stage(e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct(),
+                  "pagerank_nodes")
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     for _ in range(max_iterations):
         contrib = (ranks.join(norm, ranks["node"] == norm["src"])
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         x = (ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
              .select("node", F.col("rank").alias("old"),
                      (F.lit((1 - damping) / n) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("x")))
-        x = x.checkpoint(eager=True)
+        x = stage(x, "pagerank_step")
         stats = x.agg(F.sum("x").alias("total"), F.max(F.col("x") - F.col("old")).alias("hi"),
                       F.min(F.col("x") - F.col("old")).alias("lo")).first()
         shift = (1.0 - stats["total"]) / n

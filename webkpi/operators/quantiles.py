@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` keeps every distinct value of the input in one
 task. Here the exact value at a rank is found in bounded steps:
 
-1. the input values are checkpointed once to the shared checkpoint folder,
+1. the input values are saved once to the shared folder,
    so the passes below neither recompute the input nor depend on executors;
 2. one pass computes the count and ``percentile_approx`` brackets a little
    below and above each wanted quantile (rank error at most ``n / accuracy``);
@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webkpi.sources.workspace import stage
+
 ACCURACY = 10_000
 # Below this many values every value is a candidate: brackets are only
 # reliable once the rank error n / accuracy spans several positions.
@@ -33,8 +35,8 @@ SMALL_INPUT = 8 * ACCURACY
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder, cutting its lineage."""
-    return df.checkpoint(eager=True)
+    """Save ``df`` to the shared folder and read it back, cutting its lineage (one job)."""
+    return stage(df, "quantile_input")
 
 
 def _pick_exact(xs: DataFrame, probs: Sequence[float], accuracy: int) -> tuple[int, dict[float, float | None]]:

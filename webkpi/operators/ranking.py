@@ -5,8 +5,8 @@ Instead the rows are range-partitioned and sorted by the ranking keys; each
 partition numbers its rows locally (``monotonically_increasing_id`` counts
 consecutively within a partition), and per-partition offsets - one row per
 partition, a table bounded by the partition count - turn local numbers into
-global ones. The numbered table is checkpointed so that a retry cannot
-renumber it.
+global ones. The numbered table is saved to the shared folder so that a
+retry cannot renumber it.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webkpi.sources.workspace import stage
+
 
 def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index") -> DataFrame:
     """``df`` plus a 0-based position in the total order given by ``order`` (make it unique)."""
-    numbered = (
+    numbered = stage(
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-        .checkpoint(eager=True)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)),
+        "row_index",
     )
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

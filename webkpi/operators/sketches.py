@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webkpi.sources.workspace import stage
+
 # Ship this module's code with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -56,7 +58,7 @@ def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = 100
     if 1.0 / (k + 1) > min_share / 2:
         raise ValueError(f"k={k} counters cannot separate shares of {min_share}; use k >= {int(2 / min_share)}")
     summaries = values.select(column).mapInPandas(_summarize(k, column), "value string, c long")
-    summaries = summaries.checkpoint(eager=True)
+    summaries = stage(summaries, "heavy_hitter_summaries")
     total = summaries.where(F.col("value").isNull()).agg(F.sum("c")).first()[0] or 0
     merged = summaries.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("c").alias("c"))
     top = merged.orderBy(F.col("c").desc()).limit(k + 1).agg(

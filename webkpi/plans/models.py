@@ -17,6 +17,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webkpi.sources.workspace import stage
+
 SEED = 42
 
 
@@ -55,7 +57,7 @@ PROFILE_FEATURES = ["sessions", "recency_days", "bounces", "revenue", "mobile_sh
 
 def visitor_segments(facts: DataFrame, k: int = 5) -> DataFrame:
     """Behavioural clusters of visitors: k-means on standardized lifetime profiles."""
-    profiles = visitor_profiles(facts).checkpoint(eager=True)
+    profiles = stage(visitor_profiles(facts), "visitor_profiles")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -86,7 +88,8 @@ def purchase_propensity(facts: DataFrame) -> DataFrame:
     Returns the held-out sessions with their label and predicted probability.
     """
     data = session_features(facts).withColumn(
-        "test", held_out("fullVisitorId", "visitId", "visitStartTime")).checkpoint(eager=True)
+        "test", held_out("fullVisitorId", "visitId", "visitStartTime"))
+    data = stage(data, "propensity_features")
     cats = ["channel", "device", "geo"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
@@ -124,7 +127,8 @@ def revenue_forecast(first: DataFrame, second: DataFrame) -> DataFrame:
               .agg(F.log1p(F.coalesce(F.sum("revenue64"), F.lit(0)) / 1e6).alias("actual_log_revenue")))
     data = (features.join(labels, "fullVisitorId", "left")
             .withColumn("actual_log_revenue", F.coalesce("actual_log_revenue", F.lit(0.0)))
-            .withColumn("test", held_out("fullVisitorId")).checkpoint(eager=True))
+            .withColumn("test", held_out("fullVisitorId")))
+    data = stage(data, "forecast_features")
     cols = ["sessions", "pageviews", "hits", "transactions", "revenue", "bounces"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),

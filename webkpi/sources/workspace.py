@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,6 +30,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/webkpi/{job}/run-{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh shared folder and return the saved table.
+
+    One job computes and saves the rows; the returned DataFrame reads the
+    files, so its lineage is cut and a lost executor costs only a re-read.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
