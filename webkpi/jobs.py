@@ -418,3 +418,11 @@ def visitor_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     first_end = first.agg(F.max("date")).scalar()
     second = f.where((F.col("batch") == 2) & (F.col("date") > first_end))
     return models.revenue_forecast(first, second)
+
+
+def revenue_by_channel_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_channel_and_year(facts(spark, source_dir))
+
+
+def session_duration_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.session_duration_histogram(facts(spark, source_dir))
