@@ -1,4 +1,4 @@
-"""Scorecard reports on eight hand-checkable sessions, and the published rate arithmetic.
+"""Scorecard reports on eight hand-checkable sessions, and the rate arithmetic on known report rows.
 
 The eight sessions are made up for the test: visitors '007' and '7' differ,
 rows 3 and 4 are the same session in two batches, one purchase overflows 32
@@ -90,8 +90,8 @@ def test_retention_counts_repeats_and_same_day_sessions(facts):
                    None: (1, 0, 0.0)}
 
 
-# Published report rows: (numerator, denominator, factor, published rate).
-PUBLISHED = [
+# Known scorecard report rows: (numerator, denominator, factor, reported rate).
+KNOWN_ROWS = [
     (272, 58359, 100, 0.47), (27, 43748, 100, 0.06), (212, 391852, 100, 0.05), (5915, 349210, 100, 1.69),
     (11030, 270812, 100, 4.07), (909, 58461, 100, 1.55), (7457, 937341, 100, 0.8), (1, 143, 100, 0.7),
     (53404841, 436393, 100, 12237.79), (118763171, 928860, 100, 12785.91), (98402854, 744673, 100, 13214.24),
@@ -100,11 +100,11 @@ PUBLISHED = [
 ]
 
 
-def test_rounded_ratio_reproduces_published_rates(spark):
-    df = spark.createDataFrame([(float(n), d, float(f)) for n, d, f, _ in PUBLISHED], "n double, d long, f double")
+def test_rounded_ratio_reproduces_known_rates(spark):
+    df = spark.createDataFrame([(float(n), d, float(f)) for n, d, f, _ in KNOWN_ROWS], "n double, d long, f double")
     got = [r[0] for r in df.select(
         F.when(F.col("f") == 100, rounded_ratio("n", "d", 100)).otherwise(rounded_ratio("n", "d"))).collect()]
-    assert got == [rate for *_, rate in PUBLISHED]
+    assert got == [rate for *_, rate in KNOWN_ROWS]
 
 
 def test_rounded_ratio_rounds_half_up_from_the_shortest_decimal(spark):

@@ -28,7 +28,7 @@ def whole_int(text: Column | str, width: str = "int") -> Column:
     NULL when the text is absent, is not a plain whole number (``'12.0'``,
     ``' 5'``, ``'1e3'``) or does not fit the width. This is how the scorecard
     reads revenue: with ``'int'``, purchases above 2,147,483,647 drop out of the
-    totals exactly as in the original job; ``'bigint'`` gives the true totals.
+    totals; ``'bigint'`` gives the true totals.
     """
     c = _col(text)
     return F.when(c.rlike(WHOLE_NUMBER), c.try_cast(width))

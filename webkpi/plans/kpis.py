@@ -2,8 +2,8 @@
 
 Each report is a ``DataFrame -> DataFrame`` transform over the flat session
 facts of :func:`webkpi.operators.sessions.session_facts` (or any DataFrame
-with the same columns). The defaults reproduce the original scorecard's
-numbers, including its odd choices; keyword arguments give corrected forms:
+with the same columns). The defaults follow the scorecard's established
+definitions, including their odd choices; keyword arguments give corrected forms:
 
 * revenue is read as a 32-bit integer, so purchases above 2,147,483,647 drop
   out (``revenue_type='bigint'`` gives true totals);
@@ -87,7 +87,7 @@ def visits_by_year(facts: DataFrame) -> DataFrame:
 def visit_time_by_year(facts: DataFrame, factor: float = 100, rate_name: str = "avg_visit_time") -> DataFrame:
     """Internal processes: sessions, total time on site and ``factor`` times the mean.
 
-    Sessions without a duration count in the denominator. The published
+    Sessions without a duration count in the denominator. The scorecard's
     report uses ``factor=100``.
     """
     return (
@@ -99,7 +99,7 @@ def visit_time_by_year(facts: DataFrame, factor: float = 100, rate_name: str = "
 
 
 def avg_visit_time_by_year(facts: DataFrame) -> DataFrame:
-    """Internal processes: 100 times the mean time on site per year, as published."""
+    """Internal processes: 100 times the mean time on site per year, as the scorecard reports it."""
     return visit_time_by_year(facts, 100, "avg_visit_time")
 
 
