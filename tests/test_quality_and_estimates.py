@@ -90,9 +90,13 @@ def test_quarantine_splits_rows_with_reasons(spark, odd):
         reasons = tuple(c for c in order if f[c])
         if reasons:
             expected[(b, row["fullVisitorId"], row["visitId"], reasons)] += 1
-    got = Counter((r.batch, r.fullVisitorId, r.visitId, tuple(r.reasons))
-                  for r in jobs.quarantine_bad_sessions(spark, odd).collect())
+    quarantined = jobs.quarantine_bad_sessions(spark, odd)
+    got = Counter((r.batch, r.fullVisitorId, r.visitId, tuple(r.reasons)) for r in quarantined.collect())
     assert got == expected
+    run = quarantined.inputFiles()[0].split("/split/")[0]
+    clean = jobs.clean_sessions(spark, run)
+    assert clean.count() + quarantined.count() == len(_rows(odd))
+    assert "reasons" not in clean.columns
 
 
 def test_approximate_distinct_visitors_within_bounds(spark, odd):

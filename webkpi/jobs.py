@@ -19,7 +19,7 @@ from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
 from webkpi.sources.store import VersionedTable
 from webkpi.streaming import jobs as streaming
-from webkpi.sources.workspace import new_run_dir
+from webkpi.sources.workspace import new_run_dir, path_exists
 
 
 def raw_sessions(spark: SparkSession, source_dir: str, with_batch: bool = False) -> DataFrame:
@@ -205,19 +205,26 @@ def raw_session_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Save quarantined rows with their reasons and the clean rows as two tables.
+    """Save quarantined rows with their reasons and the clean rows as two tables; return the first.
 
-    The row checks are evaluated once: flagged rows are written to a staging
-    table first, then split.
+    One pass: every row is checked once and written under ``quarantined=true``
+    or ``quarantined=false``, the two folders being the two tables.
     """
     run = new_run_dir(spark, "quarantine_bad_sessions")
     flagged = quality.with_reasons(decode.spread_for_python(all_batches(spark, source_dir)))
-    flagged.write.mode("overwrite").parquet(f"{run}/flagged")
-    staged = spark.read.parquet(f"{run}/flagged")
-    bad = F.size("reasons") > 0
-    staged.where(bad).write.mode("overwrite").parquet(f"{run}/quarantined")
-    staged.where(~bad).drop("reasons").write.mode("overwrite").parquet(f"{run}/clean")
-    return spark.read.parquet(f"{run}/quarantined")
+    (flagged.withColumn("quarantined", F.size("reasons") > 0)
+     .write.partitionBy("quarantined").parquet(f"{run}/split"))
+    if not path_exists(spark, f"{run}/split/quarantined=true"):
+        return spark.createDataFrame([], flagged.schema)
+    return spark.read.parquet(f"{run}/split/quarantined=true")
+
+
+def clean_sessions(spark: SparkSession, quarantine_run: str) -> DataFrame:
+    """The clean table of a quarantine run (the rows that passed every check)."""
+    path = f"{quarantine_run}/split/quarantined=false"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], spark.read.parquet(f"{quarantine_run}/split").drop("reasons", "quarantined").schema)
+    return spark.read.parquet(path).drop("reasons")
 
 
 def session_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
