@@ -45,130 +45,160 @@ def load_session_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def normalize_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each session's hits rewritten from Python-literal text to strict compact JSON (NULL when invalid)."""
     return decode.normalized_hits(hit_sessions(spark, source_dir))
 
 
 def decode_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per hit: position, number, timing, type, entrance/exit flags, page and e-commerce action."""
     return decode.hit_fields(hit_sessions(spark, source_dir))
 
 
 def decode_hit_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per product entry of a hit: SKU, name, category, price, impression flag and list."""
     return decode.product_rows(hit_sessions(spark, source_dir))
 
 
 def decode_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Browser, operating system, mobile flag, category, language and screen per session."""
     return decode.device_fields(raw_sessions(spark, source_dir))
 
 
 def decode_geo_network(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continent, region, country, city and network attributes per session, as written."""
     return decode.geo_fields(raw_sessions(spark, source_dir))
 
 
 def decode_traffic_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign, source, medium, keyword and ad-click details (as JSON text) per session."""
     return decode.traffic_fields(raw_sessions(spark, source_dir))
 
 
 def decode_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten session measures per session, all kept as the text written."""
     return decode.totals_fields(raw_sessions(spark, source_dir))
 
 
 def decode_custom_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per custom-dimension pair of a session, with its list position."""
     return decode.custom_dimension_rows(raw_sessions(spark, source_dir))
 
 
 def session_kpi_leaves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flat values the scorecard reads, per session, with typed measures and the year."""
     return facts(spark, source_dir).select(*sessions.KPI_LEAVES)
 
 
 def revenue_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions carrying revenue text, tested before any cast, with their 32-bit revenue."""
     return sessions.revenue_sessions(facts(spark, source_dir)).select(
         "fullVisitorId", "visitId", "visitStartTime", "channelGrouping", "browser",
         "revenue_text", "revenue32")
 
 
 def campaign_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions that came from a named campaign (not NULL, not exactly '(not set)')."""
     return sessions.campaign_sessions(facts(spark, source_dir)).select(
         "fullVisitorId", "visitId", "visitStartTime", "campaign")
 
 
 def visitor_visit_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each visitor's sessions numbered by date over all loaded history, NULL dates first."""
     return sequence.visit_sequence(raw_sessions(spark, source_dir).select("fullVisitorId", "date"))
 
 
 # The nine scorecard reports and their variants --------------------------------
 
 def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finance: revenue per marketing channel (32-bit reading), highest first."""
     return kpis.revenue_by_channel(facts(spark, source_dir))
 
 
 def revenue_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finance: revenue per browser, reported as device name (32-bit reading), highest first."""
     return kpis.revenue_by_device(facts(spark, source_dir))
 
 
 def revenue_by_visitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finance: all-time revenue per purchasing visitor (32-bit reading)."""
     return kpis.revenue_by_visitor(facts(spark, source_dir))
 
 
 def conversion_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers: sessions, transactions and transactions per 100 sessions per channel."""
     return kpis.conversion_rate_by_channel(facts(spark, source_dir))
 
 
 def visits_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers: session rows per year."""
     return kpis.visits_by_year(facts(spark, source_dir))
 
 
 def avg_visit_time_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Internal processes: sessions, time on site and 100 times the mean per year."""
     return kpis.avg_visit_time_by_year(facts(spark, source_dir))
 
 
 def visits_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Internal processes: session rows per named campaign."""
     return kpis.visits_by_campaign(facts(spark, source_dir))
 
 
 def retention_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learning: distinct visitors per year and the share with a session other than their first."""
     return kpis.retention_by_year(facts(spark, source_dir))
 
 
 def bounce_rate_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learning: sessions, bounced sessions and bounces per 100 sessions per year."""
     return kpis.bounce_rate_by_year(facts(spark, source_dir))
 
 
 def revenue_by_channel_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finance: true revenue per channel, reading revenue as a 64-bit integer."""
     return kpis.revenue_by_channel(facts(spark, source_dir), revenue_type="bigint")
 
 
 def revenue_by_device_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finance: revenue per device category (32-bit reading), highest first."""
     return kpis.revenue_by_device(facts(spark, source_dir), by="deviceCategory")
 
 
 def mean_visit_time_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Internal processes: the true mean time on site per year."""
     return kpis.mean_visit_time_by_year(facts(spark, source_dir))
 
 
 def conversion_rate_by_channel_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers: the channel conversion report split by year."""
     return kpis.conversion_rate_by_channel(facts(spark, source_dir), by_year=True).select(
         "year", "channelGrouping", "total_visits", "total_conversions", "conversion_rate")
 
 
 def top_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten named campaigns with the most sessions."""
     return kpis.top_campaigns(facts(spark, source_dir))
 
 
 # Revenue distribution -----------------------------------------------------------
 
 def visitor_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of revenue per visitor."""
     return quantiles.summary_statistics(revenue_by_visitor(spark, source_dir), "totalRevenue")
 
 
 def visitor_revenue_box(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartiles, Tukey whiskers and outlier count of revenue per visitor."""
     return quantiles.box_statistics(revenue_by_visitor(spark, source_dir), "totalRevenue")
 
 
 def visitor_revenue_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitors whose revenue lies beyond the box-plot whiskers."""
     return quantiles.outliers(revenue_by_visitor(spark, source_dir), "totalRevenue")
 
 
 def approx_visitor_revenue_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartiles of revenue per visitor from a mergeable sketch (rank error 1/10,000)."""
     return quantiles.approx_summary(revenue_by_visitor(spark, source_dir), "totalRevenue")
 
 
@@ -200,6 +230,7 @@ def all_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_session_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export and check: rows failing each structural and business check."""
     rows = decode.spread_for_python(all_batches(spark, source_dir))
     return quality.raw_session_validation(rows, [1, 2, 3])
 
@@ -223,7 +254,8 @@ def clean_sessions(spark: SparkSession, quarantine_run: str) -> DataFrame:
     """The clean table of a quarantine run (the rows that passed every check)."""
     path = f"{quarantine_run}/split/quarantined=false"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], spark.read.parquet(f"{quarantine_run}/split").drop("reasons", "quarantined").schema)
+        schema = spark.read.parquet(f"{quarantine_run}/split").drop("reasons", "quarantined").schema
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("reasons")
 
 
@@ -249,52 +281,64 @@ def refreshed_revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def late_and_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export: rows, repeats within it, repeats of earlier exports and late rows."""
     return quality.late_and_repeated_rows(all_batches(spark, source_dir))
 
 
 def visitor_id_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitor ids written in several spellings that differ only by leading zeros."""
     return quality.visitor_id_variants(raw_sessions(spark, source_dir))
 
 
 def revenue_overflow_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel: how much revenue the 32-bit reading loses to large or malformed values."""
     return quality.revenue_overflow_audit(facts(spark, source_dir))
 
 
 def session_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Session keys exported in more than one differing version, with their exports."""
     return dedup.version_conflicts(all_batches(spark, source_dir))
 
 
 # Further reports -----------------------------------------------------------------
 
 def daily_sessions_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sessions, visitors, transactions and true revenue per channel."""
     return reports.daily_sessions_by_channel(facts(spark, source_dir))
 
 
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country: main continent, sessions, buying sessions and true revenue."""
     return reports.revenue_by_country(facts(spark, source_dir))
 
 
 def revenue_by_source_medium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acquisition: sessions, bounces, transactions and revenue per source and medium."""
     return reports.revenue_by_source_medium(facts(spark, source_dir))
 
 
 def sessions_by_device_category_and_os(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Technology: sessions, visitors and bounce rate per device category and system."""
     return reports.sessions_by_device_category_and_os(facts(spark, source_dir))
 
 
 def new_vs_returning_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers: sessions flagged new by the export against returning ones, per year."""
     return reports.new_vs_returning_by_year(facts(spark, source_dir))
 
 
 def visitor_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per visitor: visits, first and last date, active years and totals."""
     return reports.visitor_lifetime_summary(facts(spark, source_dir))
 
 
 def cohort_retention_by_first_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the visitors first seen in a month, how many are active in each later month."""
     return reports.cohort_retention_by_first_month(facts(spark, source_dir))
 
 
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores of purchasing visitors."""
     return reports.rfm_segments(facts(spark, source_dir))
 
 
@@ -308,42 +352,52 @@ def approx_distinct_visitors_by_year(spark: SparkSession, source_dir: str) -> Da
 # Content, navigation and merchandising ----------------------------------------------
 
 def page_views_by_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Content: page views and viewing sessions per host and path."""
     return content.page_views_by_path(hit_sessions(spark, source_dir))
 
 
 def landing_page_bounce_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing pages: sessions and bounce rate per entry page."""
     return content.landing_page_bounce_rate(hit_sessions(spark, source_dir))
 
 
 def exit_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exit pages: how often each page is the last one viewed, against its page views."""
     return content.exit_pages(hit_sessions(spark, source_dir))
 
 
 def ecommerce_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shopping funnel: sessions reaching product view, cart, checkout and purchase."""
     return content.ecommerce_funnel(hit_sessions(spark, source_dir))
 
 
 def product_detail_views_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchandising: product detail views and viewing sessions per SKU."""
     return content.product_detail_views_by_sku(hit_sessions(spark, source_dir))
 
 
 def product_impressions_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchandising: list impressions per list and SKU with the mean position."""
     return content.product_impressions_by_sku(hit_sessions(spark, source_dir))
 
 
 def hourly_hit_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traffic profile: hits per hour of day and hit type."""
     return content.hourly_hit_profile(hit_sessions(spark, source_dir))
 
 
 def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Site search: searches and searching sessions per normalized term."""
     return content.site_search_terms(hit_sessions(spark, source_dir))
 
 
 def session_page_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session, the ordered list of pages viewed."""
     return content.page_path_lists(hit_sessions(spark, source_dir))
 
 
 def next_page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Navigation graph: moves from one page view to the next within sessions."""
     return content.next_page_transitions(hit_sessions(spark, source_dir))
 
 
@@ -365,24 +419,28 @@ def streaming_visits_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the first two exports into revenue per channel; return the final totals."""
     work = new_run_dir(spark, "streaming_revenue_by_channel")
     rows = streaming.export_stream(spark, source_dir, (1, 2))
     return streaming.revenue_by_channel(spark, rows, work).select("channelGrouping", "totalRevenue")
 
 
 def streaming_session_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the first two exports, emitting each distinct row once; return the output."""
     work = new_run_dir(spark, "streaming_session_dedup")
     rows = streaming.export_stream(spark, source_dir, (1, 2))
     return streaming.session_dedup(spark, rows, work)
 
 
 def streaming_daily_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the first two exports into daily sessions and visitors; return the days."""
     work = new_run_dir(spark, "streaming_daily_active_visitors")
     rows = streaming.export_stream(spark, source_dir, (1, 2))
     return streaming.daily_active_visitors(spark, rows, work)
 
 
 def streaming_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream all three exports into the session store; return the final store."""
     work = new_run_dir(spark, "streaming_merge_upsert")
     rows = streaming.export_stream(spark, source_dir, (1, 2, 3))
     return streaming.merge_upsert(spark, rows, work)
@@ -407,14 +465,17 @@ def page_rank_of_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversions credited to channels by their removal effect in a Markov chain."""
     return attribution.markov_attribution(spark, facts(spark, source_dir))
 
 
 def visitor_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behavioural visitor segments from k-means on lifetime profiles."""
     return models.visitor_segments(facts(spark, source_dir))
 
 
 def purchase_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out sessions scored by a logistic purchase-propensity model."""
     return models.purchase_propensity(facts(spark, source_dir))
 
 
@@ -428,8 +489,10 @@ def visitor_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_channel_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per year and channel under the 32-bit and the 64-bit reading."""
     return reports.revenue_by_channel_and_year(facts(spark, source_dir))
 
 
 def session_duration_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions per device category and time-on-site bucket."""
     return reports.session_duration_histogram(facts(spark, source_dir))
