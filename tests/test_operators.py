@@ -161,3 +161,18 @@ def test_streaming_restart_does_not_double_count(spark, sf01):
     total = spark.read.parquet(f"{sf01}/visit_batch_01.parquet").count() + \
         spark.read.parquet(f"{sf01}/visit_batch_02.parquet").count()
     assert sum(first.values()) == total
+
+
+def test_streaming_reads_exports_written_as_folders_of_parts(spark, sf01):
+    from webkpi.streaming import jobs as streaming
+
+    folder = new_run_dir(spark, "test_folder_exports")
+    for b in (1, 2):
+        (spark.read.parquet(f"{sf01}/visit_batch_{b:02d}.parquet").repartition(3)
+         .write.parquet(f"{folder}/visit_batch_{b:02d}.parquet"))
+    rows = streaming.export_stream(spark, folder, (1, 2))
+    batches = Counter()
+    got = {r.year: r.total_visits for r in streaming.visits_by_year(spark, rows, new_run_dir(spark, "test_parts")).collect()}
+    for b in (1, 2):
+        batches[b] = spark.read.parquet(f"{sf01}/visit_batch_{b:02d}.parquet").count()
+    assert sum(got.values()) == sum(batches.values())
