@@ -52,3 +52,11 @@ def test_scorecard_saves_every_report(spark, sf01):
     assert list(manifest) == list(REPORTS)
     for name, (perspective, _) in REPORTS.items():
         assert manifest[name] == (perspective, getattr(jobs, name)(spark, sf01).count())
+
+
+def test_command_line_runs_a_job(spark, sf01):
+    from webkpi.__main__ import main
+
+    out = new_run_dir(spark, "test_cli") + "/visits"
+    main(["job", "visits_by_year", "--input", sf01, "--output", out])
+    assert _bag(spark.read.parquet(out)) == _bag(jobs.visits_by_year(spark, sf01))

@@ -4,7 +4,8 @@
     python -m webkpi job retention_by_year --input /data/exports --output /data/retention
 
 On a cluster, submit the same file: ``spark-submit webkpi/__main__.py
-scorecard ...`` with the package on the executors' path. ``scorecard`` saves the
+scorecard ...`` with the package importable on the Spark driver (the Python
+steps ship their own code to the executors). ``scorecard`` saves the
 nine CSV reports under ``--output`` and prints the manifest; ``job`` saves
 the job's result as Parquet (or CSV with ``--csv``) under ``--output``.
 """
