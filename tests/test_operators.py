@@ -176,3 +176,25 @@ def test_streaming_reads_exports_written_as_folders_of_parts(spark, sf01):
     for b in (1, 2):
         batches[b] = spark.read.parquet(f"{sf01}/visit_batch_{b:02d}.parquet").count()
     assert sum(got.values()) == sum(batches.values())
+
+
+def test_previous_row_across_partitions_with_a_hot_key(spark):
+    from webkpi.operators.ordering import with_previous
+
+    rng = np.random.default_rng(11)
+    keys = ["hot"] * 3000 + [f"k{i}" for i in rng.integers(0, 200, 1000)]
+    pdf = pd.DataFrame({"k": keys, "t": rng.permutation(len(keys)), "v": rng.integers(0, 5, len(keys)).astype(str)})
+    pdf.loc[::37, "v"] = None
+    df = spark.createDataFrame(pdf)
+    # Keep the range partitions apart so the hot key really spans several of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = with_previous(df, "k", [F.col("t")], "v").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = pdf.sort_values(["k", "t"]).reset_index(drop=True)
+    expected["prev_k"] = expected["k"].shift(1)
+    expected["prev_v"] = expected["v"].shift(1)
+    got = got.sort_values(["k", "t"]).reset_index(drop=True)
+    for col in ["prev_k", "prev_v"]:
+        assert [None if pd.isna(x) else x for x in got[col]] == [None if pd.isna(x) else x for x in expected[col]]

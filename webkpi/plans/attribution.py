@@ -10,9 +10,10 @@ probability when every transition into it is sent to null.
 
 The heavy part - ordering each visitor's sessions to find consecutive
 channels - never puts one visitor's whole history in one task: sessions are
-ordered within (visitor, day) groups, and the first session of each day is
-linked to the last session of the visitor's previous active day through a
-table of one row per visitor-day. Only the transition counts, a table of at
+range-partitioned and sorted by (visitor, start, visit id), so even one
+visitor's sessions spread over many tasks, and the previous session of each
+partition's first row comes from a table of one row per partition (see
+:func:`webkpi.operators.ordering.with_previous`). Only the transition counts, a table of at
 most (channels + 2)^2 rows, reach the Spark driver, where the small linear
 systems of the chain are solved.
 """
@@ -20,44 +21,38 @@ systems of the chain are solved.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webkpi.operators.ordering import with_previous
+
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 # Channel vocabularies are small; refuse to solve a chain beyond this many states.
 MAX_STATES = 2_000
-DAY = 86_400
 
 
 def transition_counts(facts: DataFrame) -> DataFrame:
-    """``(src, dst, n)`` transition counts over all journeys, and one ``(converted)`` row count."""
+    """``(src, dst, n)`` transition counts over all journeys."""
     s = facts.where(F.col("fullVisitorId").isNotNull() & F.col("channelGrouping").isNotNull()).select(
         F.col("fullVisitorId").alias("v"), F.col("channelGrouping").alias("ch"),
         F.struct(F.col("visitStartTime").alias("t"), F.col("visitId").alias("i")).alias("o"),
         F.coalesce(F.col("transactions") >= 1, F.lit(False)).alias("conv"),
     )
+    # Exact repeats sit next to each other in a journey and merge; collapsing them first
+    # (partial aggregation) keeps copies of one session from piling up in one task.
+    s = s.groupBy("v", "o", "ch").agg(F.max("conv").alias("conv"))
     cut = s.where("conv").groupBy("v").agg(F.min("o").alias("cut"))
-    kept = (s.join(cut, "v", "left").where(F.col("cut").isNull() | (F.col("o") <= F.col("cut")))
-            .withColumn("day", F.floor(F.col("o.t") / DAY)))
-    in_day = Window.partitionBy("v", "day").orderBy("o")
-    kept = kept.withColumn("prev", F.lag("ch").over(in_day))
-    inner = kept.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("ch"))).select(
-        F.col("prev").alias("src"), F.col("ch").alias("dst"))
-    days = kept.groupBy("v", "day").agg(
-        F.min_by("ch", "o").alias("first_ch"), F.max_by("ch", "o").alias("last_ch"),
-        F.max("cut").alias("cut"), F.max(F.col("o") == F.col("cut")).alias("has_cut"))
-    by_day = Window.partitionBy("v").orderBy("day")
-    days = days.withColumn("prev_last", F.lag("last_ch").over(by_day))
-    across = days.where(F.col("prev_last").isNotNull() & (F.col("prev_last") != F.col("first_ch"))).select(
-        F.col("prev_last").alias("src"), F.col("first_ch").alias("dst"))
-    journeys = days.groupBy("v").agg(
-        F.min_by("first_ch", "day").alias("first"), F.max_by("last_ch", "day").alias("last"),
-        F.max("has_cut").alias("converted"))
+    kept = s.join(cut, "v", "left").where(F.col("cut").isNull() | (F.col("o") <= F.col("cut")))
+    ordered = with_previous(kept.select("v", "o", "ch"), "v", [F.col("o")], "ch")
+    inner = ordered.where((F.col("prev_v") == F.col("v")) & (F.col("prev_ch") != F.col("ch"))).select(
+        F.col("prev_ch").alias("src"), F.col("ch").alias("dst"))
+    journeys = kept.groupBy("v").agg(
+        F.min_by("ch", "o").alias("first"), F.max_by("ch", "o").alias("last"),
+        F.max(F.coalesce(F.col("o") == F.col("cut"), F.lit(False))).alias("converted"))
     starts = journeys.select(F.lit(START).alias("src"), F.col("first").alias("dst"))
     ends = journeys.select(F.col("last").alias("src"),
                            F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("dst"))
-    return inner.unionByName(across).unionByName(starts).unionByName(ends).groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("n"))
+    return inner.unionByName(starts).unionByName(ends).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _conversion_probability(states: list[str], prob: np.ndarray, removed: str | None) -> float:
