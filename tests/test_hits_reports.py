@@ -184,3 +184,18 @@ def test_custom_dimensions(spark, folder):
     got = Counter((r.fullVisitorId, r.visitId, r.position, r["index"], r.value)
                   for r in jobs.decode_custom_dimensions(spark, folder).collect())
     assert got == expected
+
+
+def test_content_reports_from_one_decoding_pass(spark, folder):
+    from webkpi.plans.content import CONTENT_REPORTS, run_content_reports
+    from webkpi.sources.workspace import new_run_dir
+
+    out = new_run_dir(spark, "test_content_reports")
+    manifest = {r.report: r.row_count for r in run_content_reports(spark, jobs.hit_sessions(spark, folder), out).collect()}
+    assert list(manifest) == list(CONTENT_REPORTS)
+    for name in CONTENT_REPORTS:
+        saved = Counter(repr(tuple(r)) for r in spark.read.parquet(f"{out}/{name}").collect())
+        single = Counter(repr(tuple(r)) for r in getattr(jobs, name)(spark, folder).collect())
+        assert saved == single, name
+        assert manifest[name] == sum(single.values())
+    assert {r.report for r in jobs.content_reports(spark, folder).collect()} == set(CONTENT_REPORTS)

@@ -496,3 +496,9 @@ def revenue_by_channel_and_year(spark: SparkSession, source_dir: str) -> DataFra
 def session_duration_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions per device category and time-on-site bucket."""
     return reports.session_duration_histogram(facts(spark, source_dir))
+
+
+def content_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode the hits of the first two exports once and save the ten content reports; return the manifest."""
+    out = new_run_dir(spark, "content_reports")
+    return content.run_content_reports(spark, hit_sessions(spark, source_dir), out)

@@ -6,11 +6,18 @@ functions (``filter``, ``transform``, ``exists``), so per-session steps stay
 inside one row and only the final grouping shuffles. Where a report counts
 "sessions with at least one" item, each session row carries an id assigned at
 the scan, so repeated rows count as the separate sessions they are.
+
+Every report takes either raw session rows, decoded lazily in the same pass,
+or the table of :func:`decoded_sessions` - which :func:`run_content_reports`
+saves once, so the hit text (the costly part) is decoded once for all ten
+reports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webkpi.functions.measures import rounded_ratio, whole_int
@@ -18,9 +25,22 @@ from webkpi.functions.urls import search_terms
 from webkpi.operators.decode import parse_hits, parse_totals
 
 
-def with_hits(raw: DataFrame) -> DataFrame:
-    """Session rows with a row id and the decoded hit array (NULL when invalid)."""
-    return raw.select("*", F.monotonically_increasing_id().alias("row_id"), parse_hits().alias("hit_list"))
+SESSION_KEYS = ["fullVisitorId", "visitId", "visitStartTime"]
+
+
+def decoded_sessions(raw: DataFrame) -> DataFrame:
+    """Per session row: its keys, a row id, the bounce text and the decoded hit array (NULL when invalid)."""
+    return raw.select(
+        *SESSION_KEYS,
+        F.monotonically_increasing_id().alias("row_id"),
+        parse_totals().getField("bounces").alias("bounces_text"),
+        parse_hits().alias("hit_list"),
+    )
+
+
+def with_hits(sessions: DataFrame) -> DataFrame:
+    """Raw or decoded session rows as decoded sessions (decoding only when needed)."""
+    return sessions if "hit_list" in sessions.columns else decoded_sessions(sessions)
 
 
 def page_views(hits: Column) -> Column:
@@ -43,10 +63,10 @@ def page_views_by_path(raw: DataFrame) -> DataFrame:
 
 def landing_page_bounce_rate(raw: DataFrame) -> DataFrame:
     """Sessions and bounce rate per landing page (the path of the first hit)."""
-    s = raw.select(parse_hits().alias("hit_list"), parse_totals().getField("bounces").alias("bounces"))
+    s = with_hits(raw)
     landing = s.where(F.size("hit_list") > 0).select(
         F.element_at("hit_list", 1).getField("page").getField("pagePath").alias("landing_page"),
-        F.coalesce(F.col("bounces") == "1", F.lit(False)).alias("bounced"))
+        F.coalesce(F.col("bounces_text") == "1", F.lit(False)).alias("bounced"))
     return (
         landing.groupBy("landing_page")
         .agg(F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("bounced"), 1)).alias("bounces"))
@@ -56,7 +76,7 @@ def landing_page_bounce_rate(raw: DataFrame) -> DataFrame:
 
 def exit_pages(raw: DataFrame) -> DataFrame:
     """Per page path: page views, exits (sessions whose last page view it is) and exit rate."""
-    s = raw.select(page_views(parse_hits()).alias("pv"))
+    s = with_hits(raw).select(page_views(F.col("hit_list")).alias("pv"))
     rows = s.select(F.size("pv").alias("n"), F.posexplode("pv").alias("pos", "h"))
     return (
         rows.groupBy(F.col("h.page.pagePath").alias("pagePath"))
@@ -71,7 +91,7 @@ FUNNEL_STEPS = [(1, "product_view", "2"), (2, "add_to_cart", "3"), (3, "checkout
 
 def ecommerce_funnel(raw: DataFrame) -> DataFrame:
     """Sessions reaching each shopping step (having it and every earlier one) and step rates."""
-    decoded = raw.select(parse_hits().alias("hit_list"))
+    decoded = with_hits(raw)
     hits = F.col("hit_list")
 
     def has(code: str) -> Column:
@@ -124,7 +144,7 @@ def product_impressions_by_sku(raw: DataFrame) -> DataFrame:
 
 def hourly_hit_profile(raw: DataFrame) -> DataFrame:
     """Hits per hour of day and hit type."""
-    hits = raw.select(F.explode(parse_hits()).alias("h"))
+    hits = with_hits(raw).select(F.explode("hit_list").alias("h"))
     return hits.groupBy(whole_int(F.col("h.hour")).alias("hour"), F.col("h.type").alias("type")).agg(
         F.count(F.lit(1)).alias("hits"))
 
@@ -144,8 +164,8 @@ def site_search_terms(raw: DataFrame) -> DataFrame:
 
 def page_path_lists(raw: DataFrame) -> DataFrame:
     """Per session row with a page view: the ordered page paths and their count."""
-    paths = F.transform(page_views(parse_hits()), lambda h: h.getField("page").getField("pagePath"))
-    s = raw.select("fullVisitorId", "visitId", "visitStartTime", paths.alias("path"))
+    paths = F.transform(page_views(F.col("hit_list")), lambda h: h.getField("page").getField("pagePath"))
+    s = with_hits(raw).select("fullVisitorId", "visitId", "visitStartTime", paths.alias("path"))
     return s.where(F.size("path") > 0).select(
         "fullVisitorId", "visitId", "visitStartTime", "path", F.size("path").cast("int").alias("page_count"))
 
@@ -153,7 +173,7 @@ def page_path_lists(raw: DataFrame) -> DataFrame:
 def next_page_transitions(raw: DataFrame) -> DataFrame:
     """Counts of moves from one page view to the next within a session."""
     paths = F.transform(page_views(F.col("hit_list")), lambda h: h.getField("page").getField("pagePath"))
-    s = raw.select(parse_hits().alias("hit_list")).select(paths.alias("p")).where(F.size("p") > 1)
+    s = with_hits(raw).select(paths.alias("p")).where(F.size("p") > 1)
     pairs = s.select(F.explode(F.transform(
         F.slice("p", 1, F.size("p") - 1),
         lambda x, i: F.struct(x.alias("from_path"), F.element_at("p", i + 2).alias("to_path")),
@@ -164,5 +184,46 @@ def next_page_transitions(raw: DataFrame) -> DataFrame:
 
 def page_view_paths(raw: DataFrame) -> DataFrame:
     """One row per page view with its path (NULL paths left out)."""
-    pv = raw.select(F.explode(page_views(parse_hits())).alias("h"))
+    pv = with_hits(raw).select(F.explode(page_views(F.col("hit_list"))).alias("h"))
     return pv.select(F.col("h.page.pagePath").alias("pagePath")).where(F.col("pagePath").isNotNull())
+
+
+# Report name -> transform over decoded sessions.
+CONTENT_REPORTS = {
+    "page_views_by_path": page_views_by_path,
+    "landing_page_bounce_rate": landing_page_bounce_rate,
+    "exit_pages": exit_pages,
+    "ecommerce_funnel": ecommerce_funnel,
+    "product_detail_views_by_sku": product_detail_views_by_sku,
+    "product_impressions_by_sku": product_impressions_by_sku,
+    "hourly_hit_profile": hourly_hit_profile,
+    "site_search_terms": site_search_terms,
+    "session_page_paths": page_path_lists,
+    "next_page_transitions": next_page_transitions,
+}
+
+
+def run_content_reports(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Decode the hits once, save the ten content reports as Parquet under ``out_dir``; return a manifest.
+
+    The decoded sessions are saved first (the only pass over the hit text);
+    the ten reports then read that table and are written as concurrent jobs.
+    Manifest columns: report and row_count (rows saved).
+    """
+    out = out_dir.rstrip("/")
+    decoded_path = f"{out}/_decoded_sessions"
+    decoded_sessions(raw).write.mode("overwrite").parquet(decoded_path)
+    decoded = spark.read.parquet(decoded_path)
+
+    def save(name: str) -> None:
+        CONTENT_REPORTS[name](decoded).write.mode("overwrite").parquet(f"{out}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(CONTENT_REPORTS)) as pool:
+        list(pool.map(save, CONTENT_REPORTS))
+    saved = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("report")) for name in CONTENT_REPORTS]
+    counted = saved[0]
+    for df in saved[1:]:
+        counted = counted.unionByName(df)
+    found = {r["report"]: r["n"] for r in counted.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(name, int(found.get(name, 0))) for name in CONTENT_REPORTS]
+    return spark.createDataFrame(rows, "report string, row_count bigint")
