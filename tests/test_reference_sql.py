@@ -22,3 +22,18 @@ def test_job_matches_reference_sql(spark, name, scale):
     if job is None:
         pytest.skip(f"{name} is computed by a streaming job")
     assert_matches(job(spark, folder), reference_sql(name), folder, ordered=name in ORDERED)
+
+
+ANSI_SENSITIVE = ["session_kpi_leaves", "revenue_by_channel", "conversion_rate_by_channel", "avg_visit_time_by_year",
+                  "bounce_rate_by_year", "retention_by_year", "raw_session_validation"]
+
+
+@pytest.mark.parametrize("name", [n for n in ANSI_SENSITIVE if reference_sql(n)])
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    from tests.conftest import data_root
+    folder = f"{data_root()}/sf0.01"
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_matches(getattr(jobs, name)(spark, folder), reference_sql(name), folder, ordered=name in ORDERED)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
