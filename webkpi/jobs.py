@@ -502,3 +502,8 @@ def content_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode the hits of the first two exports once and save the ten content reports; return the manifest."""
     out = new_run_dir(spark, "content_reports")
     return content.run_content_reports(spark, hit_sessions(spark, source_dir), out)
+
+
+def weekly_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly distinct visitors per channel and the share active in the week before."""
+    return reports.weekly_active_visitors(facts(spark, source_dir))
