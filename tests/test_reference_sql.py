@@ -25,7 +25,8 @@ def test_job_matches_reference_sql(spark, name, scale):
 
 
 ANSI_SENSITIVE = ["session_kpi_leaves", "revenue_by_channel", "conversion_rate_by_channel", "avg_visit_time_by_year",
-                  "bounce_rate_by_year", "retention_by_year", "raw_session_validation"]
+                  "bounce_rate_by_year", "retention_by_year", "raw_session_validation", "weekly_active_visitors",
+                  "rfm_segments"]
 
 
 @pytest.mark.parametrize("name", [n for n in ANSI_SENSITIVE if reference_sql(n)])
