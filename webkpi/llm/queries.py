@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webkpi.llm import exact_dedup, mixing, token_counts
+from webkpi.llm import exact_dedup, licenses, mixing, packing, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_per_document(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every document, and which ones exceed 2,048."""
     return token_counts.count_tokens(_table(spark, folder, "documents"))
+
+
+def licenses_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes.
+
+    ``base_labels`` come from phrases alone, ``labels`` also from spans that
+    follow a licence's notice. ``score`` is 1 where a phrase stands, else the
+    largest share of a notice that is covered.
+    """
+    found = licenses.scan_licenses(_table(spark, folder, "documents"))
+    named, quoted = F.col("phrases.label"), F.col("spans.label")
+    return found.select(
+        "doc_id", "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(F.concat(named, quoted))), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(
+            F.least(F.lit(1.0), F.coalesce(F.array_max("spans.cover"), F.lit(0.0)))).alias("score"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in training sequences of 512, 1,024 and 2,048 words."""
+    return packing.pack_documents(_table(spark, folder, "documents"))
