@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webkpi.llm import exact_dedup, licenses, mixing, packing, token_counts
+from webkpi.llm import exact_dedup, licenses, mixing, packing, token_counts, warc
+from webkpi.sources.workspace import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +59,11 @@ def licenses_per_document(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document lies in training sequences of 512, 1,024 and 2,048 words."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from a WARC archive of all pages, repeats as revisits."""
+    archive = new_run_dir(spark, "warc")
+    warc.write_warc(_table(spark, folder, "pages"), archive)
+    return warc.read_warc(spark, archive, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
