@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webkpi.llm import exact_dedup, licenses, mixing, packing, token_counts, warc
+from webkpi.llm import exact_dedup, licenses, mixing, near_dedup, packing, token_counts, warc
 from webkpi.sources.workspace import new_run_dir
 
 
@@ -67,3 +67,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_warc(_table(spark, folder, "pages"), archive)
     return warc.read_warc(spark, archive, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near-duplicates, and which document of each component stays."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
