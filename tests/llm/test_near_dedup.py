@@ -78,7 +78,7 @@ def test_null_ids_repeats_and_empty_tables(spark):
     schema = "doc_id long, text string"
     rows = near_duplicates(spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b"), (3, "a b"), (None, "q")], schema))
     assert sorted(((str(r.doc_id), r.component_id, r.kept) for r in rows.collect()), key=str) == [
-        ("3", 3, True), ("3", 3, True), ("None", None, True), ("None", 3, False), ("None", 3, False)]
+        ("3", 3, True), ("3", 3, True), ("None", 3, False), ("None", 3, False), ("None", None, True)]
     assert near_duplicates(spark.createDataFrame([], schema)).collect() == []
 
 

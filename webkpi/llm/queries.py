@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webkpi.llm import exact_dedup, licenses, mixing, near_dedup, packing, token_counts, warc
+from webkpi.llm import exact_dedup, inner_products, licenses, mixing, near_dedup, packing, token_counts, warc
 from webkpi.sources.workspace import new_run_dir
 
 
@@ -72,3 +72,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near-duplicates, and which document of each component stays."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    return inner_products.top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
