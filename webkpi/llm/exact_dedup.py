@@ -95,10 +95,11 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept.
 
     Follows :func:`exact_copies`; of rows that repeat both ``doc_id`` and
-    text, one stays.
+    text, one stays. Rows without a ``doc_id`` can't be told apart and stay, but
+    for repeats.
     """
     copies = stage(exact_copies(docs), "exact_dedup")
     dropped = copies.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    left = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    left = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
     repeated = copies.where("kept").groupBy("doc_id").count().where("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])

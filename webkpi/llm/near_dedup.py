@@ -178,3 +178,14 @@ def near_duplicates(
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return signed.drop("bands").join(same, "set_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, all columns kept.
+
+    Follows :func:`near_duplicates`, which takes the ``settings``. Rows without
+    a ``doc_id`` stay.
+    """
+    dropped = stage(near_duplicates(docs, **settings).where(~F.col("kept")).select(
+        F.col("doc_id").alias("dropped_id")).distinct(), "near_dedup")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

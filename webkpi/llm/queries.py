@@ -8,10 +8,13 @@ with the decision made about it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webkpi.llm import exact_dedup, inner_products, licenses, mixing, near_dedup, packing, token_counts, warc
+from webkpi.llm import exact_dedup, inner_products, licenses, mixing, near_dedup, packing, quality, token_counts, toxicity, warc
+from webkpi.llm.labelled import fold
 from webkpi.sources.workspace import new_run_dir
 
 
@@ -77,3 +80,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others."""
     return inner_products.top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def _scores(spark: SparkSession, folder: str, score: Callable[..., DataFrame], folds: int, held_out: int,
+            threshold: float) -> DataFrame:
+    """Score all documents with a model that never saw the labels of the held-out fold."""
+    part = fold(F.col("doc_id"), folds)
+    scored = score(_table(spark, folder, "documents"), _table(spark, folder, "labels"), learn=part != held_out)
+    return scored.select("doc_id", (part == held_out).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; every fifth label is held out for evaluation."""
+    return _scores(spark, folder, toxicity.score_toxicity, folds=5, held_out=0, threshold=0.5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; every fourth label is held out for evaluation."""
+    return _scores(spark, folder, quality.score_quality, folds=4, held_out=2, threshold=0.7)
