@@ -100,6 +100,6 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """
     copies = stage(exact_copies(docs), "exact_dedup")
     dropped = copies.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    left = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    left = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
     repeated = copies.where("kept").groupBy("doc_id").count().where("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])

@@ -16,7 +16,8 @@ Texts that share a band's values form a bucket. Pairs are never listed:
   smallest id. What is linked leaves the comparison, so a group of copies costs
   one pass over it.
 
-Groups too large for one task are cut into blocks that each hold the smallest
+Lists of texts grow with the corpus, so they are joined by merging and never
+broadcast. Groups too large for one task are cut into blocks that each hold the smallest
 id. Whatever is not linked to that text there is then compared with every
 block.
 """
@@ -118,7 +119,7 @@ def _links(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
         more = first != np.arange(len(first))
         return pa.table({"a": ids[more], "b": ids[first[more]]})
 
-    return groups.join(texts, "doc_id").groupBy("group_id", "block").applyInArrow(linked, "a long, b long")
+    return groups.hint("merge").join(texts, "doc_id").groupBy("group_id", "block").applyInArrow(linked, "a long, b long")
 
 
 def near_duplicates(
@@ -148,7 +149,7 @@ def near_duplicates(
         .where("texts > 1").drop("texts")
     )
     members = stage(
-        buckets.join(leaders, ["band", "value"]).groupBy("group_id", "doc_id").agg(F.max("size").alias("size")),
+        buckets.join(leaders.hint("merge"), ["band", "value"]).groupBy("group_id", "doc_id").agg(F.max("size").alias("size")),
         "near_dedup")
 
     blocks = members.groupBy("group_id").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks"))
@@ -188,4 +189,4 @@ def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
     """
     dropped = stage(near_duplicates(docs, **settings).where(~F.col("kept")).select(
         F.col("doc_id").alias("dropped_id")).distinct(), "near_dedup")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
