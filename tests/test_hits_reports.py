@@ -191,7 +191,7 @@ def test_content_reports_from_one_decoding_pass(spark, folder):
     from webkpi.sources.workspace import new_run_dir
 
     out = new_run_dir(spark, "test_content_reports")
-    manifest = {r.report: r.row_count for r in run_content_reports(spark, jobs.hit_sessions(spark, folder), out).collect()}
+    manifest = {r.report: r.row_count for r in run_content_reports(spark, jobs.raw_sessions(spark, folder), out).collect()}
     assert list(manifest) == list(CONTENT_REPORTS)
     for name in CONTENT_REPORTS:
         saved = Counter(repr(tuple(r)) for r in spark.read.parquet(f"{out}/{name}").collect())

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from webkpi.operators import quantiles, ranking, sequence, sketches
+from webkpi.operators import quantiles, ranking, sequence
 from webkpi.operators.graph import pagerank
 from webkpi.sources.workspace import new_run_dir
 
@@ -78,25 +78,6 @@ def test_ntile_matches_sql_ntile(spark):
     assert got == expected
 
 
-def test_heavy_hitters_bounds(spark):
-    rng = np.random.default_rng(3)
-    values = np.concatenate([np.repeat(["home"], 3000), np.repeat(["cart"], 400), np.repeat(["rare"], 30),
-                             rng.integers(0, 5000, 6000).astype(str)])
-    rng.shuffle(values)
-    df = spark.createDataFrame(pd.DataFrame({"p": values})).repartition(6)
-    got = {r.value: r.estimate for r in sketches.heavy_hitters(df, "p", 0.01, k=250).collect()}
-    true = Counter(values.tolist())
-    total = len(values)
-    for value, count in true.items():
-        if count >= 0.01 * total:
-            assert value in got
-    for value, est in got.items():
-        assert true[value] >= 0.005 * total
-        assert abs(est - true[value]) <= total / 251
-    with pytest.raises(ValueError):
-        sketches.heavy_hitters(df, "p", 0.01, k=50)
-
-
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", "b", 3), ("b", "c", 1), ("c", "a", 2), ("a", "c", 1), ("c", "d", 1), ("e", "a", 1)]
     df = spark.createDataFrame(edges, "src string, dst string, weight long")

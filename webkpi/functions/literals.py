@@ -39,6 +39,9 @@ _TO_ESCAPE = re.compile(r'[\x00-\x1f"\\]')
 _GLUED = re.compile(r"[\w.]\s+[\w.+\-]").search
 # A trailing comma after a value (a string is marked by the NUL separator).
 _TRAILING_COMMA = re.compile(r"(?<=[\]}\w.\x00]),(?=[\]}])")
+# A bare word that is not one of the three keywords; the exponent of a number is none.
+_FOREIGN_WORD = re.compile(r"(?<![\w.])(?!(?:True|False|None)(?!\w))[^\W\d]").search
+_ESCAPE_SEQUENCE = re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|[0-7]{1,3}|N\{[^}]*\}|.)", re.DOTALL)
 _DROP_BLANKS = str.maketrans("", "", " \t\r\n\f\v")
 
 
@@ -49,12 +52,17 @@ def _escape(m: re.Match) -> str:
     return "\\u%04x" % ord(c)
 
 
+def _unescape(m: re.Match) -> str:
+    sequence = m.group()
+    return sequence.encode("ascii").decode("unicode_escape") if sequence.isascii() else sequence
+
+
 def _json_string(token: str) -> str:
     body = token[1:-1]
     if not _NEEDS_WORK(body):
         return '"' + body + '"'
     if "\\" in body:
-        body = body.encode("latin-1", "backslashreplace").decode("unicode_escape")
+        body = _ESCAPE_SEQUENCE.sub(_unescape, body)
     return '"' + _TO_ESCAPE.sub(_escape, body) + '"'
 
 
@@ -68,7 +76,7 @@ def literal_to_json(text: str | None) -> str | None:
         return None
     parts = _STRINGS.split(text)
     between = "\x00".join(parts[0::2])
-    if "'" in between or '"' in between or "\\" in between or _GLUED(between):
+    if "'" in between or '"' in between or "\\" in between or _GLUED(between) or _FOREIGN_WORD(between):
         return None
     between = between.translate(_DROP_BLANKS)
     between = between.replace("True", "true").replace("False", "false").replace("None", "null")
@@ -94,6 +102,18 @@ def _literal_to_json_udf(texts: pd.Series) -> pd.Series:
     return texts.map(literal_to_json, na_action="ignore")
 
 
-def python_literal_to_json(text: Column | str) -> Column:
-    """Column version of :func:`literal_to_json`."""
-    return _literal_to_json_udf(F.col(text) if isinstance(text, str) else text)
+@F.pandas_udf(T.StringType())
+def _list_to_json_udf(texts: pd.Series) -> pd.Series:
+    found = texts.map(literal_to_json, na_action="ignore")
+    return found.where(found.str.startswith("[", na=False), None)
+
+
+def python_literal_to_json(text: Column | str, lists_only: bool = False) -> Column:
+    """Column version of :func:`literal_to_json`; with ``lists_only``, anything but a list gives NULL.
+
+    Declared non-deterministic so that Spark does not push a filter on the
+    result below it and run the conversion twice. Use it in a ``select``, not
+    inside an aggregate.
+    """
+    convert = _list_to_json_udf if lists_only else _literal_to_json_udf
+    return convert.asNondeterministic()(F.col(text) if isinstance(text, str) else text)

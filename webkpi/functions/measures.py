@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain whole number: optional minus sign and decimal digits, nothing else.
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"\A-?[0-9]+\z"
+# A decimal number as text, with an optional exponent.
+DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +38,7 @@ def whole_int(text: Column | str, width: str = "int") -> Column:
 
 def text_as_double(text: Column | str) -> Column:
     """Read numeric text as a double, NULL when it is not a number."""
-    return _col(text).try_cast("double")
+    return F.when(_col(text).rlike(DECIMAL_NUMBER), _col(text).try_cast("double"))
 
 
 def year_of(date: Column | str = "date") -> Column:

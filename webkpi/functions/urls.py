@@ -17,22 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEARCH_PREFIX = "/search?q="
+_UNDECODED = re.compile("[\udc80-\udcff]")
 _RUN_OF_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 
 
 def _decode_escapes(m: re.Match) -> str:
-    try:
-        return unquote_to_bytes(m.group()).decode("utf-8")
-    except UnicodeDecodeError:
-        return m.group()
+    text = unquote_to_bytes(m.group()).decode("utf-8", "surrogateescape")
+    return _UNDECODED.sub(lambda byte: f"%{ord(byte.group()) - 0xDC00:02X}", text)
 
 
 def search_term(path: str | None) -> str | None:
     """The normalized search term of a ``/search?q=`` path, or None.
 
-    The text after ``q=`` up to the next ``&``: ``+`` is a blank, runs of
-    ``%XX`` escapes are decoded as UTF-8 (a run that is not valid UTF-8 is
-    kept as written), blanks are trimmed and letters lower-cased by Unicode
+    The text after ``q=`` up to the next ``&``: ``+`` is a blank, ``%XX`` escapes
+    are decoded as UTF-8 (bytes that are not valid UTF-8 are kept as written), blanks are trimmed and letters lower-cased by Unicode
     rules. An empty term gives None.
     """
     if path is None or not path.startswith(SEARCH_PREFIX):

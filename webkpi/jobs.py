@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webkpi.operators import decode, dedup, graph, quantiles, sequence, sessions, sketches
+from webkpi.operators import decode, dedup, graph, quantiles, sequence, sessions
 from webkpi.plans import attribution, content, kpis, merge, models, quality, reports, scorecard
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
@@ -27,11 +27,6 @@ def raw_sessions(spark: SparkSession, source_dir: str, with_batch: bool = False)
     return src.load_session_batches(spark, source_dir, (1, 2), with_batch=with_batch)
 
 
-def hit_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The first two exports, spread over the cores for hit decoding (see ``spread_for_python``)."""
-    return decode.spread_for_python(raw_sessions(spark, source_dir))
-
-
 def facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flat session facts over the first two exports."""
     return sessions.session_facts(raw_sessions(spark, source_dir, with_batch=True))
@@ -46,17 +41,17 @@ def load_session_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def normalize_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each session's hits rewritten from Python-literal text to strict compact JSON (NULL when invalid)."""
-    return decode.normalized_hits(hit_sessions(spark, source_dir))
+    return decode.normalized_hits(raw_sessions(spark, source_dir))
 
 
 def decode_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per hit: position, number, timing, type, entrance/exit flags, page and e-commerce action."""
-    return decode.hit_fields(hit_sessions(spark, source_dir))
+    return decode.hit_fields(raw_sessions(spark, source_dir))
 
 
 def decode_hit_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per product entry of a hit: SKU, name, category, price, impression flag and list."""
-    return decode.product_rows(hit_sessions(spark, source_dir))
+    return decode.product_rows(raw_sessions(spark, source_dir))
 
 
 def decode_device(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,7 +226,7 @@ def all_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_session_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per export and check: rows failing each structural and business check."""
-    rows = decode.spread_for_python(all_batches(spark, source_dir))
+    rows = all_batches(spark, source_dir)
     return quality.raw_session_validation(rows, [1, 2, 3])
 
 
@@ -242,7 +237,7 @@ def quarantine_bad_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     or ``quarantined=false``, the two folders being the two tables.
     """
     run = new_run_dir(spark, "quarantine_bad_sessions")
-    flagged = quality.with_reasons(decode.spread_for_python(all_batches(spark, source_dir)))
+    flagged = quality.with_reasons(all_batches(spark, source_dir))
     (flagged.withColumn("quarantined", F.size("reasons") > 0)
      .write.partitionBy("quarantined").parquet(f"{run}/split"))
     if not path_exists(spark, f"{run}/split/quarantined=true"):
@@ -353,52 +348,52 @@ def approx_distinct_visitors_by_year(spark: SparkSession, source_dir: str) -> Da
 
 def page_views_by_path(spark: SparkSession, source_dir: str) -> DataFrame:
     """Content: page views and viewing sessions per host and path."""
-    return content.page_views_by_path(hit_sessions(spark, source_dir))
+    return content.page_views_by_path(raw_sessions(spark, source_dir))
 
 
 def landing_page_bounce_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing pages: sessions and bounce rate per entry page."""
-    return content.landing_page_bounce_rate(hit_sessions(spark, source_dir))
+    return content.landing_page_bounce_rate(raw_sessions(spark, source_dir))
 
 
 def exit_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exit pages: how often each page is the last one viewed, against its page views."""
-    return content.exit_pages(hit_sessions(spark, source_dir))
+    return content.exit_pages(raw_sessions(spark, source_dir))
 
 
 def ecommerce_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shopping funnel: sessions reaching product view, cart, checkout and purchase."""
-    return content.ecommerce_funnel(hit_sessions(spark, source_dir))
+    return content.ecommerce_funnel(raw_sessions(spark, source_dir))
 
 
 def product_detail_views_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merchandising: product detail views and viewing sessions per SKU."""
-    return content.product_detail_views_by_sku(hit_sessions(spark, source_dir))
+    return content.product_detail_views_by_sku(raw_sessions(spark, source_dir))
 
 
 def product_impressions_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merchandising: list impressions per list and SKU with the mean position."""
-    return content.product_impressions_by_sku(hit_sessions(spark, source_dir))
+    return content.product_impressions_by_sku(raw_sessions(spark, source_dir))
 
 
 def hourly_hit_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Traffic profile: hits per hour of day and hit type."""
-    return content.hourly_hit_profile(hit_sessions(spark, source_dir))
+    return content.hourly_hit_profile(raw_sessions(spark, source_dir))
 
 
 def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Site search: searches and searching sessions per normalized term."""
-    return content.site_search_terms(hit_sessions(spark, source_dir))
+    return content.site_search_terms(raw_sessions(spark, source_dir))
 
 
 def session_page_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per session, the ordered list of pages viewed."""
-    return content.page_path_lists(hit_sessions(spark, source_dir))
+    return content.page_path_lists(raw_sessions(spark, source_dir))
 
 
 def next_page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Navigation graph: moves from one page view to the next within sessions."""
-    return content.next_page_transitions(hit_sessions(spark, source_dir))
+    return content.next_page_transitions(raw_sessions(spark, source_dir))
 
 
 # The whole batch job ----------------------------------------------------------------
@@ -449,15 +444,13 @@ def streaming_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 # Sketches, graphs, attribution and models ---------------------------------------------
 
 def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pages with at least 1% of page views, from one pass of mergeable heavy-hitter summaries."""
-    views = content.page_view_paths(hit_sessions(spark, source_dir))
-    return sketches.heavy_hitters(views, "pagePath", 0.01).select(
-        F.col("value").alias("pagePath"), F.col("estimate").cast("bigint").alias("approx_pageviews"))
+    """Pages with about 1% of page views or more, from one pass with a sketch of the most frequent ones."""
+    return content.frequent_pages(content.page_view_paths(raw_sessions(spark, source_dir)))
 
 
 def page_rank_of_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of shop pages over the page-to-page navigation graph."""
-    t = content.next_page_transitions(hit_sessions(spark, source_dir))
+    t = content.next_page_transitions(raw_sessions(spark, source_dir))
     edges = t.where(F.col("from_path").isNotNull() & F.col("to_path").isNotNull()
                     & (F.col("from_path") != F.col("to_path")))
     return graph.pagerank(edges, "from_path", "to_path", "transitions").select(
@@ -501,7 +494,7 @@ def session_duration_histogram(spark: SparkSession, source_dir: str) -> DataFram
 def content_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode the hits of the first two exports once and save the ten content reports; return the manifest."""
     out = new_run_dir(spark, "content_reports")
-    return content.run_content_reports(spark, hit_sessions(spark, source_dir), out)
+    return content.run_content_reports(spark, raw_sessions(spark, source_dir), out)
 
 
 def weekly_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:

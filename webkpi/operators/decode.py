@@ -21,22 +21,6 @@ from webkpi.schemas import CUSTOM_DIMENSIONS, DEVICE, GEO_NETWORK, HITS, TOTALS,
 SESSION_KEYS = ["fullVisitorId", "visitId", "visitStartTime"]
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before per-row Python work, when the scan is split too little.
-
-    A scan makes one task per file split; a few small files give fewer tasks
-    than cores, and the hit decoding (Python) would then run on only a few of
-    them. Only in that case are the rows redistributed round-robin; a large
-    input already has many more splits than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def parse_device(col: str = "device") -> Column:
     return F.from_json(F.col(col), DEVICE)
 
@@ -63,24 +47,8 @@ def normalize_hits_text(col: str = "hits") -> Column:
 
 
 def parse_hits(col: str = "hits") -> Column:
-    """The hit list as ``array<struct>``; NULL when the literal is invalid."""
-    return F.from_json(normalize_hits_text(col), HITS)
-
-
-def decode_sessions(raw: DataFrame) -> DataFrame:
-    """Replace the six serialized columns with their decoded values.
-
-    Nothing is evaluated until a query reads a column, and only the fields a
-    query reads are decoded; the KPI reports never touch ``hits``.
-    """
-    return (
-        raw.withColumn("device", parse_device())
-        .withColumn("geoNetwork", parse_geo_network())
-        .withColumn("trafficSource", parse_traffic_source())
-        .withColumn("totals", parse_totals())
-        .withColumn("customDimensions", parse_custom_dimensions())
-        .withColumn("hits", parse_hits())
-    )
+    """The hit list as ``array<struct>``; NULL when the literal is not a list of objects."""
+    return F.from_json(python_literal_to_json(F.col(col), lists_only=True), HITS)
 
 
 def device_fields(raw: DataFrame) -> DataFrame:

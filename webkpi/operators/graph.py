@@ -20,7 +20,7 @@ from webkpi.sources.workspace import stage
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 1000) -> DataFrame:
+             damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Scores per node (columns ``node``, ``rank``) of the edge list ``(src, dst, weight)``.
 
     Stops when no score changes by more than ``tolerance`` in a step.
@@ -35,7 +35,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    for _ in range(max_iterations):
+    while True:
         contrib = (ranks.join(norm, ranks["node"] == norm["src"])
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         x = (ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
@@ -47,5 +47,4 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         shift = (1.0 - stats["total"]) / n
         ranks = x.select("node", (F.col("x") + F.lit(shift)).alias("rank"))
         if max(abs(stats["hi"] + shift), abs(stats["lo"] + shift)) <= tolerance:
-            break
-    return ranks
+            return ranks

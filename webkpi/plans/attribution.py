@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from webkpi.operators.ordering import with_previous
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
-# Channel vocabularies are small; refuse to solve a chain beyond this many states.
-MAX_STATES = 2_000
 
 
 def transition_counts(facts: DataFrame) -> DataFrame:
@@ -76,8 +74,6 @@ def markov_attribution(spark: SparkSession, facts: DataFrame) -> DataFrame:
     """Per channel: removal effect and conversions attributed in proportion to it."""
     counts = transition_counts(facts).collect()
     states = sorted({r["src"] for r in counts} | {r["dst"] for r in counts} | {START, CONVERSION, NULL})
-    if len(states) > MAX_STATES:
-        raise ValueError(f"{len(states)} chain states; attribution expects a channel-level vocabulary")
     index = {s: i for i, s in enumerate(states)}
     m = np.zeros((len(states), len(states)))
     for r in counts:

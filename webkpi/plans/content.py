@@ -227,3 +227,16 @@ def run_content_reports(spark: SparkSession, raw: DataFrame, out_dir: str) -> Da
     found = {r["report"]: r["n"] for r in counted.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [(name, int(found.get(name, 0))) for name in CONTENT_REPORTS]
     return spark.createDataFrame(rows, "report string, row_count bigint")
+
+
+def frequent_pages(views: DataFrame, share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Pages that make up at least ``share`` of the page views in ``pagePath``, with estimated counts.
+
+    Spark's sketch tracks ``tracked`` pages, which keeps every estimate within
+    about ``3.5 / tracked`` of all views. NULL paths do not count.
+    """
+    most = int(2 / share)
+    found = views.where(F.col("pagePath").isNotNull()).agg(
+        F.count("*").alias("views"), F.expr(f"approx_top_k(pagePath, {most}, {tracked})").alias("top"))
+    return found.select("views", F.explode("top").alias("page")).where(F.col("page.count") >= share * F.col("views")).select(
+        F.col("page.item").alias("pagePath"), F.col("page.count").cast("bigint").alias("approx_pageviews"))
