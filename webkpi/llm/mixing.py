@@ -108,6 +108,12 @@ def _times(seed: int) -> Column:
     return F.col("repeats") + (_place(F.col("doc_id"), seed) <= F.col("last_place")).cast("int")
 
 
+def _small(sources: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """The table of sources, to be broadcast if it has ``most_rows`` at most, so that texts stay where they are."""
+    sources = stage(sources, "mixing")
+    return F.broadcast(sources) if sources.count() <= most_rows else sources
+
+
 def mix_sources(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
     """What the mix takes of each row of ``docs`` (``doc_id``, ``text``, ``source``).
 
@@ -119,7 +125,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
     are not read. ``plan`` is passed to :func:`mixing_plan`.
     """
     sizes = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing")
-    chosen = mixing_plan(sizes, seed=seed, **plan).withColumnRenamed("source", "s")
+    chosen = _small(mixing_plan(sizes, seed=seed, **plan).withColumnRenamed("source", "s"))
     return sizes.join(chosen, F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * _times(seed)).alias("taken"))
 
@@ -130,7 +136,8 @@ def mixed_documents(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
     Follows :func:`mix_sources`; documents taken 0 times are left out.
     """
     sizes = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing")
-    chosen = mixing_plan(sizes, seed=seed, **plan).select(F.col("source").alias("s"), "repeats", "last_place")
+    chosen = _small(
+        mixing_plan(sizes, seed=seed, **plan).select(F.col("source").alias("s"), "repeats", "last_place"))
     rows = docs.select("doc_id", "source", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))
     return (
         rows.join(chosen, F.col("source").eqNullSafe(F.col("s")))
