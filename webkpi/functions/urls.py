@@ -44,11 +44,11 @@ def search_term(path: str | None) -> str | None:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf(T.StringType())
-def _search_term_udf(paths: pd.Series) -> pd.Series:
-    return paths.map(search_term, na_action="ignore")
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _search_terms_udf(paths: pd.Series) -> pd.Series:
+    return paths.map(lambda own: [term for term in map(search_term, own) if term])
 
 
-def search_terms(path: Column) -> Column:
-    """Column version of :func:`search_term`."""
-    return _search_term_udf(path)
+def search_terms(paths: Column) -> Column:
+    """The search terms in an array of paths (not NULL), see :func:`search_term`; other paths are left out."""
+    return _search_terms_udf.asNondeterministic()(paths)

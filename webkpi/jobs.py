@@ -9,17 +9,20 @@ save files write under the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webkpi.operators import decode, dedup, graph, quantiles, sequence, sessions
-from webkpi.plans import attribution, content, kpis, merge, models, quality, reports, scorecard
+from webkpi.plans import (
+    attribution, content, governance, journeys, kpis, merchandising, merge, models, quality, reports, scorecard, warehouse)
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
 from webkpi.sources.store import VersionedTable
 from webkpi.streaming import jobs as streaming
-from webkpi.sources.workspace import new_run_dir, path_exists
+from webkpi.sources.workspace import new_run_dir, path_exists, stage
 
 
 def raw_sessions(spark: SparkSession, source_dir: str, with_batch: bool = False) -> DataFrame:
@@ -263,10 +266,15 @@ def session_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merge_batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the session store from the first two exports, then upsert the third."""
+    return _merged_store(spark, source_dir).read()
+
+
+def _merged_store(spark: SparkSession, source_dir: str) -> VersionedTable:
+    """The session store: version 0 holds the first two exports, version 1 all three."""
     store = VersionedTable(spark, new_run_dir(spark, "merge_batch_upsert"))
     merge.apply_batches(store, src.load_session_batches(spark, source_dir, (1, 2)))
     merge.apply_batches(store, src.load_session_batches(spark, source_dir, (3,)))
-    return store.read()
+    return store
 
 
 def refreshed_revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -500,3 +508,52 @@ def content_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly distinct visitors per channel and the share active in the week before."""
     return reports.weekly_active_visitors(facts(spark, source_dir))
+
+
+# Products, journeys, governance and the load job ---------------------------------------
+
+def automated_traffic_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of automated visitors per channel, with conversion and bounce rates of the others."""
+    return reports.automated_traffic_by_channel(facts(spark, source_dir))
+
+
+def checkout_abandonment_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product, the sessions that add it to the cart and the share that buy nothing."""
+    return merchandising.checkout_abandonment_by_product(spark.read.parquet(f"{source_dir}/cart_visits.parquet"))
+
+
+def products_viewed_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the five others most often viewed in the same session."""
+    return merchandising.products_viewed_together(raw_sessions(spark, source_dir))
+
+
+def purchase_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every purchase, the visits and the time it took, and the channels at both ends."""
+    return journeys.purchase_journeys(raw_sessions(spark, source_dir, with_batch=True))
+
+
+def hits_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export, how often the session totals differ from the hits delivered beside them."""
+    return governance.hits_totals_reconciliation(all_batches(spark, source_dir), [1, 2, 3])
+
+
+def shareable_sessions(spark: SparkSession, source_dir: str, key: bytes | None = None) -> DataFrame:
+    """Save a session table for outside analysts, visitors as pseudonyms; return the saved table.
+
+    The same secret ``key`` gives the same pseudonyms in every run. Without
+    one, a new random key is used and forgotten.
+    """
+    return stage(governance.shareable_sessions(raw_sessions(spark, source_dir), key or secrets.token_bytes(32)),
+                 "shareable_sessions")
+
+
+def session_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save typed session, hit and product tables by month from all three exports; return their row counts."""
+    return warehouse.load_warehouse(spark, all_batches(spark, source_dir), new_run_dir(spark, "session_warehouse"))
+
+
+def scorecard_refresh_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the third export, save the refreshed scorecard and return every figure that changed."""
+    store = _merged_store(spark, source_dir)
+    return scorecard.refresh_scorecard(
+        spark, store.read(version=0), store.read(version=1), new_run_dir(spark, "scorecard_refresh"))

@@ -7,16 +7,20 @@ read into a text field is kept as compact JSON. No reader options are passed,
 so Catalyst prunes each JSON schema down to the fields a query reads.
 
 ``hits`` is a Python literal; it is rewritten to JSON first (see
-:mod:`webkpi.functions.literals`) and then decoded with the hit schema.
+:mod:`webkpi.functions.literals`) and then decoded with the hit schema, of
+which callers name the fields that they read. Functions on hits also take
+sessions whose hits are decoded already, in a column ``hit_list``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webkpi.functions.literals import python_literal_to_json
-from webkpi.schemas import CUSTOM_DIMENSIONS, DEVICE, GEO_NETWORK, HITS, TOTALS, TRAFFIC_SOURCE
+from webkpi.schemas import CUSTOM_DIMENSIONS, DEVICE, GEO_NETWORK, TOTALS, TRAFFIC_SOURCE, hits_with
 
 SESSION_KEYS = ["fullVisitorId", "visitId", "visitStartTime"]
 
@@ -46,9 +50,12 @@ def normalize_hits_text(col: str = "hits") -> Column:
     return python_literal_to_json(F.col(col))
 
 
-def parse_hits(col: str = "hits") -> Column:
-    """The hit list as ``array<struct>``; NULL when the literal is not a list of objects."""
-    return F.from_json(python_literal_to_json(F.col(col), lists_only=True), HITS)
+def parse_hits(*fields: str) -> Column:
+    """The hit list as ``array<struct>``; NULL when the literal is not a list of objects.
+
+    ``fields`` narrows each hit to what the caller reads (see :func:`webkpi.schemas.hits_with`).
+    """
+    return F.from_json(python_literal_to_json(F.col("hits"), lists_only=True), hits_with(*fields))
 
 
 def device_fields(raw: DataFrame) -> DataFrame:
@@ -102,22 +109,31 @@ def normalized_hits(raw: DataFrame) -> DataFrame:
     return raw.select(*SESSION_KEYS, normalize_hits_text().alias("hits_json"))
 
 
-def hit_rows(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per hit, with its 1-based list position and the whole decoded hit.
+def hit_rows(raw: DataFrame, *fields: str, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per hit, with its 1-based list position and the decoded ``fields`` of the hit.
 
     Sessions whose hits are NULL, invalid or ``[]`` give no rows. ``extra``
     names further session columns to carry along.
     """
-    keep = list(dict.fromkeys(SESSION_KEYS + (extra or [])))
-    return raw.select(*keep, F.posexplode(parse_hits()).alias("pos", "hit")).select(
+    keep = [*SESSION_KEYS, *extra]
+    hits = F.col("hit_list") if "hit_list" in raw.columns else parse_hits(*fields)
+    return raw.select(*keep, F.posexplode(hits).alias("pos", "hit")).select(
         *keep, (F.col("pos") + 1).cast("int").alias("hit_index"), "hit"
     )
 
 
-def hit_fields(raw: DataFrame) -> DataFrame:
-    """One row per hit with its page, timing, type and e-commerce action."""
+#: What :func:`hit_fields` and :func:`product_rows` read of a hit.
+HIT_FIELDS = ["hitNumber", "time", "hour", "minute", "type", "isEntrance", "isExit", "page.pagePath", "page.hostname",
+              "page.pageTitle", "eCommerceAction.action_type"]
+PRODUCT_FIELDS = [f"product.{name}" for name in (
+    "productSKU", "v2ProductName", "v2ProductCategory", "productPrice", "isImpression", "productListName",
+    "productListPosition")]
+
+
+def hit_fields(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per hit with its page, timing, type and e-commerce action; ``extra`` columns come last."""
     h = F.col("hit")
-    return hit_rows(raw).select(
+    return hit_rows(raw, *HIT_FIELDS, extra=extra).select(
         *SESSION_KEYS, "hit_index",
         h.getField("hitNumber").alias("hitNumber"),
         h.getField("time").alias("time"),
@@ -130,18 +146,18 @@ def hit_fields(raw: DataFrame) -> DataFrame:
         h.getField("page").getField("hostname").alias("hostname"),
         h.getField("page").getField("pageTitle").alias("pageTitle"),
         h.getField("eCommerceAction").getField("action_type").alias("action_type"),
+        *extra,
     )
 
 
-def product_rows(raw: DataFrame, with_action: bool = False) -> DataFrame:
-    """One row per product entry inside a hit, with hit and product positions."""
-    rows = hit_rows(raw).select(
-        *SESSION_KEYS, "hit_index",
-        F.col("hit.eCommerceAction.action_type").alias("action_type"),
+def product_rows(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per product entry inside a hit, with hit and product positions; ``extra`` columns come last."""
+    rows = hit_rows(raw, *PRODUCT_FIELDS, extra=extra).select(
+        *SESSION_KEYS, "hit_index", *extra,
         F.posexplode(F.col("hit.product")).alias("ppos", "p"),
     )
     p = F.col("p")
-    cols = [
+    return rows.select(
         *SESSION_KEYS, "hit_index",
         (F.col("ppos") + 1).cast("int").alias("product_index"),
         p.getField("productSKU").alias("productSKU"),
@@ -151,7 +167,5 @@ def product_rows(raw: DataFrame, with_action: bool = False) -> DataFrame:
         p.getField("isImpression").alias("isImpression"),
         p.getField("productListName").alias("productListName"),
         p.getField("productListPosition").alias("productListPosition"),
-    ]
-    if with_action:
-        cols.append("action_type")
-    return rows.select(*cols)
+        *extra,
+    )

@@ -25,7 +25,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
 
     Stops when no score changes by more than ``tolerance`` in a step.
     """
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
+    e = stage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")),
+              "pagerank_edges")
     out_weight = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = stage(e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")),
                  "pagerank_edges")

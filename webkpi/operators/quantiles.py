@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 from webkpi.sources.workspace import stage
 
 ACCURACY = 10_000
-# Below this many values every value is a candidate: brackets are only
-# reliable once the rank error n / accuracy spans several positions.
-SMALL_INPUT = 8 * ACCURACY
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -41,27 +38,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def _pick_exact(xs: DataFrame, probs: Sequence[float], accuracy: int) -> tuple[int, dict[float, float | None]]:
     """Count and exact quantiles of the non-NULL double column ``x`` of ``xs``."""
-    points = []
-    for q in probs:
-        eps = 3.0 / accuracy
-        points.extend([max(0.0, q - eps), min(1.0, q + eps)])
-    head = xs.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("x", F.array(*[F.lit(p) for p in points]), accuracy).alias("b"),
-    ).first()
-    n = int(head["n"])
+    n = xs.count()
     if n == 0:
         return 0, {q: None for q in probs}
-    bounds = head["b"]
-    small = n <= SMALL_INPUT
+    # The sketch's error in rank, and the two positions between which a quantile lies.
+    eps = 3.0 / accuracy + 2.0 / n
+    points = [F.lit(min(max(q + side * eps, 0.0), 1.0)) for q in probs for side in (-1, 1)]
+    bounds = xs.agg(F.percentile_approx("x", F.array(*points), accuracy)).first()[0]
     tags = []
     for i in range(len(probs)):
         lo, hi = bounds[2 * i], bounds[2 * i + 1]
-        inside = F.lit(True) if small else F.col("x").between(lo, hi)
-        tag = F.when(inside, F.struct(F.lit(i).alias("qi"), F.col("x").alias("v")))
-        if not small:
-            tag = tag.when(F.col("x") < lo, F.struct(F.lit(i).alias("qi"), F.lit(None).cast("double").alias("v")))
-        tags.append(tag)
+        tags.append(
+            F.when(F.col("x").between(lo, hi), F.struct(F.lit(i).alias("qi"), F.col("x").alias("v")))
+            .when(F.col("x") < lo, F.struct(F.lit(i).alias("qi"), F.lit(None).cast("double").alias("v"))))
     tagged = xs.select(F.explode(F.array(*tags)).alias("t")).where(F.col("t").isNotNull())
     counts = tagged.groupBy(F.col("t.qi").alias("qi"), F.col("t.v").alias("v")).agg(
         F.count(F.lit(1)).alias("c"))

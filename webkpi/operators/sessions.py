@@ -21,13 +21,14 @@ KPI_LEAVES = [
 ]
 
 
-def session_facts(raw: DataFrame) -> DataFrame:
+def session_facts(raw: DataFrame, *extra: str) -> DataFrame:
     """Flat per-session values: keys, date and year, dimensions and typed measures.
 
     Measures are read from the decoded ``totals`` text: ``revenue32`` and the
     counts as 32-bit integers, ``revenue64`` as a 64-bit integer, each NULL
     when absent or not a plain whole number; ``bounces_double`` reads the
-    bounce text as a double, as the bounce report sums it.
+    bounce text as a double, as the bounce report sums it. ``extra`` columns are
+    passed on.
     """
     device, geo, traffic, totals = parse_device(), parse_geo_network(), parse_traffic_source(), parse_totals()
     revenue = totals.getField("transactionRevenue")
@@ -57,6 +58,7 @@ def session_facts(raw: DataFrame) -> DataFrame:
         totals.getField("newVisits").alias("new_visits_text"),
         whole_int(totals.getField("hits"), "int").alias("hit_count"),
         whole_int(totals.getField("pageviews"), "int").alias("pageviews"),
+        *extra,
     )
 
 

@@ -4,8 +4,9 @@ A page view is a hit whose type is exactly ``PAGE``; hit order is list
 order. Most reports work on each session's hit array with higher-order
 functions (``filter``, ``transform``, ``exists``), so per-session steps stay
 inside one row and only the final grouping shuffles. Where a report counts
-"sessions with at least one" item, each session row carries an id assigned at
-the scan, so repeated rows count as the separate sessions they are.
+"sessions with at least one" item, the first of equal items in a session's own
+array is marked and the marks are summed, so repeated rows count as the
+separate sessions they are.
 
 Every report takes either raw session rows, decoded lazily in the same pass,
 or the table of :func:`decoded_sessions` - which :func:`run_content_reports`
@@ -21,26 +22,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webkpi.functions.measures import rounded_ratio, whole_int
-from webkpi.functions.urls import search_terms
+from webkpi.functions.urls import SEARCH_PREFIX, search_terms
 from webkpi.operators.decode import parse_hits, parse_totals
 
 
 SESSION_KEYS = ["fullVisitorId", "visitId", "visitStartTime"]
 
 
-def decoded_sessions(raw: DataFrame) -> DataFrame:
-    """Per session row: its keys, a row id, the bounce text and the decoded hit array (NULL when invalid)."""
+def decoded_sessions(raw: DataFrame, *fields: str) -> DataFrame:
+    """Per session row: its keys, the bounce text and the hit array with ``fields`` (NULL when invalid)."""
     return raw.select(
         *SESSION_KEYS,
-        F.monotonically_increasing_id().alias("row_id"),
         parse_totals().getField("bounces").alias("bounces_text"),
-        parse_hits().alias("hit_list"),
+        parse_hits(*fields).alias("hit_list"),
     )
 
 
-def with_hits(sessions: DataFrame) -> DataFrame:
-    """Raw or decoded session rows as decoded sessions (decoding only when needed)."""
-    return sessions if "hit_list" in sessions.columns else decoded_sessions(sessions)
+def with_hits(sessions: DataFrame, *fields: str) -> DataFrame:
+    """Raw or decoded session rows as decoded sessions (decoding only when needed, and only ``fields``)."""
+    return sessions if "hit_list" in sessions.columns else decoded_sessions(sessions, *fields)
 
 
 def page_views(hits: Column) -> Column:
@@ -48,22 +48,45 @@ def page_views(hits: Column) -> Column:
     return F.filter(hits, lambda h: h.getField("type") == "PAGE")
 
 
-def _page_view_rows(raw: DataFrame) -> DataFrame:
-    s = with_hits(raw)
-    return s.select("row_id", F.explode(page_views(F.col("hit_list"))).alias("h"))
+def _page_paths() -> Column:
+    return F.transform(page_views(F.col("hit_list")), lambda h: h.getField("page").getField("pagePath"))
+
+
+def listed_products(action: str, *fields: str) -> Column:
+    """``fields`` of the products in a session's hits with this action type, those only shown left out."""
+    hits = F.filter("hit_list", lambda h: (h.getField("eCommerceAction").getField("action_type") == action)
+                    & h.getField("product").isNotNull())
+    return F.flatten(F.transform(hits, lambda h: F.transform(
+        F.filter(h.getField("product"), lambda p: ~F.coalesce(p.getField("isImpression"), F.lit(False))),
+        lambda p: F.struct(*(p.getField(f).alias(f) for f in fields)))))
+
+
+def session_items(sessions: DataFrame, items: Column, key: str | None = None) -> DataFrame:
+    """One row per element of ``items`` as ``item``; ``first`` is 1 once per session for equal ones, else 0.
+
+    With ``key``, elements count as equal when that field of theirs is, and it must be their first one.
+    """
+    def compared(item: Column) -> Column:
+        return item.getField(key) if key else item
+
+    sorted_items = sessions.select(F.sort_array(items).alias("items"))
+    marked = F.transform("items", lambda x, i: F.struct(x.alias("item"), F.when(
+        (i > 0) & compared(x).eqNullSafe(compared(F.get("items", i - 1))), 0).otherwise(1).alias("first")))
+    return sorted_items.select(F.inline(marked))
 
 
 def page_views_by_path(raw: DataFrame) -> DataFrame:
     """Page views and viewing sessions per host and page path."""
-    pv = _page_view_rows(raw).select(
-        "row_id", F.col("h.page.hostname").alias("hostname"), F.col("h.page.pagePath").alias("pagePath"))
-    return pv.groupBy("hostname", "pagePath").agg(
-        F.count(F.lit(1)).alias("pageviews"), F.count_distinct("row_id").alias("sessions"))
+    pages = F.transform(page_views(F.col("hit_list")), lambda h: F.struct(
+        h.getField("page").getField("hostname").alias("hostname"), h.getField("page").getField("pagePath").alias("pagePath")))
+    views = session_items(with_hits(raw, "type", "page.hostname", "page.pagePath"), pages)
+    return views.groupBy("item.hostname", "item.pagePath").agg(
+        F.count(F.lit(1)).alias("pageviews"), F.sum("first").alias("sessions"))
 
 
 def landing_page_bounce_rate(raw: DataFrame) -> DataFrame:
     """Sessions and bounce rate per landing page (the path of the first hit)."""
-    s = with_hits(raw)
+    s = with_hits(raw, "page.pagePath")
     landing = s.where(F.size("hit_list") > 0).select(
         F.element_at("hit_list", 1).getField("page").getField("pagePath").alias("landing_page"),
         F.coalesce(F.col("bounces_text") == "1", F.lit(False)).alias("bounced"))
@@ -76,7 +99,7 @@ def landing_page_bounce_rate(raw: DataFrame) -> DataFrame:
 
 def exit_pages(raw: DataFrame) -> DataFrame:
     """Per page path: page views, exits (sessions whose last page view it is) and exit rate."""
-    s = with_hits(raw).select(page_views(F.col("hit_list")).alias("pv"))
+    s = with_hits(raw, "type", "page.pagePath").select(page_views(F.col("hit_list")).alias("pv"))
     rows = s.select(F.size("pv").alias("n"), F.posexplode("pv").alias("pos", "h"))
     return (
         rows.groupBy(F.col("h.page.pagePath").alias("pagePath"))
@@ -91,7 +114,7 @@ FUNNEL_STEPS = [(1, "product_view", "2"), (2, "add_to_cart", "3"), (3, "checkout
 
 def ecommerce_funnel(raw: DataFrame) -> DataFrame:
     """Sessions reaching each shopping step (having it and every earlier one) and step rates."""
-    decoded = with_hits(raw)
+    decoded = with_hits(raw, "eCommerceAction.action_type")
     hits = F.col("hit_list")
 
     def has(code: str) -> Column:
@@ -112,30 +135,21 @@ def ecommerce_funnel(raw: DataFrame) -> DataFrame:
     return rows.select("step", "name", "sessions", rounded_ratio("sessions", "previous", 100).alias("rate"))
 
 
-def _product_entries(raw: DataFrame) -> DataFrame:
-    s = with_hits(raw)
-    hits = s.select("row_id", F.explode("hit_list").alias("h"))
-    return hits.select(
-        "row_id", F.col("h.eCommerceAction.action_type").alias("action_type"),
-        F.explode("h.product").alias("p"))
-
-
 def product_detail_views_by_sku(raw: DataFrame) -> DataFrame:
     """Product detail views per SKU: entries of detail-view hits that are not impressions."""
-    entries = _product_entries(raw).where(
-        (F.col("action_type") == "2") & ~F.coalesce(F.col("p.isImpression"), F.lit(False))
-    ).select("row_id", F.col("p.productSKU").alias("productSKU"), F.col("p.v2ProductName").alias("name"))
-    names = entries.groupBy("productSKU", "name").agg(F.count(F.lit(1)).alias("n")).groupBy("productSKU").agg(
-        F.min_by("name", F.struct(F.col("name").isNull(), -F.col("n"), F.col("name"))).alias("product_name"))
-    counts = entries.groupBy("productSKU").agg(
-        F.count(F.lit(1)).alias("detail_views"), F.count_distinct("row_id").alias("sessions"))
-    return counts.join(names, counts["productSKU"].eqNullSafe(names["productSKU"])).select(
-        counts["productSKU"], "product_name", "detail_views", "sessions")
+    s = with_hits(raw, "eCommerceAction.action_type", "product.productSKU", "product.v2ProductName", "product.isImpression")
+    views = session_items(s, listed_products("2", "productSKU", "v2ProductName"), key="productSKU")
+    by_name = views.groupBy("item.productSKU", F.col("item.v2ProductName").alias("name")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("first").alias("sessions"))
+    return by_name.groupBy("productSKU").agg(
+        F.min_by("name", F.struct(F.col("name").isNull(), -F.col("n"), F.col("name"))).alias("product_name"),
+        F.sum("n").alias("detail_views"), F.sum("sessions").alias("sessions"))
 
 
 def product_impressions_by_sku(raw: DataFrame) -> DataFrame:
     """List impressions per list and SKU, with the mean list position."""
-    entries = _product_entries(raw).where(F.col("p.isImpression") == F.lit(True))
+    s = with_hits(raw, *(f"product.{f}" for f in ("isImpression", "productListName", "productListPosition", "productSKU")))
+    entries = s.select(F.explode("hit_list").alias("h")).select(F.explode("h.product").alias("p")).where("p.isImpression")
     return entries.groupBy(F.col("p.productListName").alias("productListName"),
                            F.col("p.productSKU").alias("productSKU")).agg(
         F.count(F.lit(1)).alias("impressions"),
@@ -144,7 +158,7 @@ def product_impressions_by_sku(raw: DataFrame) -> DataFrame:
 
 def hourly_hit_profile(raw: DataFrame) -> DataFrame:
     """Hits per hour of day and hit type."""
-    hits = with_hits(raw).select(F.explode("hit_list").alias("h"))
+    hits = with_hits(raw, "hour", "type").select(F.explode("hit_list").alias("h"))
     return hits.groupBy(whole_int(F.col("h.hour")).alias("hour"), F.col("h.type").alias("type")).agg(
         F.count(F.lit(1)).alias("hits"))
 
@@ -153,27 +167,24 @@ def hourly_hit_profile(raw: DataFrame) -> DataFrame:
 
 def site_search_terms(raw: DataFrame) -> DataFrame:
     """Searches and searching sessions per normalized search term."""
-    pv = _page_view_rows(raw).select("row_id", F.col("h.page.pagePath").alias("path"))
-    searches = pv.where(F.col("path").startswith("/search?q=")).select(
-        "row_id", search_terms(F.col("path")).alias("term"))
-    return searches.where(F.col("term").isNotNull()).groupBy("term").agg(
-        F.count(F.lit(1)).alias("searches"), F.count_distinct("row_id").alias("sessions"))
+    searched = F.filter(_page_paths(), lambda path: path.startswith(SEARCH_PREFIX))
+    s = with_hits(raw, "type", "page.pagePath").select(searched.alias("paths")).where(F.size("paths") > 0)
+    return session_items(s, search_terms(F.col("paths"))).groupBy(F.col("item").alias("term")).agg(
+        F.count(F.lit(1)).alias("searches"), F.sum("first").alias("sessions"))
 
 
 # Paths and transitions -----------------------------------------------------------------
 
 def page_path_lists(raw: DataFrame) -> DataFrame:
     """Per session row with a page view: the ordered page paths and their count."""
-    paths = F.transform(page_views(F.col("hit_list")), lambda h: h.getField("page").getField("pagePath"))
-    s = with_hits(raw).select("fullVisitorId", "visitId", "visitStartTime", paths.alias("path"))
+    s = with_hits(raw, "type", "page.pagePath").select(*SESSION_KEYS, _page_paths().alias("path"))
     return s.where(F.size("path") > 0).select(
         "fullVisitorId", "visitId", "visitStartTime", "path", F.size("path").cast("int").alias("page_count"))
 
 
 def next_page_transitions(raw: DataFrame) -> DataFrame:
     """Counts of moves from one page view to the next within a session."""
-    paths = F.transform(page_views(F.col("hit_list")), lambda h: h.getField("page").getField("pagePath"))
-    s = with_hits(raw).select(paths.alias("p")).where(F.size("p") > 1)
+    s = with_hits(raw, "type", "page.pagePath").select(_page_paths().alias("p")).where(F.size("p") > 1)
     pairs = s.select(F.explode(F.transform(
         F.slice("p", 1, F.size("p") - 1),
         lambda x, i: F.struct(x.alias("from_path"), F.element_at("p", i + 2).alias("to_path")),
@@ -184,8 +195,7 @@ def next_page_transitions(raw: DataFrame) -> DataFrame:
 
 def page_view_paths(raw: DataFrame) -> DataFrame:
     """One row per page view with its path (NULL paths left out)."""
-    pv = with_hits(raw).select(F.explode(page_views(F.col("hit_list"))).alias("h"))
-    return pv.select(F.col("h.page.pagePath").alias("pagePath")).where(F.col("pagePath").isNotNull())
+    return with_hits(raw, "type", "page.pagePath").select(F.explode(_page_paths()).alias("pagePath")).where("pagePath is not null")
 
 
 # Report name -> transform over decoded sessions.

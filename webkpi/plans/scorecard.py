@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,3 +83,31 @@ def run_scorecard(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFram
     found = {r["report"]: r["row_count"] for r in manifest.collect()}
     rows = [(p, n, int(found.get(n, 0))) for n, (p, _) in REPORTS.items()]
     return spark.createDataFrame(rows, "perspective string, report string, row_count bigint")
+
+
+def _figures(spark: SparkSession, reports_dir: str, column: str) -> DataFrame:
+    """Every number of the saved reports in a row of its own, as ``report, item, measure`` and ``column``."""
+    figures = []
+    for name, schema in REPORT_SCHEMAS.items():
+        report = read_report_csv(spark, f"{reports_dir}/{name}", schema)
+        item, *measures = report.columns
+        figures.append(report.select(F.lit(name).alias("report"), F.col(item).cast("string").alias("item"), F.inline(F.array(*(
+            F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias(column)) for m in measures)))))
+    return reduce(DataFrame.unionByName, figures)
+
+
+def refresh_scorecard(spark: SparkSession, earlier: DataFrame, current: DataFrame, out_dir: str) -> DataFrame:
+    """Recompute and save the scorecard over ``current``; return each figure that differs from that over ``earlier``.
+
+    The reports under ``out_dir/reports`` are replaced by those of
+    ``current``. The earlier figures are computed anew from their sessions, so
+    a rerun after a stop gives the same list. Columns: ``report, item,
+    measure, before, after``; an item that one side lacks has NULL there.
+    """
+    run_scorecard(spark, earlier, f"{out_dir}/earlier_reports")
+    run_scorecard(spark, current, f"{out_dir}/reports")
+    none = F.lit(None).cast("double")
+    both = _figures(spark, f"{out_dir}/earlier_reports", "before").withColumn("after", none).unionByName(
+        _figures(spark, f"{out_dir}/reports", "after").withColumn("before", none))
+    changes = both.groupBy("report", "item", "measure").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return changes.where(~F.col("before").eqNullSafe(F.col("after")))

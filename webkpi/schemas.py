@@ -109,6 +109,20 @@ HIT = T.StructType([
 
 HITS = T.ArrayType(HIT)
 
+
+def _narrowed(kind: T.DataType, paths: list[list[str]]) -> T.DataType:
+    if [] in paths:
+        return kind
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_narrowed(kind.elementType, paths))
+    inner = {f.name: [p[1:] for p in paths if p[0] == f.name] for f in kind.fields}
+    return T.StructType([T.StructField(f.name, _narrowed(f.dataType, inner[f.name])) for f in kind.fields if inner[f.name]])
+
+
+def hits_with(*fields: str) -> T.ArrayType:
+    """The hit list with the named fields only, such as ``type`` and ``page.pagePath``; all of them if none is named."""
+    return _narrowed(HITS, [f.split(".") for f in fields] or [[]])
+
 # Schemas of the saved reports, used to read them back typed.
 REPORT_SCHEMAS = {
     "revenue_by_channel": "channelGrouping string, totalRevenue bigint",

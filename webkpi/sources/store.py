@@ -10,7 +10,10 @@ folder is overwritten by the next attempt with the same number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from webkpi.sources.workspace import list_children, path_exists, write_text
 
@@ -34,13 +37,15 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
-        version = self.current_version()
+    def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame:
+        """The current version, or an earlier one; a partitioned table without rows can be read with its ``schema`` only."""
+        version = self.current_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self._version_path(version))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self._version_path(version))
 
-    def commit(self, df: DataFrame, version: int | None = None) -> int:
+    def commit(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as a new version and commit it; returns the version number.
 
         ``version`` lets a caller tie versions to its own progress (such as a
@@ -50,7 +55,7 @@ class VersionedTable:
             current = self.current_version()
             version = 0 if current is None else current + 1
         path = self._version_path(version)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             raise RuntimeError(f"version {version} under {self.root} was not completed")
         write_text(self.spark, f"{self.root}/{_COMMITS}/{version:08d}", "")
