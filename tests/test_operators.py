@@ -34,8 +34,8 @@ def test_exact_quantiles_match_numpy(spark):
 
 
 def test_exact_quantiles_on_large_input_use_brackets(spark):
-    # Above the small-input threshold the bracketed selection must still be exact.
-    n = quantiles.SMALL_INPUT + 12_345
+    # Here a bracket holds a small part of the values, and the selection must still be exact.
+    n = 92_345
     df = spark.range(n).select(((F.col("id") * 7919) % 100_003).alias("x"))
     values = (np.arange(n) * 7919) % 100_003
     got = quantiles.exact_quantiles(df, "x", [0.25, 0.5, 0.75])
