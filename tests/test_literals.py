@@ -32,6 +32,9 @@ def python_value(text):
     ("[{'t': 'tab\\there'}]", '[{"t":"tab\\u0009here"}]'),
     ("[{'n': 1.50, 'm': -3}]", '[{"n":1.50,"m":-3}]'),
     ("[1, 2,]", "[1,2]"),
+    ("[{'a': 1, 'b': [True, None, '\\n\"'], 'a': {'c': 2, 'c': 1.50}}]", '[{"a":{"c":1.50},"b":[true,null,"\\u000a\\""]}]'),
+    ("'\\ł \\q'", '"\\\\ł \\\\q"'),
+    ("[1e5]", "[1e5]"),
     ("[]", "[]"),
 ])
 def test_known_cases(text, expected):
@@ -40,7 +43,7 @@ def test_known_cases(text, expected):
 
 @pytest.mark.parametrize("text", [
     None, "junk", "print(1)", "[{'a': 'b'", "[1 2]", "[,]", "[1 + 2]", "[x]", "__import__('os')",
-    "[{'a': f(1)}]", "(1, 2)",
+    "[{'a': f(1)}]", "(1, 2)", "[true]", "[null]", "[NaN]", "[Infinity]", "[{'a': -Infinity}]",
 ])
 def test_invalid_or_foreign_text_gives_none(text):
     # Made-up hostile or broken inputs: nothing may be evaluated, all give None.

@@ -107,9 +107,8 @@ def test_pagerank_matches_power_iteration(spark):
 
 
 def test_store_upsert_is_idempotent(spark):
-    from webkpi.plans.merge import apply_batches
+    from webkpi.plans.merge import apply_batches, session_store
     from webkpi.schemas import RAW_SCHEMA
-    from webkpi.sources.store import VersionedTable
 
     def row(visitor, visit, totals, batch):
         return (batch, "Direct", "[]", 20181010, "{}", visitor, "{}", "[]", "Not Socially Engaged",
@@ -119,7 +118,7 @@ def test_store_upsert_is_idempotent(spark):
     first = spark.createDataFrame([row("1", 10, '{"hits": "1"}', 1), row("1", 10, '{"hits": "1"}', 1),
                                    row("2", 20, '{"hits": "3"}', 1), row(None, 30, "{}", 1)], schema)
     third = spark.createDataFrame([row("1", 10, '{"hits": "2"}', 3), row(None, 30, "{}", 3)], schema)
-    store = VersionedTable(spark, new_run_dir(spark, "test_store"))
+    store = session_store(spark, new_run_dir(spark, "test_store"))
     apply_batches(store, first)
     apply_batches(store, third)
     once = Counter(tuple(r) for r in store.read().collect())
@@ -130,6 +129,31 @@ def test_store_upsert_is_idempotent(spark):
         [(1, "2", '{"hits": "3"}'), (3, None, "{}"), (3, "1", '{"hits": "2"}')])
 
 
+def test_merge_rewrites_only_the_weeks_of_the_export(spark, sf01):
+    from webkpi.plans.merge import apply_batches, session_store
+    from webkpi.sources import load_session_batches
+    from webkpi.sources.workspace import list_children, write_text
+
+    store = session_store(spark, new_run_dir(spark, "test_store"))
+    assert store.read().count() == 0
+    apply_batches(store, load_session_batches(spark, sf01, (1, 2)))
+    before = Counter(map(tuple, store.read().collect()))
+    recent = load_session_batches(spark, sf01, (3,))
+    weeks = {r.visitId // (7 * 86400) for r in recent.collect()}
+    # A merge that stopped before its commit: the old state stays, and the next merge takes its place.
+    write_text(spark, f"{store.root}/v=00000001/range=1/part-0.parquet", "cut off")
+    assert Counter(map(tuple, store.read().collect())) == before
+    assert apply_batches(store, recent) == 1
+    written = {n for n in list_children(spark, f"{store.root}/v=00000001") if n.startswith("range=")}
+    assert written == {f"range={w}" for w in weeks} and len(weeks) < 5
+    assert len(list_children(spark, f"{store.root}/v=00000000")) > 50
+    assert Counter(map(tuple, store.read(version=0).collect())) == before
+    after = Counter(map(tuple, store.read().collect()))
+    assert {row for row in before if row[11] // (7 * 86400) not in weeks} <= after.keys()
+    assert apply_batches(store, recent) == 2 and Counter(map(tuple, store.read().collect())) == after
+    assert apply_batches(store, recent.limit(0)) == 3 and Counter(map(tuple, store.read().collect())) == after
+
+
 def test_streaming_restart_does_not_double_count(spark, sf01):
     from webkpi.streaming import jobs as streaming
 

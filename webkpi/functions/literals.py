@@ -12,7 +12,8 @@ JSON parser so that truncated or foreign input (calls, names, arithmetic)
 becomes NULL. Output rules: no blanks outside strings, keys in input order,
 numbers as written, ``true``/``false``/``null``; inside strings only ``"`` and
 the backslash are escaped with a backslash and characters below U+0020 as
-``\\u00xx``; every other character, astral ones included, is literal UTF-8.
+``\\u00xx``; every other character, astral ones included, is literal UTF-8. Of a
+repeated key, the last value stands in the place of the first, as in Python.
 
 It runs as an Arrow-batched pandas UDF, one partition per task.
 """
@@ -41,7 +42,7 @@ _GLUED = re.compile(r"[\w.]\s+[\w.+\-]").search
 _TRAILING_COMMA = re.compile(r"(?<=[\]}\w.\x00]),(?=[\]}])")
 # A bare word that is not one of the three keywords; the exponent of a number is none.
 _FOREIGN_WORD = re.compile(r"(?<![\w.])(?!(?:True|False|None)(?!\w))[^\W\d]").search
-_ESCAPE_SEQUENCE = re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|[0-7]{1,3}|N\{[^}]*\}|.)", re.DOTALL)
+_ESCAPE_SEQUENCE = re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|[0-7]{1,3}|N\{[^}]*\}|[\\'\"\nabfnrtvxuUN])")
 _DROP_BLANKS = str.maketrans("", "", " \t\r\n\f\v")
 
 
@@ -53,8 +54,11 @@ def _escape(m: re.Match) -> str:
 
 
 def _unescape(m: re.Match) -> str:
-    sequence = m.group()
-    return sequence.encode("ascii").decode("unicode_escape") if sequence.isascii() else sequence
+    return m.group().encode("ascii").decode("unicode_escape")
+
+
+def _quoted(value: str) -> str:
+    return '"' + _TO_ESCAPE.sub(_escape, value) + '"'
 
 
 def _json_string(token: str) -> str:
@@ -63,7 +67,22 @@ def _json_string(token: str) -> str:
         return '"' + body + '"'
     if "\\" in body:
         body = _ESCAPE_SEQUENCE.sub(_unescape, body)
-    return '"' + _TO_ESCAPE.sub(_escape, body) + '"'
+    return _quoted(body)
+
+
+class _Number(str):
+    """A number as it was written."""
+
+
+def _compact(value) -> str:
+    """Compact JSON for a parsed value whose numbers are kept as :class:`_Number`."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_quoted(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    if isinstance(value, str):
+        return value if isinstance(value, _Number) else _quoted(value)
+    return {True: "true", False: "false", None: "null"}[value]
 
 
 def literal_to_json(text: str | None) -> str | None:
@@ -86,8 +105,11 @@ def literal_to_json(text: str | None) -> str | None:
         parts[0::2] = between.split("\x00")
         parts[1::2] = [_json_string(s) for s in parts[1::2]]
         out = "".join(parts)
-        json.loads(out)
+        objects: list[list[tuple]] = []
+        json.loads(out, object_pairs_hook=objects.append)
         out.encode("utf-8")
+        if any(len(dict(pairs)) < len(pairs) for pairs in objects):
+            return _compact(json.loads(out, parse_int=_Number, parse_float=_Number))
     except (ValueError, UnicodeError, RecursionError):
         return None
     return out

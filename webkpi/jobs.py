@@ -20,7 +20,7 @@ from webkpi.plans import (
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
-from webkpi.sources.store import VersionedTable
+from webkpi.sources.store import RangedTable, VersionedTable
 from webkpi.streaming import jobs as streaming
 from webkpi.sources.workspace import new_run_dir, path_exists, stage
 
@@ -269,9 +269,9 @@ def merge_batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return _merged_store(spark, source_dir).read()
 
 
-def _merged_store(spark: SparkSession, source_dir: str) -> VersionedTable:
+def _merged_store(spark: SparkSession, source_dir: str) -> RangedTable:
     """The session store: version 0 holds the first two exports, version 1 all three."""
-    store = VersionedTable(spark, new_run_dir(spark, "merge_batch_upsert"))
+    store = merge.session_store(spark, new_run_dir(spark, "merge_batch_upsert"))
     merge.apply_batches(store, src.load_session_batches(spark, source_dir, (1, 2)))
     merge.apply_batches(store, src.load_session_batches(spark, source_dir, (3,)))
     return store

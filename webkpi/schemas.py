@@ -36,9 +36,6 @@ RAW_SCHEMA = T.StructType([
     T.StructField("visitStartTime", T.IntegerType()),
 ])
 
-# Columns that hold serialized objects.
-SERIALIZED_COLUMNS = ["customDimensions", "device", "geoNetwork", "hits", "totals", "trafficSource"]
-
 DEVICE = T.StructType(
     _strings("browser", "browserVersion", "browserSize", "operatingSystem", "operatingSystemVersion")
     + [T.StructField("isMobile", T.BooleanType())]

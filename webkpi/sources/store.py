@@ -6,16 +6,21 @@ finished it (its ``_SUCCESS`` marker exists) is an empty commit marker
 job that stops midway leaves no marker, so readers see the old or the new
 state and never a mix. Nothing is renamed or deleted; an unfinished version
 folder is overwritten by the next attempt with the same number.
+
+A :class:`RangedTable` is split by ranges of a number. Its versions hold only
+the ranges that they change, beside a list of where the others are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webkpi.sources.workspace import list_children, path_exists, write_text
+from webkpi.sources.workspace import list_children, path_exists, read_text, write_text
 
 _COMMITS = "_commits"
 
@@ -51,12 +56,70 @@ class VersionedTable:
         ``version`` lets a caller tie versions to its own progress (such as a
         streaming batch id), so that a retried write reuses its number.
         """
-        if version is None:
-            current = self.current_version()
-            version = 0 if current is None else current + 1
+        version = self._next_version() if version is None else version
+        self._write(df, version, partition_by)
+        self._mark(version)
+        return version
+
+    def _next_version(self) -> int:
+        current = self.current_version()
+        return 0 if current is None else current + 1
+
+    def _write(self, df: DataFrame, version: int, partition_by: Sequence[str]) -> None:
         path = self._version_path(version)
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             raise RuntimeError(f"version {version} under {self.root} was not completed")
+
+    def _mark(self, version: int) -> None:
         write_text(self.spark, f"{self.root}/{_COMMITS}/{version:08d}", "")
+
+
+class RangedTable(VersionedTable):
+    """A versioned table in which a commit replaces only the ranges of ``column`` that it has rows of.
+
+    A range spans ``width`` values. Each version folder has a file ``_ranges``
+    that names, for every range of the table, the version that holds it. The
+    file is complete before the version is committed, and has one entry per
+    range, however many rows there are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, column: str, width: int):
+        super().__init__(spark, root)
+        self.schema, self.column, self.width = schema, column, width
+
+    def _range(self):
+        # Rows without a value lie with those just below 0.
+        return F.coalesce(F.floor(F.col(self.column) / self.width), F.lit(-1)).cast("long").alias("range")
+
+    def ranges_of(self, rows: DataFrame) -> set[int]:
+        """The ranges that ``rows`` fall into."""
+        return {r.range for r in rows.select(self._range()).distinct().collect()}
+
+    def _holders(self, version: int | None) -> dict[int, int]:
+        if version is None:
+            return {}
+        listed = json.loads(read_text(self.spark, f"{self._version_path(version)}/_ranges"))
+        return {int(r): holder for r, holder in listed.items()}
+
+    def read(self, version: int | None = None, ranges: Collection[int] | None = None) -> DataFrame:
+        """The current version, or an earlier one; ``ranges`` reads only those. Without a version it is empty."""
+        holders = self._holders(self.current_version() if version is None else version)
+        paths = [f"{self._version_path(holder)}/range={r}" for r, holder in sorted(holders.items())
+                 if ranges is None or r in ranges]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def commit(self, df: DataFrame, version: int | None = None) -> int:
+        """Replace the ranges that ``df`` has rows of, and commit; returns the version number."""
+        holders = self._holders(self.current_version())
+        version = self._next_version() if version is None else version
+        rows = df.select(*self.schema.names, self._range()).hint("rebalance", "range")
+        self._write(rows, version, ["range"])
+        path = self._version_path(version)
+        written = [n.removeprefix("range=") for n in list_children(self.spark, path) if n.startswith("range=")]
+        holders |= {int(r): version for r in written}
+        write_text(self.spark, f"{path}/_ranges", json.dumps(holders))
+        self._mark(version)
         return version

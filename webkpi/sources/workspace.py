@@ -71,19 +71,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file, through the cluster's file system."""
     fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
     stream = fs.open(p)
     try:
         jvm = spark.sparkContext._jvm
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
-    return bool(fs.rename(s, d))
