@@ -49,3 +49,10 @@ def assert_matches(df, sql: str, folder: str, ordered: bool = False) -> None:
     assert len(g) == len(e), (len(g), len(e))
     diff = [(a, b) for a, b in zip(g, e) if a != b]
     assert not diff, diff[:5]
+
+
+def percent(part, whole):
+    """``part / whole`` in percent, rounded half up to two decimals."""
+    if part is None or not whole:
+        return None
+    return float(decimal.Decimal(repr(part / whole * 100)).quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP))

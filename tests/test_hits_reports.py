@@ -7,15 +7,20 @@ counts with plain dictionaries; the Spark jobs must agree exactly.
 from __future__ import annotations
 
 import ast
+import codecs
 import json
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_root
+from tests.oracle import percent
 from webkpi import jobs
-from webkpi.functions.urls import search_term
+from webkpi.operators.decode import hit_fields
+from webkpi.plans import content
+from webkpi.schemas import RAW_SCHEMA
 
 
 def _sessions(folder):
@@ -53,6 +58,18 @@ def _text(v):
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
+codecs.register_error("keep_escapes", lambda e: ("".join(f"%{b:02x}" for b in e.object[e.start:e.end]), e.end))
+
+
+def _term(path):
+    """The search term of a page path, decoded byte by byte."""
+    found = re.match(r"/search\?q=([^&]*)", path or "")
+    if not found:
+        return None
+    data = re.sub(rb"%([0-9A-Fa-f]{2})", lambda m: bytes([int(m[1], 16)]), found[1].replace("+", " ").encode())
+    return data.decode("utf-8", "keep_escapes").strip().lower() or None
+
+
 @pytest.fixture(scope="module")
 def folder():
     return f"{data_root()}/odd"
@@ -90,8 +107,8 @@ def test_exit_pages_and_transitions(spark, folder, decoded):
         if paths:
             exits[paths[-1]] += 1
         moves.update(zip(paths, paths[1:]))
-    got = {r.pagePath: (r.pageviews, r.exits) for r in jobs.exit_pages(spark, folder).collect()}
-    assert got == {p: (views[p], exits[p]) for p in views}
+    got = {r.pagePath: (r.pageviews, r.exits, r.exit_rate) for r in jobs.exit_pages(spark, folder).collect()}
+    assert got == {p: (views[p], exits[p], percent(exits[p], views[p])) for p in views}
     got_moves = {(r.from_path, r.to_path): r.transitions for r in jobs.next_page_transitions(spark, folder).collect()}
     assert got_moves == dict(moves)
 
@@ -115,10 +132,10 @@ def test_landing_pages_and_funnel(spark, folder, decoded):
         for i, code in enumerate(["2", "3", "5", "6"], start=1):
             ok = ok and code in codes
             reached[i] += int(ok)
-    got = {r.landing_page: [r.sessions, r.bounces] for r in jobs.landing_page_bounce_rate(spark, folder).collect()}
-    assert got == dict(landing)
+    got = {r[0]: r[1:] for r in jobs.landing_page_bounce_rate(spark, folder).collect()}
+    assert got == {page: (n, bounces, percent(bounces, n)) for page, (n, bounces) in landing.items()}
     funnel = sorted(jobs.ecommerce_funnel(spark, folder).collect())
-    assert [r.sessions for r in funnel] == reached[1:]
+    assert [(r.sessions, r.rate) for r in funnel] == [(n, percent(n, base)) for base, n in zip(reached, reached[1:])]
 
 
 def test_hourly_profile_and_search_terms(spark, folder, decoded):
@@ -130,7 +147,7 @@ def test_hourly_profile_and_search_terms(spark, folder, decoded):
             hour = _text(_get(h, "hour"))
             hour = int(hour) if hour is not None and hour.lstrip("-").isdigit() else None
             hours[(hour, _text(_get(h, "type")))] += 1
-        terms = [search_term(_text(_get(h, "page", "pagePath"))) for h in _pages(hits)]
+        terms = [_term(_text(_get(h, "page", "pagePath"))) for h in _pages(hits)]
         terms = [t for t in terms if t]
         searches.update(terms)
         searching.update(set(terms))
@@ -140,24 +157,82 @@ def test_hourly_profile_and_search_terms(spark, folder, decoded):
     assert got_terms == {t: (searches[t], searching[t]) for t in searches}
 
 
-def test_decoded_hits_and_products_match_the_literal(spark, folder, decoded):
-    expected_hits = Counter()
-    expected_products = Counter()
+def test_search_terms_of_made_up_paths(spark):
+    terms = {"%C3%A9%FFx": "é%ffx", "+A%20b+": "a b", "%zz%2": "%zz%2", "É%c3%89&x=1": "éé", "%E2%82": "%e2%82", "++": None, "%C3+%A9": "%c3 %a9"}
+    got = Counter(r.term for r in content.site_search_terms(_made_up(
+        spark, *[[{"type": "PAGE", "page": {"pagePath": f"/search?q={q}"}}] for q in terms])).collect())
+    assert got == Counter(t for t in terms.values() if t)
+    assert [_term(f"/search?q={q}") for q in terms] == list(terms.values())
+
+
+def _made_up(spark, *hit_lists):
+    """Sessions with made-up hits, numbered by ``visitId``."""
+    rows = [dict.fromkeys(RAW_SCHEMA.names) | {"visitId": i, "hits": repr(hits)} for i, hits in enumerate(hit_lists)]
+    return spark.createDataFrame([tuple(r.values()) for r in rows], RAW_SCHEMA)
+
+
+def _expected_hit(h):
+    page, action = ({k: v for k, v in _get(h, name).items()} if isinstance(_get(h, name), dict) else {}
+                    for name in ("page", "eCommerceAction"))
+    flags = [h.get(k) if isinstance(h.get(k), bool) else None for k in ("isEntrance", "isExit")]
+    return (*(_text(h.get(k)) for k in ("hitNumber", "time", "hour", "minute", "type")), *flags,
+            *(_text(page.get(k)) for k in ("pagePath", "hostname", "pageTitle")), _text(action.get("action_type")))
+
+
+def test_decoded_hits_match_the_literal(spark, folder, decoded):
+    expected = Counter((row["fullVisitorId"], row["visitId"], row["visitStartTime"], i, *_expected_hit(h))
+                       for row, hits in decoded for i, h in enumerate(hits or [], start=1))
+    assert Counter(map(tuple, jobs.decode_hits(spark, folder).collect())) == expected
+
+
+def test_hits_with_values_of_other_kinds(spark):
+    hits = [
+        {"type": "PAGE", "hour": 5, "time": True, "minute": 1.5, "isEntrance": "yes", "isExit": 1, "page": {"pagePath": ["a", {"b": None}]}},
+        {"type": "PAGE", "page": 7, "eCommerceAction": {"action_type": 2}},
+        {"type": "EVENT", "page": ["x"], "eCommerceAction": "6", "isExit": True},
+        {"type": None, "page": {"pageTitle": "a\xa0b ", "hostname": ""}, "other": {"deep": [1]}},
+        {},
+    ]
+    got = hit_fields(_made_up(spark, hits)).orderBy("hit_index").collect()
+    assert [r[4:] for r in got] == [_expected_hit(h) for h in hits]
+
+
+def test_products_match_the_literal(spark, folder, decoded):
+    rows, views, viewing, names, shown, places = Counter(), Counter(), Counter(), defaultdict(Counter), Counter(), defaultdict(list)
     for row, hits in decoded:
-        if not hits:
-            continue
-        for i, h in enumerate(hits, start=1):
-            expected_hits[(row["fullVisitorId"], row["visitId"], i, _text(_get(h, "page", "pagePath")),
-                           _text(_get(h, "type")))] += 1
+        viewed = set()
+        for i, h in enumerate(hits or [], start=1):
             for j, p in enumerate(_get(h, "product") or [], start=1):
-                expected_products[(row["fullVisitorId"], row["visitId"], i, j,
-                                   _text(_get(p, "productSKU")), _text(_get(p, "v2ProductName")))] += 1
-    got_hits = Counter((r.fullVisitorId, r.visitId, r.hit_index, r.pagePath, r.type)
-                       for r in jobs.decode_hits(spark, folder).collect())
-    assert got_hits == expected_hits
-    got_products = Counter((r.fullVisitorId, r.visitId, r.hit_index, r.product_index, r.productSKU, r.v2ProductName)
-                           for r in jobs.decode_hit_products(spark, folder).collect())
-    assert got_products == expected_products
+                sku, name, kind, price, listed, place = (_text(p.get(k)) for k in (
+                    "productSKU", "v2ProductName", "v2ProductCategory", "productPrice", "productListName", "productListPosition"))
+                impression = p.get("isImpression")
+                rows[row["fullVisitorId"], row["visitId"], row["visitStartTime"], i, j, sku, name, kind, price, impression, listed, place] += 1
+                if impression is True:
+                    shown[listed, sku] += 1
+                    places[listed, sku] += [int(place)] if re.fullmatch(r"-?[0-9]+", place or "") else []
+                elif _text(_get(h, "eCommerceAction", "action_type")) == "2":
+                    views[sku] += 1
+                    viewed.add(sku)
+                    if name is not None:
+                        names[sku][name] += 1
+        viewing.update(viewed)
+    assert views and shown
+    assert Counter(map(tuple, jobs.decode_hit_products(spark, folder).collect())) == rows
+    top = {sku: min(names[sku], key=lambda n: (-names[sku][n], n), default=None) for sku in views}
+    assert {r.productSKU: (r.product_name, r.detail_views, r.sessions) for r in jobs.product_detail_views_by_sku(spark, folder).collect()} == {
+        sku: (top[sku], views[sku], viewing[sku]) for sku in views}
+    got = {(r.productListName, r.productSKU): (r.impressions, r.avg_position) for r in jobs.product_impressions_by_sku(spark, folder).collect()}
+    assert got == {key: (n, pytest.approx(sum(places[key]) / len(places[key])) if places[key] else None) for key, n in shown.items()}
+
+
+def test_session_page_paths(spark, folder, decoded):
+    expected = Counter()
+    for row, hits in decoded:
+        paths = tuple(_text(_get(h, "page", "pagePath")) for h in _pages(hits or []))
+        if paths:
+            expected[row["fullVisitorId"], row["visitId"], row["visitStartTime"], paths, len(paths)] += 1
+    got = Counter((*r[:3], tuple(r.path), r.page_count) for r in jobs.session_page_paths(spark, folder).collect())
+    assert got == expected
 
 
 def test_normalized_hits_have_the_literal_value(spark, folder, decoded):

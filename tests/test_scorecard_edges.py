@@ -13,7 +13,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from webkpi.functions.measures import rounded_ratio
+from webkpi.functions.measures import rounded_ratio, text_as_double, whole_int
 from webkpi.operators.sessions import session_facts
 from webkpi.plans import kpis
 from webkpi.schemas import RAW_COLUMNS
@@ -110,3 +110,11 @@ def test_rounded_ratio_reproduces_known_rates(spark):
 def test_rounded_ratio_rounds_half_up_from_the_shortest_decimal(spark):
     df = spark.createDataFrame([(23, 40), (1, 0), (None, 5), (1, 8)], "n long, d long")
     assert [r[0] for r in df.select(rounded_ratio("n", "d")).collect()] == [0.58, None, None, 0.13]
+
+
+def test_text_that_is_no_plain_number(spark):
+    texts = ["5", "5\n", " 5", "1e3", "12.0", "NaN", "Infinity", "1d", "0x1", "-7", "", None, "99999999999"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(whole_int("t"), whole_int("t", "bigint"), text_as_double("t"))
+    assert [tuple(r) for r in df.collect()] == [
+        (5, 5, 5), (None, None, 5), (None, None, 5), (None, None, 1000), (None, None, 12), *[(None, None, None)] * 4,
+        (-7, -7, -7), (None, None, None), (None, None, None), (None, 99999999999, 99999999999)]

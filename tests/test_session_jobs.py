@@ -6,12 +6,12 @@ import ast
 import json
 import re
 from collections import Counter, defaultdict
-from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_root
+from tests.oracle import percent
 from webkpi import jobs
 from webkpi.plans import governance
 from webkpi.plans.scorecard import REPORTS
@@ -59,12 +59,6 @@ def _whole(value, bits=32):
     return int(value) if -(2 ** (bits - 1)) <= int(value) < 2 ** (bits - 1) else None
 
 
-def _percent(part, whole):
-    if part is None or not whole:
-        return None
-    return float(Decimal(repr(part / whole * 100)).quantize(Decimal("0.01"), ROUND_HALF_UP))
-
-
 def _same(df, expected):
     assert Counter(map(tuple, df.collect())) == Counter(expected)
 
@@ -78,7 +72,7 @@ def test_checkout_abandonment(spark, folder):
             left[sku] += not any(_action(h) == "6" for h in hits)
     assert added
     _same(jobs.checkout_abandonment_by_product(spark, folder),
-          [(sku, n, left[sku], _percent(left[sku], n)) for sku, n in added.items()])
+          [(sku, n, left[sku], percent(left[sku], n)) for sku, n in added.items()])
 
 
 def test_products_viewed_together(spark, folder):
@@ -125,8 +119,8 @@ def test_automated_traffic(spark, folder):
     for channel, own in by_channel.items():
         others = [_totals(r) for r in own if r["fullVisitorId"] not in automated]
         sold = [n for t in others if (n := _whole(t.get("transactions"))) is not None]
-        expected.append((channel, len(own), len(own) - len(others), _percent(sum(sold) if sold else None, len(others)),
-                         _percent(sum(t.get("bounces") in ("1", 1) for t in others), len(others))))
+        expected.append((channel, len(own), len(own) - len(others), percent(sum(sold) if sold else None, len(others)),
+                         percent(sum(t.get("bounces") in ("1", 1) for t in others), len(others))))
     _same(jobs.automated_traffic_by_channel(spark, folder), expected)
 
 

@@ -39,7 +39,7 @@ def test_raw_batches_survive_a_csv_round_trip(spark):
 
 
 def test_report_csv_round_trip_keeps_awkward_names(spark):
-    names = ['Sale "A", EU', " leading", "trailing ", "pipe | name", "Café ☕", "(direct)", "2", ""]
+    names = ['Sale "A", EU', " leading", "trailing ", "pipe | name", "Café ☕", "(direct)", "2", "", "two\nlines", "a\r\nb", "\n"]
     df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "campaign string, count bigint")
     path = new_run_dir(spark, "test_report_csv") + "/r"
     write_report_csv(df, path)

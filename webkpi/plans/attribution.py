@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webkpi.operators.ordering import with_previous
+from webkpi.sources.workspace import stage
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
+_SALTS = 16
 
 
 def transition_counts(facts: DataFrame) -> DataFrame:
@@ -39,8 +41,12 @@ def transition_counts(facts: DataFrame) -> DataFrame:
     # Exact repeats sit next to each other in a journey and merge; collapsing them first
     # (partial aggregation) keeps copies of one session from piling up in one task.
     s = s.groupBy("v", "o", "ch").agg(F.max("conv").alias("conv"))
-    cut = s.where("conv").groupBy("v").agg(F.min("o").alias("cut"))
-    kept = s.join(cut, "v", "left").where(F.col("cut").isNull() | (F.col("o") <= F.col("cut")))
+    # A visitor may have a large share of all sessions, so both sides of the join are salted.
+    cut = s.where("conv").groupBy("v").agg(F.min("o").alias("cut")).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    s = s.withColumn("salt", F.pmod(F.xxhash64("o"), F.lit(_SALTS)).cast("int"))
+    kept = stage(s.join(cut, ["v", "salt"], "left").where(F.col("cut").isNull() | (F.col("o") <= F.col("cut")))
+                 .drop("salt"), "attribution")
     ordered = with_previous(kept.select("v", "o", "ch"), "v", [F.col("o")], "ch")
     inner = ordered.where((F.col("prev_v") == F.col("v")) & (F.col("prev_ch") != F.col("ch"))).select(
         F.col("prev_ch").alias("src"), F.col("ch").alias("dst"))
