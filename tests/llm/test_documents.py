@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from webkpi.llm.exact_dedup import drop_exact_copies, exact_copies
-from webkpi.llm.licenses import PHRASES, scan_licenses
+from webkpi.llm.licenses import LICENSE_WORD, PHRASES, TEMPLATES, scan_licenses
 from webkpi.llm.mixing import mix_sources, mixed_documents
 from webkpi.llm.packing import pack_documents
 from webkpi.llm.quality import machine_score, score_quality
@@ -96,6 +96,21 @@ def test_licence_phrases(docs, rows):
         assert (r.n_words, [(p.start, p.label) for p in r.phrases]) == (len(words), places)
 
 
+def test_quoted_licence_notices(spark):
+    notices = {label: text for text, label in TEMPLATES.items()}
+    mit, mpl = notices["mit"], notices["mpl-2"]
+    size = len(re.findall(LICENSE_WORD, mit))
+    middle = mit.split()
+    changed = " ".join([*middle[:12], "THE", "CHANGED", "PART", *middle[12:]])
+    cut = " ".join(middle[: len(middle) // 2])
+    texts = [f"one two, {mit.upper()}. three", changed, cut, f"{mpl}\n\n{mit}", " ".join(reversed(middle)), f"{cut} {'x ' * 50}{cut}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.label, s.start, s.end) for s in r.spans] for r in scan_licenses(docs).collect()}
+    after = len(re.findall(LICENSE_WORD, mpl))
+    assert got == {0: [("mit", 2, 2 + size)], 1: [("mit", 0, size + 3)], 2: [],
+                   3: [("mpl-2", 0, after), ("mit", after, after + size)], 4: [], 5: []}
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
