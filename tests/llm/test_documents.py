@@ -111,6 +111,30 @@ def test_quoted_licence_notices(spark):
                    3: [("mpl-2", 0, after), ("mit", after, after + size)], 4: [], 5: []}
 
 
+def test_notices_of_related_licences_are_told_apart(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License{} as published by the Free Software Foundation{}")
+    short = "It is licensed under the GNU {}General Public License{}."
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    later = "; either version {} of the License, or (at your option) any later version."
+    expected = {
+        gpl.format("", "", later.format(2)): ["gpl-2"], gpl.format("", "", later.format(3)): ["gpl-3"],
+        gpl.format("", " version 2", "."): ["gpl-2"], gpl.format("", "", "."): ["gpl"],
+        gpl.format("", "", later.format(1)): ["gpl"],
+        gpl.format("Lesser ", "", later.format("2.1")): ["lgpl"], gpl.format("Library ", "", later.format(2)): ["lgpl"],
+        gpl.format("Affero ", "", later.format(3)): ["agpl"],
+        short.format("", ", version 2"): ["gpl-2"], short.format("", ", version 3"): ["gpl-3"], short.format("", ""): ["gpl"],
+        short.format("Lesser ", ", version 3"): ["lgpl"], short.format("Affero ", ", version 3"): ["agpl"],
+        cc.format(""): ["cc-by"], cc.format("-ShareAlike"): ["cc-by-sa"], cc.format("-Share Alike"): ["cc-by-sa"],
+        cc.format("-NoDerivatives"): ["cc-by-nd"], cc.format("-NonCommercial"): ["cc-by-nc"],
+        cc.format("-NonCommercial-ShareAlike"): ["cc-by-nc-sa"], cc.format("-NonCommercial-NoDerivatives"): ["cc-by-nc-nd"],
+        f"{cc.format('')}. {short.format('', ', version 2')}": ["cc-by", "gpl-2"],
+    } | {text: [label] for text, label in TEMPLATES.items()}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    got = {r.doc_id: [s.label for s in r.spans] for r in scan_licenses(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(expected)} == expected
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 

@@ -3,8 +3,13 @@
 The words of all licence templates form one suffix automaton. A document is
 streamed through it word by word; at every word the automaton knows the longest
 run of words ending there that occurs in some template (the matching
-statistics). Runs that cannot grow further are chained, template by template,
-into spans of the document that cover the template in order.
+statistics), and the longest for each template. Runs that cannot grow further
+are chained, template by template, into spans of the document that cover the
+template in order.
+
+Notices of related licences differ in a word or two, so a span counts only if
+it also agrees with its template in those: the version and words such as
+"Lesser" or "ShareAlike".
 
 Short phrases that are to be found at every place belong to the automaton too:
 a phrase ends at a word exactly when the run there is long enough and the
@@ -42,13 +47,42 @@ TEMPLATES = {
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
     "License as published by the Free Software Foundation, either version 3 of the License": "gpl-3",
     "licensed under the GNU General Public License, version 3": "gpl-3",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation; either version 2 of the License": "gpl-2",
+    "licensed under the GNU General Public License, version 2": "gpl-2",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation": "gpl",
+    "licensed under the GNU General Public License": "gpl",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation": "lgpl",
+    "licensed under the GNU Lesser General Public License": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+    "Public License as published by the Free Software Foundation": "agpl",
+    "licensed under the GNU Affero General Public License": "agpl",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met": "bsd",
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License":
+        "cc-by-nc-sa",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License":
+        "cc-by-nc-nd",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
 }
 
+#: What tells a licence from its relatives, in words parted by single blanks. The Lesser licence was first named Library.
+_VARIANTS = [re.compile(rf"\b{words}") for words in (
+    "(?:lesser|library) general", "affero general", "share ?alike", "non ?commercial", "no ?deriv")]
+_VERSION = re.compile(r"\bv(?:ersion)? ?(\d+)\b")
+
+
+def _variants(words: list[str]) -> tuple[list[bool], set[str]]:
+    """Which variants of a licence the words name, and which versions."""
+    text = " ".join(words)
+    return [bool(variant.search(text)) for variant in _VARIANTS], set(_VERSION.findall(text))
+
 
 @dataclass
 class _State:
@@ -57,6 +91,8 @@ class _State:
     next: dict[int, int] = field(default_factory=dict)
     #: Template number: where in it a run of this state ends first.
     ends: dict[int, int] = field(default_factory=dict)
+    #: Template number: the same for the longest end of the run that is in it, and that end's length (0: the whole run).
+    longest: dict[int, tuple[int, int]] = field(default_factory=dict)
     #: Phrases that end here, with their lengths.
     phrases: list[tuple[int, int]] = field(default_factory=list)
 
@@ -86,6 +122,10 @@ class TemplateAutomaton:
             self.states[s].phrases += self.states[self.states[s].link].phrases
         for state in self.states:
             state.ends = {n: end for n, end in state.ends.items() if n < len(templates)}
+        for s in by_length:
+            link = self.states[self.states[s].link]
+            shorter = {n: (end, size or link.length) for n, (end, size) in link.longest.items()}
+            self.states[s].longest = shorter | {n: (end, 0) for n, end in self.states[s].ends.items()}
 
     def _extend(self, last: int, word: int) -> int:
         states = self.states
@@ -116,12 +156,11 @@ class TemplateAutomaton:
             last = states[last].link
         return new
 
-    def runs(self, words: list[str]) -> Iterator[tuple[int, int, int, bool]]:
-        """For every word that ends a run: its place, the run's state and length, and whether the run ends there."""
-        states, known = self.states, list(map(self.words.get, words))
-        known.append(None)
+    def runs(self, words: list[str]) -> Iterator[tuple[int, _State, int]]:
+        """For every word that ends a run: its place, and the longest run's state and length."""
+        states = self.states
         state = length = 0
-        for place, word in enumerate(known[:-1]):
+        for place, word in enumerate(map(self.words.get, words)):
             if word is None:
                 state = length = 0
                 continue
@@ -130,7 +169,7 @@ class TemplateAutomaton:
                 length = states[state].length
             if word in states[state].next:
                 state, length = states[state].next[word], length + 1
-                yield place, state, length, known[place + 1] not in states[state].next
+                yield place, states[state], length
 
 
 @dataclass(frozen=True)
@@ -148,32 +187,70 @@ class LicenseScanner:
             [re.findall(LICENSE_WORD, text.lower()) for text in texts] for texts in (self.templates, self.phrases))
         object.__setattr__(self, "sizes", list(map(len, sources)))
         object.__setattr__(self, "automaton", TemplateAutomaton(sources, wanted))
+        object.__setattr__(self, "variants", list(map(_variants, sources)))
+
+    def _template_runs(
+        self, words: list[str], found: list[tuple[int, int]]
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """Each template's runs that cannot grow: its number, the run's end and length, and its end in the template.
+
+        Adds the phrases on the way to ``found``.
+        """
+        growing: dict[int, tuple[int, int]] = {}
+        before = -1
+        for place, state, length in self.automaton.runs(words):
+            if state.phrases:
+                found += [(place + 1 - size, number) for number, size in state.phrases if size <= length]
+            if length < self.least_run and not growing:
+                continue
+            now = {n: (last, size or length) for n, (last, size) in state.longest.items()
+                   if (size or length) >= self.least_run}
+            for number, (last, size) in growing.items():
+                if place != before + 1 or number not in now or now[number][1] != size + 1:
+                    yield number, before + 1, size, last
+            growing, before = now, place
+        for number, (last, size) in growing.items():
+            yield number, before + 1, size, last
+
+    def _agreeing(self, words: list[str], spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+        """The spans whose variant and version are their template's, without those that a better one makes needless.
+
+        Of overlapping spans of one licence the one that names the version stays, then the one that covers most.
+        """
+        labels = list(self.templates.values())
+        kept: list[tuple[int, int, int, int]] = []
+        for span in sorted(spans, key=lambda s: (-len(self.variants[s[0]][1]), -s[3], s)):
+            number, start, end, _ = span
+            variant, versions = self.variants[number]
+            named, named_versions = _variants(words[start:end])
+            if named == variant and versions <= named_versions and not any(
+                start < b and a < end and variant == self.variants[n][0]
+                and f"{labels[n]}-".startswith(f"{labels[number]}-") for n, a, b, _ in kept
+            ):
+                kept.append(span)
+        return kept
 
     def scan(self, text: str) -> dict:
         words = re.findall(LICENSE_WORD, text)
         found: list[tuple[int, int]] = []
         chains: dict[int, list[int]] = {}  # by template: start and end in the text, end in the template, words covered
         spans: list[tuple[int, int, int, int]] = []
-        for place, state, length, ends in self.automaton.runs(words):
-            state = self.automaton.states[state]
-            found += [(place + 1 - size, number) for number, size in state.phrases if size <= length]
-            if not ends or length < self.least_run:
-                continue
-            start = place + 1 - length
-            for number, last in state.ends.items():
-                chain = chains.get(number)
-                if chain and start - chain[1] <= self.widest_gap and last > chain[2]:
-                    chain[3] += min(length, last - chain[2])
-                    chain[1:3] = place + 1, last
-                else:
-                    if chain:
-                        spans.append((number, chain[0], chain[1], chain[3]))
-                    chains[number] = [start, place + 1, last, length]
+        for number, end, length, last in self._template_runs(words, found):
+            start = end - length
+            chain = chains.get(number)
+            if chain and start - chain[1] <= self.widest_gap and last > chain[2]:
+                chain[3] += min(length, last - chain[2])
+                chain[1:3] = end, last
+            else:
+                if chain:
+                    spans.append((number, chain[0], chain[1], chain[3]))
+                chains[number] = [start, end, last, length]
         spans += [(number, c[0], c[1], c[3]) for number, c in chains.items()]
+        spans = [s for s in spans if s[3] >= self.least_cover * self.sizes[s[0]]]
         labels = list(self.templates.values())
         covered = [
             {"label": labels[n], "start": a, "end": b, "cover": words_covered / self.sizes[n]}
-            for n, a, b, words_covered in spans if words_covered >= self.least_cover * self.sizes[n]
+            for n, a, b, words_covered in self._agreeing(words, spans)
         ]
         names = list(self.phrases.values())
         return {
@@ -198,7 +275,9 @@ def scan_licenses(
     template, as ``label, start, end, cover``. Places count words from 0.
     Matching runs have ``least_run`` words or more and are chained over up to
     ``widest_gap`` foreign words; a chain is reported when it covers the share
-    ``least_cover`` of its template.
+    ``least_cover`` of its template and names the same variant and version of
+    the licence. A template without a version stands for all versions that have
+    none of their own.
 
     A null or empty text has no words and finds nothing. There is one row out
     per row in, repeated rows and null ids included; other columns are not
