@@ -7,6 +7,7 @@ import random
 import pytest
 
 from corpus_pipeline import STAGES, run
+from webkpi.llm.exact_dedup import drop_exact_copies
 from webkpi.llm.near_dedup import drop_near_copies
 from webkpi.llm.quality import score_quality
 from webkpi.llm.toxicity import score_toxicity, without_toxic
@@ -60,6 +61,22 @@ def test_filters_take_what_was_planted_and_nothing_else(spark, planted, tmp_path
     assert sum(r.length for r in packed) == pytest.approx(1.5 * size, abs=400)
 
 
+def test_copies_are_dropped_by_row_where_ids_repeat_or_are_missing(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    schema = "doc_id long, text string, row string"
+    rows = [(5, one, "x"), (5, other, "x"), (9, other, "y"), (None, one, "z"), (None, third, "z"), (5, one.upper(), "x")]
+    left = drop_exact_copies(spark.createDataFrame(rows, schema))
+    assert left.columns == ["doc_id", "text", "row"]
+    assert sorted((str(r.doc_id), r.text.lower(), r.row) for r in left.collect()) == [
+        ("5", one, "x"), ("9", other, "y"), ("None", third, "z")]
+
+    rows = [(3, one + " more", "w"), (5, one, "x"), (5, other, "x"), (9, other + " more", "y"),
+            (None, one + " end", "z"), (None, third, "z")]
+    left = drop_near_copies(spark.createDataFrame(rows, schema))
+    assert left.columns == ["doc_id", "text", "row"]
+    assert sorted(map(tuple, left.collect()), key=str) == [(3, one + " more", "w"), (5, other, "x"), (None, third, "z")]
+
+
 def test_empty_and_odd_tables(spark, tmp_path):
     labels = [(i, i % 2, i % 2) for i in range(9)]
     assert run(spark, save(spark, tmp_path / "empty", [], labels)).collect() == []

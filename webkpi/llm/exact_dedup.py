@@ -95,11 +95,14 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept.
 
     Follows :func:`exact_copies`; of rows that repeat both ``doc_id`` and
-    text, one stays. Rows without a ``doc_id`` can't be told apart and stay, but
-    for repeats.
+    text, one stays. Rows that share a ``doc_id``, or have none, but differ in
+    text are each judged by their own text.
     """
     copies = stage(exact_copies(docs), "exact_dedup")
-    dropped = copies.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    left = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
-    repeated = copies.where("kept").groupBy("doc_id").count().where("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    dropped = copies.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), "digest").distinct()
+    rows = docs.select(F.struct("*").alias("row"), "doc_id",
+                       sha256(lower_ascii(whole_text(F.col("text")))).alias("digest"))
+    same = rows["doc_id"].eqNullSafe(dropped["dropped_id"]) & (rows["digest"] == dropped["digest"])
+    left = rows.join(dropped.hint("merge"), same, "left_anti")
+    repeated = copies.where("kept").groupBy("doc_id", "digest").count().where("count > 1")
+    return (left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "digest"])).select("row.*")

@@ -184,9 +184,16 @@ def near_duplicates(
 def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns kept.
 
-    Follows :func:`near_duplicates`, which takes the ``settings``. Rows without
-    a ``doc_id`` stay.
+    Follows :func:`near_duplicates`, which takes the ``settings``. Rows that
+    share a ``doc_id``, or have none, are documents of their own; those without
+    one come last when it is decided which document stays.
     """
+    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        # Numbers in the order of the ids tell the rows apart.
+        order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+        rows = stage(docs.orderBy(*order).select(
+            F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row")), "near_dedup")
+        return drop_near_copies(rows, **settings).select("row.*")
     dropped = stage(near_duplicates(docs, **settings).where(~F.col("kept")).select(
         F.col("doc_id").alias("dropped_id")).distinct(), "near_dedup")
     return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
