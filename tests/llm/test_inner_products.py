@@ -43,6 +43,12 @@ def test_matches_all_pairs_in_one_and_many_tiles(spark):
     assert search(spark, rows, tile_vectors=100, tile_queries=40) == expected
 
 
+def test_repeated_query_rows_find_each_neighbour_once(spark):
+    rows = [(i, [1.0 + i, 0.5], None) for i in range(5, 30)]
+    expected = {r for r in brute_force(rows) if r[0] == 5}
+    assert {r for r in search(spark, rows + rows[:1] * 3) if r[0] == 5} == expected
+
+
 def test_few_and_no_rows(spark):
     assert search(spark, [(5, [1.0, 0.5], None), (6, [-1.0, 0.0], None)]) == {(5, 1, 6, -1024 * 1024)}
     assert search(spark, []) == set()

@@ -116,8 +116,8 @@ def top_inner_products(
     Vectors that are null, empty or hold null, NaN or infinite components take
     no part, and only vectors with equally many components are compared. Rows
     with a null ``vec_id`` take no part either. Rows that repeat a ``vec_id``
-    are candidates each, but not for their own id, and as queries they share
-    one ranking. An empty table gives an empty result; other columns are not
+    are candidates each, but not for their own id. As queries they share one
+    ranking, to which equal rows add nothing. An empty table gives an empty result; other columns are not
     read.
 
     Queries and candidates meet in tiles of bounded size, each of which returns
@@ -125,14 +125,15 @@ def top_inner_products(
     """
     whole = stage(_whole_vectors(vectors.where("vec_id is not null"), is_query, scale), "inner_products")
     turns = _rotations(whole)
-    count, queries = whole.count(), whole.where("asks").count()
+    fields = ["vec_id", "v", "dim"]
+    asking = stage(whole.where("asks").select(*fields).distinct(), "inner_products")
+    count, queries = whole.count(), asking.count()
     columns, rows = -(-count // tile_vectors) or 1, -(-queries // tile_queries) or 1
     own_column, own_row = (
         F.pmod(F.xxhash64("vec_id", F.lit(i)), F.lit(n)).cast("int") for i, n in enumerate((columns, rows)))
     all_columns, all_rows = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (columns, rows))
-    fields = ["vec_id", "v", "dim"]
     tiles = whole.select(*fields, F.lit(False).alias("asks"), own_column.alias("column"), all_rows.alias("row")).union(
-        whole.where("asks").select(*fields, "asks", all_columns.alias("column"), own_row.alias("row")))
+        asking.select(*fields, F.lit(True).alias("asks"), all_columns.alias("column"), own_row.alias("row")))
 
     def searched(tile: pa.Table) -> pa.Table:
         asking = tile["asks"]
