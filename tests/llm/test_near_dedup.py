@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from webkpi.llm.components import connected_components
-from webkpi.llm.near_dedup import near_duplicates
+from webkpi.llm.near_dedup import min_max_bands, near_duplicates
 from webkpi.llm.shingles import Shingler
 
 
@@ -69,6 +69,12 @@ def test_matches_all_pairs(spark):
     assert found(spark, docs) == brute_force(docs)
 
 
+def test_short_texts_with_a_word_added_share_a_band():
+    four = np.random.default_rng(3).integers(0, 2**64, (200_000, 4), np.uint64)
+    one, other = (np.array(min_max_bands(list(sets))) for sets in (four, four[:, :3]))
+    assert (one == other).any(1).all()
+
+
 def test_groups_in_blocks_give_the_same(spark):
     docs = made_up_docs()
     assert found(spark, docs, block_shingles=3000) == brute_force(docs)

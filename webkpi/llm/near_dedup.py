@@ -4,7 +4,8 @@ A text is the set of its five-word shingles. Each of 64 permutations gives two
 signature values, the smallest and the largest shingle, so 128 values cost 64
 hash evaluations. Bands of four values (two permutations) bring two texts of
 similarity 0.75 together in at least one of 32 bands, but for one pair in
-200,000.
+140,000. Small sets keep both values less often (3 of 4 shingles: every other
+time), so up to 32 shingles each permutation is a band of its own besides.
 
 Texts that share a band's values form a bucket. Pairs are never listed:
 
@@ -37,20 +38,23 @@ from webkpi.llm.shingles import Shingler, mixed
 from webkpi.sources.workspace import stage
 
 _PERMUTATIONS, _BANDS = 64, 32
+#: Sets of up to so many shingles have further bands of one permutation each.
+_SMALL = 32
 _FACTORS = mixed(np.arange(1, _PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def min_max_bands(sets: list[np.ndarray]) -> np.ndarray:
-    """The band values of each non-empty set: a row of 32 numbers."""
+def min_max_bands(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The band values of each non-empty set: 32 numbers, and 64 more for small sets."""
     shingles = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    bands = np.zeros((len(sets), _BANDS), np.uint64)
+    bands = np.zeros((len(sets), _BANDS + _PERMUTATIONS), np.uint64)
     for i, factor in enumerate(_FACTORS):
         permuted = shingles * factor
         least, most = np.minimum.reduceat(permuted, starts), np.maximum.reduceat(permuted, starts)
         band = bands[:, i * _BANDS // _PERMUTATIONS]
         band[:] = mixed(mixed(band + least) + most)
-    return bands
+        bands[:, _BANDS + i] = mixed(mixed(least) + most)
+    return [own if len(s) <= _SMALL else own[:_BANDS] for s, own in zip(sets, bands, strict=True)]
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -95,7 +99,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                 part = batch.slice(at, 256)
                 sets = list(shingler.sets(part["text"].to_pylist()))
                 filled = [s for s in sets if len(s)]
-                bands = iter(min_max_bands(filled).view(np.int64).tolist() if filled else [])
+                bands = iter([b.view(np.int64).tolist() for b in min_max_bands(filled)] if filled else [])
                 ids = [(int(s.sum()) + 2**64 * int(mixed(s).sum())).to_bytes(16, "big") if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"], "n_shingles": pa.array(map(len, sets), pa.int64()),
