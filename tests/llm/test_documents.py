@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from webkpi.llm.exact_dedup import drop_exact_copies, exact_copies
 from webkpi.llm.licenses import LICENSE_WORD, PHRASES, TEMPLATES, scan_licenses
 from webkpi.llm.mixing import mix_sources, mixed_documents
-from webkpi.llm.packing import pack_documents
+from webkpi.llm.packing import CAPACITIES, best_fit, pack_documents
 from webkpi.llm.quality import machine_score, score_quality
 from webkpi.llm.token_counts import count_tokens
 from webkpi.llm.toxicity import score_toxicity, without_toxic
@@ -88,6 +88,12 @@ def test_packing_places_every_word_once(docs, rows):
         assert end <= capacity and capacity in (512, 1024, 2048)
 
 
+def test_bins_open_at_the_length_that_pieces_fill_best():
+    pieces = [2000, *[1000] * 4, *[500] * 4, *[24] * 4, *[12] * 4]
+    assert sorted(best_fit(pieces, CAPACITIES)[2].tolist()) == [512] * 4 + [1024] * 4 + [2048]
+    assert best_fit([300] * 6, CAPACITIES)[2].tolist() == [1024] * 2
+
+
 def test_licence_phrases(docs, rows):
     for r in scan_licenses(docs).collect():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(rows[r.doc_id][1]))

@@ -2,8 +2,8 @@
 
 Documents are cut into pieces no longer than the longest sequence. Pieces are
 packed longest first: each goes to the open bin that it fills best, and when
-none has room, a bin opens whose length costs least per word that it can still
-hope to hold. When all is packed, every bin shrinks to the shortest permitted
+none has room, a bin opens whose length costs least per word that it can hold
+of the pieces still to come. When all is packed, every bin shrinks to the shortest permitted
 length that holds its contents.
 
 Pieces are dealt at random to shards of bounded size, which tasks pack one by
@@ -23,9 +23,19 @@ from pyspark.sql import functions as F
 from webkpi.llm.columns import word_count
 from webkpi.sources.workspace import stage
 
-#: Permitted sequence lengths in words, and what a sequence of each costs to train on: its words
-#: and a fixed overhead, so that longer sequences are cheaper if they are full.
-CAPACITIES = {512: 544, 1024: 1056, 2048: 2080}
+#: Permitted sequence lengths in words, and what a sequence of each costs to train on: a fixed
+#: overhead of 32, its words, and for attention their square over 8,192. Shorter sequences are cheaper if they are full.
+CAPACITIES = {512: 576, 1024: 1184, 2048: 2592}
+
+
+def _fill(space: int, lengths: int, counts: Sequence[int]) -> int:
+    """Words that go into ``space``, longest pieces first; bit n of ``lengths`` is set if ``counts[n]`` pieces are left."""
+    left = space
+    while fitting := lengths & ((2 << left) - 1):
+        length = fitting.bit_length() - 1
+        left -= length * min(left // length, counts[length])
+        lengths = fitting ^ (1 << length)
+    return space - left
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,8 +49,12 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.nda
     free: list[int] = []
     by_space: list[list[int]] = [[] for _ in range(capacities[-1] + 1)]
     spaces = 0  # bit n is set while a bin has room for exactly n more words
-    to_come = int(sum(lengths))
+    counts = np.bincount(lengths, minlength=capacities[-1] + 1).tolist()  # pieces to come, by length
+    to_come = sum(1 << n for n, count in enumerate(counts) if count)
     for i, length in enumerate(lengths):
+        counts[length] -= 1
+        if not counts[length]:
+            to_come ^= 1 << length
         fitting = spaces >> length
         if fitting:
             space = length + (fitting & -fitting).bit_length() - 1
@@ -48,7 +62,8 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.nda
             if not by_space[space]:
                 spaces ^= 1 << space
         else:
-            space = min((c for c in capacities if c >= length), key=lambda c: (costs[c] / min(c, to_come), c))
+            space = min((c for c in capacities if c >= length),
+                        key=lambda c: (costs[c] / (length + _fill(c - length, to_come, counts)), c))
             number = len(opened)
             opened.append(space)
             free.append(space)
@@ -57,7 +72,6 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.nda
         if free[number]:
             by_space[free[number]].append(number)
             spaces |= 1 << free[number]
-        to_come -= length
     used = np.array(opened, np.int64) - np.array(free, np.int64)
     return bins, offsets, np.array(capacities)[np.searchsorted(capacities, used)]
 
