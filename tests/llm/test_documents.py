@@ -94,6 +94,13 @@ def test_bins_open_at_the_length_that_pieces_fill_best():
     assert best_fit([300] * 6, CAPACITIES)[2].tolist() == [1024] * 2
 
 
+def test_packing_deals_rows_without_an_id_over_all_shards(spark):
+    docs = spark.createDataFrame([(None, "a b")] * 300 + [(7, "a b")] * 100, "doc_id long, text string")
+    got = pack_documents(docs, shard_pieces=40).collect()
+    shards = [r.bin_id % 10 for r in got]
+    assert len(got) == 400 and max(map(shards.count, range(10))) < 100
+
+
 def test_licence_phrases(docs, rows):
     for r in scan_licenses(docs).collect():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(rows[r.doc_id][1]))

@@ -103,10 +103,15 @@ def pack_documents(
     pieces = stage(
         sizes.select("doc_id", "size", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(longest)))
                      .alias("start"))
-        .select("doc_id", "start", F.least(size - F.col("start"), F.lit(longest)).alias("length")), "packing")
+        .select("doc_id", "start", F.least(size - F.col("start"), F.lit(longest)).alias("length"),
+                F.monotonically_increasing_id().alias("number")), "packing")
     shards = -(-pieces.count() // shard_pieces) or 1
-    # Rows that repeat an id share a shard; equal pieces are interchangeable, so reruns agree.
-    shard = F.pmod(F.xxhash64(F.col("doc_id"), F.col("start"), F.lit(seed)), F.lit(shards))
+    # Rows that repeat an id share a shard, and equal pieces are interchangeable, so reruns agree. Only where an id has
+    # more rows than a small part of a shard, or very many have none, are they dealt by their number.
+    frequent = pieces.groupBy(F.col("doc_id").alias("id"), F.col("start").alias("at")).count().where(
+        F.col("count") > shard_pieces // 20)
+    own_number = F.when(F.col("count").isNotNull(), F.col("number"))
+    shard = F.pmod(F.xxhash64(F.col("doc_id"), F.col("start"), own_number, F.lit(seed)), F.lit(shards))
 
     def packed(shard_rows: pa.Table) -> pa.Table:
         shard_rows = shard_rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
@@ -116,7 +121,9 @@ def pack_documents(
                 .append_column("bin_offset", pa.array(offsets)).append_column("bin_length", pa.array(lengths[bins])))
 
     columns = "doc_id long, start long, length long, bin_id long, bin_offset long, bin_length long"
-    full = pieces.where("length > 0").withColumn("shard", shard)
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("start") == F.col("at"))
+    full = pieces.where("length > 0").join(F.broadcast(frequent), same, "left").select(
+        "doc_id", "start", "length", shard.alias("shard"))
     empty = pieces.where("length = 0").select(
-        "*", *(F.lit(None).cast("long").alias(c) for c in ("bin_id", "bin_offset", "bin_length")))
+        "doc_id", "start", "length", *(F.lit(None).cast("long").alias(c) for c in ("bin_id", "bin_offset", "bin_length")))
     return full.groupBy("shard").applyInArrow(packed, columns).unionByName(empty)
