@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webkpi.llm import exact_dedup, inner_products, licenses, mixing, near_dedup, packing, quality, token_counts, toxicity, warc
+from webkpi.llm import (
+    alignment, exact_dedup, inner_products, licenses, mixing, near_dedup, packing, quality, token_counts, toxicity, warc, whitening)
 from webkpi.llm.labelled import fold
 from webkpi.sources.workspace import new_run_dir
 
@@ -82,6 +83,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return inner_products.top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece model cut every document, and how usual their links are."""
+    return alignment.align_tokens(_table(spark, folder, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first 16 principal components, each with a variance of one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
 def _scores(spark: SparkSession, folder: str, score: Callable[..., DataFrame], folds: int, held_out: int,
             threshold: float) -> DataFrame:
     """Score all documents with a model that never saw the labels of the held-out fold."""
