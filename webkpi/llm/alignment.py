@@ -5,11 +5,12 @@ bytes in different places. Tokens whose bytes overlap are linked, and places
 where both end cut a text into groups, the smallest units that one tokenizer
 can hand to the other.
 
-A first pass gathers the linked pairs of ids and the number of documents that
-hold each. The distinct pairs get a minimal perfect hash, so that every task
-can add its numbers to a plain vector indexed by hash; Spark adds these vectors
-in two levels of a tree. A second pass aligns the documents again and looks
-their pairs up, comparing the key behind each index.
+Texts are encoded once and their ids saved. A first pass over these gathers the
+linked pairs of ids and the number of documents that hold each. The distinct
+pairs get a minimal perfect hash, so that every task can add its numbers to a
+plain vector indexed by hash; Spark adds these vectors in two levels of a tree.
+A second pass aligns the documents again and looks their pairs up, comparing
+the key behind each index.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ from webkpi.sources.workspace import stage
 
 #: How byte-level vocabularies cut texts before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Links that a task looks up at once; distinct pairs that it counts before it hands them on.
-_LINKS_AT_ONCE, _PAIRS_HELD = 500_000, 4_000_000
+#: Characters that a task encodes before it hands their ids on, and links that it looks up at once.
+_CHARACTERS_AT_ONCE, _LINKS_AT_ONCE = 2_000_000, 500_000
+#: Distinct pairs that a task counts before it hands them on.
+_PAIRS_HELD = 4_000_000
 #: Entries of a count vector that travel in one row.
 _SLICE = 65_536
 
@@ -106,8 +110,8 @@ class PairTable:
         self.best = counts == highest[owner]
 
 
-class Aligner:
-    """Tokens of a text under both tokenizers, and how they overlap."""
+class Encoder:
+    """Encodes texts with both tokenizers."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         import tiktoken
@@ -127,24 +131,31 @@ class Aligner:
         self.a_sizes = np.zeros(max(entries.values()) + 1, np.int64)
         self.a_sizes[list(entries.values())] = list(map(len, entries))
         self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
-        ids = np.array([str(i) for i in range(max(len(self.a_sizes), len(self.b_sizes)))], "S")
+
+    def encode(self, text: str) -> tuple[np.ndarray, list[int]]:
+        """Ids of A and B; none where the text is empty or the tokens of either don't give it back."""
+        if text:
+            a, b = self.a.encode_to_numpy(" " + text, disallowed_special=()), self.b.encode(text)
+            whole = (" " + text).encode()
+            if self.a_sizes[a].sum() == len(whole) and b"".join(map(self.b_bytes.__getitem__, b)) == whole:
+                return a, b
+        return np.zeros(0, np.uint32), []
+
+
+class Links:
+    """How the tokens of both sides overlap, from the number of bytes of each id."""
+
+    def __init__(self, a_sizes: np.ndarray, b_sizes: np.ndarray):
+        self.a_sizes, self.b_sizes = a_sizes, b_sizes
+        ids = np.array([str(i) for i in range(max(len(a_sizes), len(b_sizes)))], "S")
         self.digits = ids.view(np.uint8).reshape(len(ids), -1)
 
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-        """A's ids and byte ends, then B's; None where the text is empty or its tokens don't give it back."""
-        if not text:
-            return None
-        a = self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
-        pieces = self.b.encode(text)
-        b = np.array(pieces, np.int64)
-        a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
-        whole = (" " + text).encode()
-        if a_ends[-1] != len(whole) or b"".join(map(self.b_bytes.__getitem__, pieces)) != whole:
-            return None
-        return a, a_ends, b, b_ends
+    def tokens(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A's ids and byte ends, then B's."""
+        return a.astype(np.int64), self.a_sizes[a].cumsum(), b.astype(np.int64), self.b_sizes[b].cumsum()
 
     @staticmethod
-    def links(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
+    def pairs(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
         """Every pair of overlapping tokens, A's id in the upper and B's in the lower half.
 
         Each overlap ends where one of its two tokens ends, and no two end at the same place.
@@ -154,6 +165,8 @@ class Aligner:
 
     def groups(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[int, str]:
         """The number of groups, and their ids as ``a1,a2|b1;a3|b2,b3``."""
+        if not len(a):
+            return 0, ""
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         side = np.r_[2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1]
         order = np.argsort(side, kind="stable")
@@ -173,45 +186,46 @@ def _added(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return distinct, total
 
 
-def _pair_counts(texts: DataFrame, aligner) -> DataFrame:
+def _documents(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids of A and B of every row."""
+    for a, b in zip(batch["a"], batch["b"], strict=True):
+        yield a.values.to_numpy(), b.values.to_numpy()
+
+
+def _pair_counts(encoded: DataFrame, links: Links) -> DataFrame:
     """``pair, n``: in how many documents a pair is linked, in one or more rows for each pair."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = aligner()
         pairs, counts, size, limit = [], [], 0, _PAIRS_HELD
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(counts[0])], ["pair", "n"])
 
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                tokens = align.tokens(text)
-                if tokens:
-                    pairs.append(np.unique(align.links(*tokens)))
-                    counts.append(np.ones(len(pairs[-1]), np.int64))
-                    size += len(pairs[-1])
-                if size > limit:
-                    pairs, counts = ([x] for x in _added(pairs, counts))
-                    if 2 * len(pairs[0]) > limit:
-                        yield rows()
-                        pairs, counts = [], []
-                    size = sum(map(len, pairs))
+        for a, b in (ids for batch in batches for ids in _documents(batch)):
+            pairs.append(np.unique(links.pairs(*links.tokens(a, b))))
+            counts.append(np.ones(len(pairs[-1]), np.int64))
+            size += len(pairs[-1])
+            if size > limit:
+                pairs, counts = ([x] for x in _added(pairs, counts))
+                if 2 * len(pairs[0]) > limit:
+                    yield rows()
+                    pairs, counts = [], []
+                size = sum(map(len, pairs))
         if pairs:
             pairs, counts = ([x] for x in _added(pairs, counts))
             yield rows()
 
-    return texts.select("text").mapInArrow(counted, "pair long, n long")
+    return encoded.select("a", "b").mapInArrow(counted, "pair long, n long")
 
 
 def _count_vector(seen: DataFrame, table: PairTable) -> np.ndarray:
     """The sum of ``n`` for every pair, by its index: one vector a task, added in two levels."""
-    known = seen.sparkSession.sparkContext.broadcast(table)
 
     def dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, vector = known.value, None
+        vector = None
         for batch in batches:
-            vector = np.zeros(len(lookup.keys), np.int64) if vector is None else vector
-            held, at = lookup.find(batch["pair"].to_numpy())
+            vector = np.zeros(len(table.keys), np.int64) if vector is None else vector
+            held, at = table.find(batch["pair"].to_numpy())
             np.add.at(vector, at, batch["n"].to_numpy()[held])
             task = batch["task"][0].as_py()
         for at in range(0, 0 if vector is None else len(vector), _SLICE):
@@ -233,20 +247,18 @@ def _count_vector(seen: DataFrame, table: PairTable) -> np.ndarray:
     return counts
 
 
-def _measured(texts: DataFrame, aligner, table: PairTable, ids: list[str]) -> DataFrame:
-    """Align all texts again and look their pairs up; pairs that the table lacks add nothing."""
-    known = texts.sparkSession.sparkContext.broadcast(table)
+def _measured(encoded: DataFrame, links: Links, table: PairTable) -> DataFrame:
+    """Align all documents again and look their pairs up; pairs that the table lacks add nothing."""
+    ids = ["row", "doc_id"]
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, lookup = aligner(), known.value
-
         def rows(own: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
-            *numbers, groups, links = zip(*found, strict=True)
+            *numbers, groups, pairs = zip(*found, strict=True)
             ends = np.cumsum(numbers[3])
-            held, at = lookup.find(np.concatenate(links))
+            held, at = table.find(np.concatenate(pairs))
             values = np.zeros((2, len(held) + 1), np.int64)
-            values[0, 1:][held], values[1, 1:][held] = lookup.best[at], lookup.counts[at]
+            values[0, 1:][held], values[1, 1:][held] = table.best[at], table.counts[at]
             sums = np.diff(values.cumsum(axis=1)[:, np.r_[0, ends]], axis=1)
             columns = [pa.array(c, pa.int64()) for c in (*numbers, *sums)]
             return pa.RecordBatch.from_arrays([*own.columns, *columns, pa.array(groups, pa.string())], [*ids, *names, "groups"])
@@ -254,21 +266,18 @@ def _measured(texts: DataFrame, aligner, table: PairTable, ids: list[str]) -> Da
         for batch in batches:
             own = batch.select(ids)
             found, size, begin = [], 0, 0
-            for end, text in enumerate(batch["text"].to_pylist(), 1):
-                tokens = align.tokens(text)
-                if tokens:
-                    links = align.links(*tokens)
-                    n_groups, groups = align.groups(*tokens)
-                    found.append((len(tokens[0]), len(tokens[2]), n_groups, len(links), groups, links))
-                    size += len(links)
-                else:
-                    found.append((0, 0, 0, 0, "", np.zeros(0, np.int64)))
+            for end, (a, b) in enumerate(_documents(batch), 1):
+                tokens = links.tokens(a, b)
+                pairs = links.pairs(*tokens)
+                n_groups, groups = links.groups(*tokens)
+                found.append((len(a), len(b), n_groups, len(pairs), groups, pairs))
+                size += len(pairs)
                 if size > _LINKS_AT_ONCE or end == batch.num_rows:
                     yield rows(own[begin:end], found)
                     found, size, begin = [], 0, end
 
     kept = ", ".join(f"{name} long" for name in [*ids, *names])
-    return texts.select(*ids, "text").mapInArrow(aligned, f"{kept}, groups string")
+    return encoded.mapInArrow(aligned, f"{kept}, groups string")
 
 
 def align_tokens(docs: DataFrame, byte_vocabulary: str | None = None, piece_model: str | None = None,
@@ -292,37 +301,42 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str | None = None, piece_mode
     The files default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in
     the folder that TOKENIZER_DIR names. Tasks hold counts of about
     ``pairs_at_once`` pairs. Where the corpus has more, the A ids are dealt
-    into several tables, and the documents are read once for each.
+    into several tables, and the saved ids are read once for each.
     """
     spark = docs.sparkSession
     contents = []
     for path, usual in ((byte_vocabulary, "byte_bpe_50k.json"), (piece_model, "piece_bpe_32k.model")):
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], usual), "rb") as f:
             contents.append(f.read())
-    files = spark.sparkContext.broadcast((contents[0].decode(), contents[1]))
+    encoder = Encoder(contents[0].decode(), contents[1])
+    links = Links(encoder.a_sizes, encoder.b_sizes)
+    files = spark.sparkContext.broadcast(contents)
 
-    def aligner() -> Aligner:
-        return Aligner(*files.value)
-
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
-    seen = stage(_pair_counts(texts, aligner), "alignment")
+    def encoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = Encoder(files.value[0].decode(), files.value[1]).encode
+        for batch in batches:
+            begin, size, found = 0, 0, []
+            for end, text in enumerate(batch["text"].to_pylist(), 1):
+                found.append(encode(text))
+                size += len(text)
+                if size > _CHARACTERS_AT_ONCE or end == batch.num_rows:
+                    a, b = (pa.array(ids, pa.list_(pa.int32())) for ids in zip(*found, strict=True))
+                    yield pa.RecordBatch.from_arrays([batch["row"][begin:end], batch["doc_id"][begin:end], a, b], ["row", "doc_id", "a", "b"])
+                    begin, size, found = end, 0, []
+
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
+    encoded = stage(texts.mapInArrow(encoded_rows, "row long, doc_id long, a array<int>, b array<int>"), "alignment")
+    seen = stage(_pair_counts(encoded, links), "alignment")
     tables = -(-seen.select("pair").distinct().count() // pairs_at_once) or 1
-    ids = ["doc_id"]
-    if tables > 1:
-        # Saved, so that a row has the same number each time.
-        texts = stage(texts.withColumn("row", F.monotonically_increasing_id()), "alignment")
-        ids = ["row", "doc_id"]
     results = []
     for number in range(tables):
         mine = seen.where(F.shiftright("pair", 32) % tables == number)
         table = PairTable(mine.select("pair").distinct().toArrow()["pair"].to_numpy())
         table.set_counts(_count_vector(mine, table))
-        results.append(_measured(texts, aligner, table, ids))
+        results.append(_measured(encoded, links, table))
     if tables == 1:
-        return results[0]
-    every = results[0]
-    for result in results[1:]:
-        every = every.union(result.withColumn("groups", F.lit(None)))
+        return results[0].drop("row")
+    every = reduce(DataFrame.union, [results[0], *(r.withColumn("groups", F.lit(None)) for r in results[1:])])
     same = [F.max(c).alias(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
     return every.groupBy("row").agg(*same, F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"),
                                     F.max("groups").alias("groups")).drop("row")
