@@ -30,10 +30,12 @@ from webkpi.sources.workspace import stage
 
 #: How byte-level vocabularies cut texts before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters that a task encodes before it hands their ids on, and links that it looks up at once.
-_CHARACTERS_AT_ONCE, _LINKS_AT_ONCE = 2_000_000, 500_000
+#: Characters that a task encodes before it hands their ids on, and tokens that it aligns at once.
+_CHARACTERS_AT_ONCE, _TOKENS_AT_ONCE = 500_000, 200_000
 #: Distinct pairs that a task counts before it hands them on.
 _PAIRS_HELD = 4_000_000
+#: A pair has B's id in its lower bits and A's above them.
+_B_BITS, _PAIR_BITS = 20, 40
 #: Entries of a count vector that travel in one row.
 _SLICE = 65_536
 
@@ -104,7 +106,7 @@ class PairTable:
     def set_counts(self, counts: np.ndarray) -> None:
         """Take the counts, and mark the pairs that no other pair of the same A id exceeds."""
         self.counts = counts
-        owner = self.keys >> 32
+        owner = self.keys >> _B_BITS
         highest = np.zeros(int(owner.max()) + 1 if len(owner) else 0, np.int64)
         np.maximum.at(highest, owner, counts)
         self.best = counts == highest[owner]
@@ -142,40 +144,71 @@ class Encoder:
         return np.zeros(0, np.uint32), []
 
 
-class Links:
-    """How the tokens of both sides overlap, from the number of bytes of each id."""
+class Overlaps:
+    """Where the tokens of both sides overlap, for rows with A's ids in ``a`` and B's in ``b``.
 
-    def __init__(self, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.a_sizes, self.b_sizes = a_sizes, b_sizes
-        ids = np.array([str(i) for i in range(max(len(a_sizes), len(b_sizes)))], "S")
-        self.digits = ids.view(np.uint8).reshape(len(ids), -1)
-
-    def tokens(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """A's ids and byte ends, then B's."""
-        return a.astype(np.int64), self.a_sizes[a].cumsum(), b.astype(np.int64), self.b_sizes[b].cumsum()
+    Both sides cover the same bytes of a text, so the texts of all rows are
+    aligned as one long text, in which both sides end wherever a row ends.
+    """
 
-    @staticmethod
-    def pairs(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
-        """Every pair of overlapping tokens, A's id in the upper and B's in the lower half.
+    def __init__(self, rows: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]):
+        self.ids = [rows[side].flatten().to_numpy().astype(np.int64) for side in ("a", "b")]
+        self.counts = [rows[side].value_lengths().to_numpy().astype(np.int64) for side in ("a", "b")]
+        byte_ends = [size[ids].cumsum() for size, ids in zip(sizes, self.ids, strict=True)]
+        at = np.zeros(int(byte_ends[0][-1]) + 1 if len(byte_ends[0]) else 1, np.uint8)
+        for bit, ends in enumerate(byte_ends, 1):
+            at[ends] |= bit
+        #: Places where a token ends, and whether one of A or of B does.
+        self.ends = np.flatnonzero(at)
+        self.ending = [at[self.ends] & bit > 0 for bit in (1, 2)]
+        self.cut = self.ending[0] & self.ending[1]
+        self.row_ends = np.r_[0, byte_ends[0]][self.counts[0].cumsum()]
+
+    def _per_row(self, ends: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(ends, self.row_ends, "right"), prepend=0)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of overlapping tokens, and how many each row has.
 
         Each overlap ends where one of its two tokens ends, and no two end at the same place.
         """
-        ends = np.union1d(a_ends, b_ends)
-        return (a[np.searchsorted(a_ends, ends)] << 32) | b[np.searchsorted(b_ends, ends)]
-
-    def groups(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[int, str]:
-        """The number of groups, and their ids as ``a1,a2|b1;a3|b2,b3``."""
-        if not len(a):
-            return 0, ""
-        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        side = np.r_[2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1]
+        a, b = (ids[own.cumsum() - own] for ids, own in zip(self.ids, self.ending, strict=True))
+        return a << _B_BITS | b, self._per_row(self.ends)
+
+    def groups(self, digits: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The number of groups of each row, and their ids as ``a1,a2|b1;a3|b2,b3``; ``digits`` holds every id as text."""
+        before = 2 * (self.cut.cumsum() - self.cut)
+        side = np.concatenate([before[own] + i for i, own in enumerate(self.ending)])
         order = np.argsort(side, kind="stable")
-        ids, side = np.r_[a, b][order], side[order]
-        last = np.r_[side[1:] != side[:-1], True]
+        side = side[order]
+        last = np.diff(side, append=-1) != 0
         mark = np.where(last, np.where(side % 2 == 0, ord("|"), ord(";")), ord(",")).astype(np.uint8)
-        mark[-1] = 0
-        text = np.concatenate([self.digits[ids], mark[:, None]], axis=1)
-        return len(cuts), text[text != 0].tobytes().decode()
+        stops = (self.counts[0] + self.counts[1]).cumsum()
+        mark[stops[stops > 0] - 1] = 0
+        text = np.concatenate([digits[np.concatenate(self.ids)[order]], mark[:, None]], axis=1)
+        used = text != 0
+        offsets = np.r_[0, np.r_[0, np.count_nonzero(used, axis=1).cumsum()][stops]].astype(np.int32)
+        strings = pa.StringArray.from_buffers(len(stops), pa.py_buffer(offsets), pa.py_buffer(text[used]))
+        return self._per_row(self.ends[self.cut]), strings
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct number, sorted, and how often it occurs."""
+    numbers = np.sort(numbers)
+    first = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return numbers[first], np.diff(first, append=len(numbers))
+
+
+def _some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches, by their number of tokens; a very long text has one of its own."""
+    for batch in batches:
+        ends = batch["a"].value_lengths().to_numpy().astype(np.int64).cumsum()
+        begin = 0
+        while begin < len(ends):
+            limit = (ends[begin - 1] if begin else 0) + _TOKENS_AT_ONCE
+            end = max(begin + 1, int(np.searchsorted(ends, limit, "right")))
+            yield batch[begin:end]
+            begin = end
 
 
 def _added(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -186,13 +219,7 @@ def _added(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return distinct, total
 
 
-def _documents(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids of A and B of every row."""
-    for a, b in zip(batch["a"], batch["b"], strict=True):
-        yield a.values.to_numpy(), b.values.to_numpy()
-
-
-def _pair_counts(encoded: DataFrame, links: Links) -> DataFrame:
+def _pair_counts(encoded: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``pair, n``: in how many documents a pair is linked, in one or more rows for each pair."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,10 +228,13 @@ def _pair_counts(encoded: DataFrame, links: Links) -> DataFrame:
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(counts[0])], ["pair", "n"])
 
-        for a, b in (ids for batch in batches for ids in _documents(batch)):
-            pairs.append(np.unique(links.pairs(*links.tokens(a, b))))
-            counts.append(np.ones(len(pairs[-1]), np.int64))
-            size += len(pairs[-1])
+        for batch in _some_rows(batches):
+            found, per_row = Overlaps(batch, sizes).pairs()
+            once, _ = _distinct(np.repeat(np.arange(len(per_row)) << _PAIR_BITS, per_row) | found)
+            distinct, n = _distinct(once & ((1 << _PAIR_BITS) - 1))
+            pairs.append(distinct)
+            counts.append(n)
+            size += len(distinct)
             if size > limit:
                 pairs, counts = ([x] for x in _added(pairs, counts))
                 if 2 * len(pairs[0]) > limit:
@@ -247,36 +277,26 @@ def _count_vector(seen: DataFrame, table: PairTable) -> np.ndarray:
     return counts
 
 
-def _measured(encoded: DataFrame, links: Links, table: PairTable) -> DataFrame:
+def _measured(encoded: DataFrame, sizes: tuple[np.ndarray, np.ndarray], table: PairTable) -> DataFrame:
     """Align all documents again and look their pairs up; pairs that the table lacks add nothing."""
-    ids = ["row", "doc_id"]
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(own: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
-            *numbers, groups, pairs = zip(*found, strict=True)
-            ends = np.cumsum(numbers[3])
-            held, at = table.find(np.concatenate(pairs))
-            values = np.zeros((2, len(held) + 1), np.int64)
-            values[0, 1:][held], values[1, 1:][held] = table.best[at], table.counts[at]
-            sums = np.diff(values.cumsum(axis=1)[:, np.r_[0, ends]], axis=1)
-            columns = [pa.array(c, pa.int64()) for c in (*numbers, *sums)]
-            return pa.RecordBatch.from_arrays([*own.columns, *columns, pa.array(groups, pa.string())], [*ids, *names, "groups"])
-
-        for batch in batches:
-            own = batch.select(ids)
-            found, size, begin = [], 0, 0
-            for end, (a, b) in enumerate(_documents(batch), 1):
-                tokens = links.tokens(a, b)
-                pairs = links.pairs(*tokens)
-                n_groups, groups = links.groups(*tokens)
-                found.append((len(a), len(b), n_groups, len(pairs), groups, pairs))
-                size += len(pairs)
-                if size > _LINKS_AT_ONCE or end == batch.num_rows:
-                    yield rows(own[begin:end], found)
-                    found, size, begin = [], 0, end
-
-    kept = ", ".join(f"{name} long" for name in [*ids, *names])
+        ids = np.array([str(i) for i in range(max(map(len, sizes)))], "S")
+        digits = ids.view(np.uint8).reshape(len(ids), -1)
+        for batch in _some_rows(batches):
+            overlaps = Overlaps(batch, sizes)
+            pairs, n_links = overlaps.pairs()
+            n_groups, groups = overlaps.groups(digits)
+            held, at = table.find(pairs)
+            found = np.zeros((2, len(pairs) + 1), np.int64)
+            found[0, 1:][held], found[1, 1:][held] = table.best[at], table.counts[at]
+            sums = np.diff(found.cumsum(axis=1)[:, np.r_[0, n_links.cumsum()]], axis=1)
+            columns = [pa.array(c, pa.int64()) for c in (*overlaps.counts, n_groups, n_links, *sums)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], batch["doc_id"], *columns, groups], ["row", "doc_id", *names, "groups"])
+
+    kept = ", ".join(f"{name} long" for name in ["row", "doc_id", *names])
     return encoded.mapInArrow(aligned, f"{kept}, groups string")
 
 
@@ -309,14 +329,14 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str | None = None, piece_mode
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], usual), "rb") as f:
             contents.append(f.read())
     encoder = Encoder(contents[0].decode(), contents[1])
-    links = Links(encoder.a_sizes, encoder.b_sizes)
+    sizes = (encoder.a_sizes, encoder.b_sizes)
     files = spark.sparkContext.broadcast(contents)
 
     def encoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(files.value[0].decode(), files.value[1]).encode
         for batch in batches:
             begin, size, found = 0, 0, []
-            for end, text in enumerate(batch["text"].to_pylist(), 1):
+            for end, text in enumerate(map(str, batch["text"]), 1):
                 found.append(encode(text))
                 size += len(text)
                 if size > _CHARACTERS_AT_ONCE or end == batch.num_rows:
@@ -326,14 +346,14 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str | None = None, piece_mode
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
     encoded = stage(texts.mapInArrow(encoded_rows, "row long, doc_id long, a array<int>, b array<int>"), "alignment")
-    seen = stage(_pair_counts(encoded, links), "alignment")
+    seen = stage(_pair_counts(encoded, sizes), "alignment")
     tables = -(-seen.select("pair").distinct().count() // pairs_at_once) or 1
     results = []
     for number in range(tables):
-        mine = seen.where(F.shiftright("pair", 32) % tables == number)
+        mine = seen.where(F.shiftright("pair", _B_BITS) % tables == number)
         table = PairTable(mine.select("pair").distinct().toArrow()["pair"].to_numpy())
         table.set_counts(_count_vector(mine, table))
-        results.append(_measured(encoded, links, table))
+        results.append(_measured(encoded, sizes, table))
     if tables == 1:
         return results[0].drop("row")
     every = reduce(DataFrame.union, [results[0], *(r.withColumn("groups", F.lit(None)) for r in results[1:])])
