@@ -13,9 +13,13 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import percent
 from webkpi import jobs
+from webkpi.operators.dedup import latest_versions
 from webkpi.plans import governance
-from webkpi.plans.scorecard import REPORTS
+from webkpi.plans.scorecard import REPORTS, refresh_scorecard
 from webkpi.plans.warehouse import load_warehouse
+from webkpi.schemas import REPORT_SCHEMAS
+from webkpi.sources.reports import read_report_csv
+from webkpi.sources.workspace import stage
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -188,3 +192,57 @@ def test_refresh_lists_changed_figures(spark, folder):
                 if before != after:
                     expected[name, None if item is None else str(item), measure] = before, after
     assert changes == expected
+
+
+def test_refresh_tells_empty_names_from_missing_ones(spark, tmp_path):
+    columns = ["channelGrouping", "date", "device", "fullVisitorId", "totals", "trafficSource"]
+
+    def sessions(counts):
+        rows = [(name, 20170101, "{}", str(i), "{}", "{}") for name, n in counts.items() for i in range(n)]
+        return spark.createDataFrame(rows, ", ".join(f"{c} {'int' if c == 'date' else 'string'}" for c in columns)).selectExpr(
+            "*", "'[]' hits", "'{}' geoNetwork", "1 visitId", "1 visitNumber", "1 visitStartTime")
+
+    changes = refresh_scorecard(spark, sessions({"": 5, None: 10}), sessions({"": 3, None: 4}), str(tmp_path / "reports")).collect()
+    visits = {r.item: (r.before, r.after) for r in changes if (r.report, r.measure) == ("conversion_rate_by_channel", "total_visits")}
+    assert visits == {"": (5, 3), None: (10, 4)}
+
+
+def _saved_reports(spark, folder):
+    return {name: Counter(map(tuple, read_report_csv(spark, f"{folder}/{name}", REPORT_SCHEMAS[name]).collect())) for name in REPORTS}
+
+
+@pytest.mark.parametrize("job", [jobs.scorecard_reports, jobs.scorecard_refresh_changes])
+def test_rerun_after_a_stop_replaces_every_report(spark, folder, tmp_path, monkeypatch, job):
+    fresh, reused = str(tmp_path / "fresh"), str(tmp_path / "reused")
+    job(spark, f"{data_root()}/sf0.001", reused)  # reports of other sessions
+
+    def stopped(_):
+        raise RuntimeError("stopped midway")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped midway"):
+        patched.setitem(REPORTS, "visits_by_year", ("customers", stopped))
+        job(spark, folder, reused)
+    job(spark, folder, reused)
+    job(spark, folder, fresh)
+    saved = _saved_reports(spark, reused)
+    assert saved == _saved_reports(spark, fresh) and all(saved.values())
+
+
+def test_merge_moves_hits_once_and_warehouse_rewrites_them_once(spark, folder, tmp_path, monkeypatch):
+    plan = latest_versions(jobs.all_batches(spark, folder))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+    rewrites = []
+
+    def watched(df, job):
+        rewrites.append(df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython"))
+        return stage(df, job)
+
+    monkeypatch.setattr("webkpi.plans.warehouse.stage", watched)
+    load_warehouse(spark, jobs.all_batches(spark, folder), str(tmp_path))
+    assert sum(rewrites) == 1
+
+
+def test_partition_count_changes_no_result(spark, folder):
+    assert jobs.decode_hits(spark, folder, partitions=5).rdd.getNumPartitions() == 5
+    _same(jobs.page_views_by_path(spark, folder, partitions=5), map(tuple, jobs.page_views_by_path(spark, folder).collect()))

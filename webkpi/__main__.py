@@ -27,7 +27,8 @@ def _job_names() -> list[str]:
     return sorted(
         name for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+        and [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty] == ["spark", "source_dir"]
+        and inspect.signature(fn).return_annotation == "DataFrame" and name not in ("raw_sessions", "facts", "all_batches")
     )
 
 

@@ -4,7 +4,8 @@ The folder holds ``visit_batch_01.parquet`` (first export), ``visit_batch_02``
 (second export, with late rows and repeats) and ``visit_batch_03`` (a small
 third export that re-exports recent sessions). Every job reads the tables it
 needs with the declared raw schema and returns a lazy DataFrame; jobs that
-save files write under the cluster's shared ``spark.checkpoint.dir``.
+save files write under the cluster's shared ``spark.checkpoint.dir``. Jobs
+that decode hits take a number of ``partitions`` (:func:`raw_sessions`).
 """
 
 from __future__ import annotations
@@ -25,9 +26,15 @@ from webkpi.streaming import jobs as streaming
 from webkpi.sources.workspace import new_run_dir, path_exists, stage
 
 
-def raw_sessions(spark: SparkSession, source_dir: str, with_batch: bool = False) -> DataFrame:
-    """All rows of the first two exports, repeats kept."""
-    return src.load_session_batches(spark, source_dir, (1, 2), with_batch=with_batch)
+def raw_sessions(spark: SparkSession, source_dir: str, with_batch: bool = False, partitions: int | None = None) -> DataFrame:
+    """All rows of the first two exports, repeats kept.
+
+    An export in a single file is read, and its hits are decoded, by one or
+    two tasks. ``partitions`` deals the rows over that many instead, at the
+    price of a shuffle; large exports in many files need none.
+    """
+    rows = src.load_session_batches(spark, source_dir, (1, 2), with_batch=with_batch)
+    return rows.repartition(partitions) if partitions else rows
 
 
 def facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,19 +49,19 @@ def load_session_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_sessions(spark, source_dir, with_batch=True)
 
 
-def normalize_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+def normalize_hits(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Each session's hits rewritten from Python-literal text to strict compact JSON (NULL when invalid)."""
-    return decode.normalized_hits(raw_sessions(spark, source_dir))
+    return decode.normalized_hits(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def decode_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+def decode_hits(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """One row per hit: position, number, timing, type, entrance/exit flags, page and e-commerce action."""
-    return decode.hit_fields(raw_sessions(spark, source_dir))
+    return decode.hit_fields(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def decode_hit_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def decode_hit_products(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """One row per product entry of a hit: SKU, name, category, price, impression flag and list."""
-    return decode.product_rows(raw_sessions(spark, source_dir))
+    return decode.product_rows(raw_sessions(spark, source_dir, partitions=partitions))
 
 
 def decode_device(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,9 +234,10 @@ def all_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return src.load_session_batches(spark, source_dir, (1, 2, 3), with_batch=True)
 
 
-def raw_session_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_session_validation(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Per export and check: rows failing each structural and business check."""
     rows = all_batches(spark, source_dir)
+    rows = rows.repartition(partitions) if partitions else rows
     return quality.raw_session_validation(rows, [1, 2, 3])
 
 
@@ -354,62 +362,65 @@ def approx_distinct_visitors_by_year(spark: SparkSession, source_dir: str) -> Da
 
 # Content, navigation and merchandising ----------------------------------------------
 
-def page_views_by_path(spark: SparkSession, source_dir: str) -> DataFrame:
+def page_views_by_path(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Content: page views and viewing sessions per host and path."""
-    return content.page_views_by_path(raw_sessions(spark, source_dir))
+    return content.page_views_by_path(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def landing_page_bounce_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def landing_page_bounce_rate(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Landing pages: sessions and bounce rate per entry page."""
-    return content.landing_page_bounce_rate(raw_sessions(spark, source_dir))
+    return content.landing_page_bounce_rate(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def exit_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+def exit_pages(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Exit pages: how often each page is the last one viewed, against its page views."""
-    return content.exit_pages(raw_sessions(spark, source_dir))
+    return content.exit_pages(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def ecommerce_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+def ecommerce_funnel(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Shopping funnel: sessions reaching product view, cart, checkout and purchase."""
-    return content.ecommerce_funnel(raw_sessions(spark, source_dir))
+    return content.ecommerce_funnel(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def product_detail_views_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_detail_views_by_sku(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Merchandising: product detail views and viewing sessions per SKU."""
-    return content.product_detail_views_by_sku(raw_sessions(spark, source_dir))
+    return content.product_detail_views_by_sku(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def product_impressions_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_impressions_by_sku(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Merchandising: list impressions per list and SKU with the mean position."""
-    return content.product_impressions_by_sku(raw_sessions(spark, source_dir))
+    return content.product_impressions_by_sku(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def hourly_hit_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_hit_profile(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Traffic profile: hits per hour of day and hit type."""
-    return content.hourly_hit_profile(raw_sessions(spark, source_dir))
+    return content.hourly_hit_profile(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def site_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+def site_search_terms(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Site search: searches and searching sessions per normalized term."""
-    return content.site_search_terms(raw_sessions(spark, source_dir))
+    return content.site_search_terms(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def session_page_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+def session_page_paths(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Per session, the ordered list of pages viewed."""
-    return content.page_path_lists(raw_sessions(spark, source_dir))
+    return content.page_path_lists(raw_sessions(spark, source_dir, partitions=partitions))
 
 
-def next_page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+def next_page_transitions(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Navigation graph: moves from one page view to the next within sessions."""
-    return content.next_page_transitions(raw_sessions(spark, source_dir))
+    return content.next_page_transitions(raw_sessions(spark, source_dir, partitions=partitions))
 
 
 # The whole batch job ----------------------------------------------------------------
 
-def scorecard_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the scorecard over the first two exports; save nine CSV reports; return the manifest."""
-    out = new_run_dir(spark, "scorecard_reports")
-    return scorecard.run_scorecard(spark, raw_sessions(spark, source_dir), out)
+def scorecard_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the scorecard over the first two exports; save nine CSV reports; return the manifest.
+
+    Reports in ``out_dir`` are replaced; without it, each run has a folder of its own.
+    """
+    return scorecard.run_scorecard(
+        spark, raw_sessions(spark, source_dir), out_dir or new_run_dir(spark, "scorecard_reports"))
 
 
 # Streaming ---------------------------------------------------------------------------
@@ -499,10 +510,10 @@ def session_duration_histogram(spark: SparkSession, source_dir: str) -> DataFram
     return reports.session_duration_histogram(facts(spark, source_dir))
 
 
-def content_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+def content_reports(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """Decode the hits of the first two exports once and save the ten content reports; return the manifest."""
     out = new_run_dir(spark, "content_reports")
-    return content.run_content_reports(spark, raw_sessions(spark, source_dir), out)
+    return content.run_content_reports(spark, raw_sessions(spark, source_dir, partitions=partitions), out)
 
 
 def weekly_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -522,9 +533,9 @@ def checkout_abandonment_by_product(spark: SparkSession, source_dir: str) -> Dat
     return merchandising.checkout_abandonment_by_product(spark.read.parquet(f"{source_dir}/cart_visits.parquet"))
 
 
-def products_viewed_together(spark: SparkSession, source_dir: str) -> DataFrame:
+def products_viewed_together(spark: SparkSession, source_dir: str, partitions: int | None = None) -> DataFrame:
     """For each product, the five others most often viewed in the same session."""
-    return merchandising.products_viewed_together(raw_sessions(spark, source_dir))
+    return merchandising.products_viewed_together(raw_sessions(spark, source_dir, partitions=partitions))
 
 
 def purchase_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -552,8 +563,11 @@ def session_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.load_warehouse(spark, all_batches(spark, source_dir), new_run_dir(spark, "session_warehouse"))
 
 
-def scorecard_refresh_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the third export, save the refreshed scorecard and return every figure that changed."""
+def scorecard_refresh_changes(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the third export, save the refreshed scorecard and return every figure that changed.
+
+    Reports in ``out_dir`` are replaced; without it, each run has a folder of its own.
+    """
     store = _merged_store(spark, source_dir)
     return scorecard.refresh_scorecard(
-        spark, store.read(version=0), store.read(version=1), new_run_dir(spark, "scorecard_refresh"))
+        spark, store.read(version=0), store.read(version=1), out_dir or new_run_dir(spark, "scorecard_refresh"))

@@ -50,12 +50,13 @@ def normalize_hits_text(col: str = "hits") -> Column:
     return python_literal_to_json(F.col(col))
 
 
-def parse_hits(*fields: str) -> Column:
+def parse_hits(*fields: str, json: Column | None = None) -> Column:
     """The hit list as ``array<struct>``; NULL when the literal is not a list of objects.
 
     ``fields`` narrows each hit to what the caller reads (see :func:`webkpi.schemas.hits_with`).
+    ``json`` is the list as JSON, where it has been rewritten before.
     """
-    return F.from_json(python_literal_to_json(F.col("hits"), lists_only=True), hits_with(*fields))
+    return F.from_json(python_literal_to_json(F.col("hits"), lists_only=True) if json is None else json, hits_with(*fields))
 
 
 def device_fields(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 1. Read the batches with the declared raw schema (Parquet or CSV).
 2. Decode only what the reports read and stage those flat values once as a
-   Parquet table in the run folder - one pass over the raw text instead of
+   Parquet table in the shared folder - one pass over the raw text instead of
    nine, and a cut in lineage, so a lost executor recomputes from the staged
    table rather than from the raw export.
 3. Compute the nine reports from the staged table and save each as CSV,
@@ -28,6 +28,7 @@ from webkpi.operators.sessions import session_facts
 from webkpi.plans import kpis
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources.reports import read_report_csv, write_report_csv
+from webkpi.sources.workspace import stage
 
 # Report name -> (scorecard perspective, transform over the staged session facts).
 REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
@@ -49,19 +50,21 @@ STAGED_COLUMNS = [
 ]
 
 
-def stage_facts(raw: DataFrame, path: str) -> DataFrame:
+def stage_facts(raw: DataFrame) -> DataFrame:
     """Decode the report inputs once, save them as Parquet and return the saved table."""
-    session_facts(raw).select(*STAGED_COLUMNS).write.mode("overwrite").parquet(path)
-    return raw.sparkSession.read.parquet(path)
+    return stage(session_facts(raw).select(*STAGED_COLUMNS), "scorecard")
 
 
 def run_scorecard(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Compute and save the nine reports under ``out_dir``; return the manifest.
+    """Compute and save the nine reports under ``out_dir``, replacing earlier ones; return the manifest.
 
     Manifest columns: perspective, report and row_count (rows saved).
     """
+    return _save_reports(spark, stage_facts(raw), out_dir)
+
+
+def _save_reports(spark: SparkSession, staged: DataFrame, out_dir: str) -> DataFrame:
     out = out_dir.rstrip("/")
-    staged = stage_facts(raw, f"{out}/_staged_sessions")
 
     def save(name: str) -> None:
         write_report_csv(REPORTS[name][1](staged), f"{out}/{name}")
@@ -85,11 +88,14 @@ def run_scorecard(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFram
     return spark.createDataFrame(rows, "perspective string, report string, row_count bigint")
 
 
-def _figures(spark: SparkSession, reports_dir: str, column: str) -> DataFrame:
-    """Every number of the saved reports in a row of its own, as ``report, item, measure`` and ``column``."""
+def _figures(staged: DataFrame, column: str) -> DataFrame:
+    """Every number of the nine reports in a row of its own, as ``report, item, measure`` and ``column``.
+
+    Computed, not read from the saved reports: CSV has one form for NULL and for empty text.
+    """
     figures = []
-    for name, schema in REPORT_SCHEMAS.items():
-        report = read_report_csv(spark, f"{reports_dir}/{name}", schema)
+    for name, (_, compute) in REPORTS.items():
+        report = compute(staged)
         item, *measures = report.columns
         figures.append(report.select(F.lit(name).alias("report"), F.col(item).cast("string").alias("item"), F.inline(F.array(*(
             F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias(column)) for m in measures)))))
@@ -97,17 +103,16 @@ def _figures(spark: SparkSession, reports_dir: str, column: str) -> DataFrame:
 
 
 def refresh_scorecard(spark: SparkSession, earlier: DataFrame, current: DataFrame, out_dir: str) -> DataFrame:
-    """Recompute and save the scorecard over ``current``; return each figure that differs from that over ``earlier``.
+    """Save the scorecard over ``current``; return each figure that differs from that over ``earlier``.
 
-    The reports under ``out_dir/reports`` are replaced by those of
-    ``current``. The earlier figures are computed anew from their sessions, so
-    a rerun after a stop gives the same list. Columns: ``report, item,
-    measure, before, after``; an item that one side lacks has NULL there.
+    The reports under ``out_dir`` are replaced. The earlier figures are
+    computed anew from their sessions, so a rerun after a stop gives the same
+    list. Columns: ``report, item, measure, before, after``; an item that one
+    side lacks has NULL there.
     """
-    run_scorecard(spark, earlier, f"{out_dir}/earlier_reports")
-    run_scorecard(spark, current, f"{out_dir}/reports")
+    before, after = stage_facts(earlier), stage_facts(current)
+    _save_reports(spark, after, out_dir)
     none = F.lit(None).cast("double")
-    both = _figures(spark, f"{out_dir}/earlier_reports", "before").withColumn("after", none).unionByName(
-        _figures(spark, f"{out_dir}/reports", "after").withColumn("before", none))
+    both = _figures(before, "before").withColumn("after", none).unionByName(_figures(after, "after").withColumn("before", none))
     changes = both.groupBy("report", "item", "measure").agg(F.max("before").alias("before"), F.max("after").alias("after"))
     return changes.where(~F.col("before").eqNullSafe(F.col("after")))
