@@ -49,6 +49,12 @@ def year_of(date: Column | str = "date") -> Column:
     return F.substring(_col(date).cast("string"), 1, 4).try_cast("int")
 
 
+def calendar_day(date: Column | str = "date") -> Column:
+    """A ``yyyyMMdd`` integer as a date; NULL when it is no day of the calendar."""
+    text = _col(date).cast("string")
+    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+
+
 def rounded_ratio(numerator: Column | str, denominator: Column | str, factor: float = 1) -> Column:
     """``numerator / denominator * factor`` rounded half up to two decimals.
 

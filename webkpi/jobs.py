@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from webkpi.operators import decode, dedup, graph, quantiles, sequence, sessions
 from webkpi.plans import (
-    attribution, content, governance, journeys, kpis, merchandising, merge, models, quality, reports, scorecard, warehouse)
+    attribution, content, governance, history, journeys, kpis, merchandising, merge, models, monitoring, quality, reports,
+    scorecard, warehouse)
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
@@ -571,3 +572,36 @@ def scorecard_refresh_changes(spark: SparkSession, source_dir: str, out_dir: str
     store = _merged_store(spark, source_dir)
     return scorecard.refresh_scorecard(
         spark, store.read(version=0), store.read(version=1), out_dir or new_run_dir(spark, "scorecard_refresh"))
+
+
+# History, monitoring and drill-down ----------------------------------------------------
+
+def session_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save every version of every session with the exports that it was valid for; return the saved table."""
+    table = history.session_history(spark, new_run_dir(spark, "session_history"))
+    for export in (1, 2, 3):
+        history.apply_export(table, src.load_session_batches(spark, source_dir, (export,), with_batch=False), export)
+    return table.read()
+
+
+def kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, visitors, transactions and revenue by year, channel, device category and country, with all subtotals."""
+    return reports.kpi_cube(facts(spark, source_dir))
+
+
+def time_to_first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days until visitors first purchase, per channel of their first session, those still to buy included."""
+    return journeys.time_to_first_purchase(raw_sessions(spark, source_dir, with_batch=True))
+
+
+def unusual_days_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel and day, whether the sessions differ strongly from the same weekday of the eight weeks before."""
+    return monitoring.unusual_days_by_channel(raw_sessions(spark, source_dir))
+
+
+def rolling_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save one visitor sketch per day and channel for each export; estimate the visitors of every 28 days from them."""
+    first, second = (
+        stage(monitoring.daily_visitor_summaries(src.load_session_batches(spark, source_dir, (export,))), "daily_visitors")
+        for export in (1, 2))
+    return monitoring.rolling_active_visitors(first.union(second))

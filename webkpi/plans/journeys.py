@@ -1,4 +1,4 @@
-"""Purchase journeys: the visits that lead to each purchase."""
+"""Purchase journeys: the visits that lead to each purchase, and the time until the first."""
 
 from __future__ import annotations
 
@@ -12,6 +12,43 @@ from webkpi.sources.workspace import stage
 _SECONDS_PER_DAY = 86_400
 
 
+def _sessions(raw: DataFrame) -> DataFrame:
+    """One row per session of a known visitor, in the version of the latest export, with whether it ``buys``."""
+    totals = parse_totals()
+    version = F.struct(
+        "batch", F.col("channelGrouping").alias("channel"),
+        F.coalesce(whole_int(totals.getField("transactions"), "bigint") >= 1, F.lit(False)).alias("buys"),
+        whole_int(totals.getField("transactionRevenue"), "bigint").alias("revenue"))
+    return (raw.where("fullVisitorId is not null").groupBy(*SESSION_KEYS).agg(F.max(version).alias("v"))
+            .select(*SESSION_KEYS, "v.channel", "v.buys", "v.revenue"))
+
+
+def time_to_first_purchase(raw: DataFrame) -> DataFrame:
+    """How many days visitors take to their first purchase, by the channel of their first session.
+
+    Visitors who haven't bought yet count for as long as they were observed,
+    which is until the latest session of all (the Kaplan-Meier estimate). One
+    row per channel and day with first purchases: ``at_risk``, the visitors
+    observed for at least that many days; ``first_purchases``; and
+    ``bought_share``, the estimated share that has bought by then.
+    """
+    order = F.struct("visitStartTime", "visitId", "channel")
+    visitors = stage(
+        _sessions(raw).groupBy("fullVisitorId").agg(
+            F.min(order).alias("first"), F.min(F.when(F.col("buys"), F.col("visitStartTime"))).alias("bought"),
+            F.max("visitStartTime").alias("latest")), "time_to_first_purchase")
+    end = visitors.agg(F.max("latest")).first()[0]
+    observed = F.coalesce("bought", F.lit(end)).cast("long") - F.col("first.visitStartTime")
+    days = visitors.groupBy(F.col("first.channel").alias("first_channel"), F.floor(observed / _SECONDS_PER_DAY).cast("int").alias("day")).agg(
+        F.count(F.lit(1)).alias("leave"), F.count("bought").alias("first_purchases"))
+    # One row per channel and day from here on, however many visitors there are.
+    channel = Window.partitionBy("first_channel")
+    remaining = F.sum("leave").over(channel.orderBy(F.desc("day")))
+    buying = days.withColumn("at_risk", remaining).where("first_purchases > 0")
+    not_yet = F.product(1 - F.col("first_purchases") / F.col("at_risk")).over(channel.orderBy("day"))
+    return buying.select("first_channel", "day", "at_risk", "first_purchases", (1 - not_yet).alias("bought_share"))
+
+
 def purchase_journeys(raw: DataFrame) -> DataFrame:
     """One row per purchase, with the visits and seconds since the visitor's purchase before it.
 
@@ -20,15 +57,8 @@ def purchase_journeys(raw: DataFrame) -> DataFrame:
     the session: those of earlier days, summed by day, and those earlier on the
     same day. So no task orders more than one day of one visitor.
     """
-    totals = parse_totals()
-    version = F.struct(
-        "batch", F.col("channelGrouping").alias("channel"),
-        F.coalesce(whole_int(totals.getField("transactions"), "bigint") >= 1, F.lit(False)).alias("buys"),
-        whole_int(totals.getField("transactionRevenue"), "bigint").alias("revenue"))
     day = F.floor(F.col("visitStartTime") / _SECONDS_PER_DAY)
-    sessions = stage(
-        raw.where("fullVisitorId is not null").groupBy(*SESSION_KEYS).agg(F.max(version).alias("v"))
-        .select(*SESSION_KEYS, "v.channel", "v.buys", "v.revenue", day.alias("day")), "purchase_journeys")
+    sessions = stage(_sessions(raw).withColumn("day", day), "purchase_journeys")
 
     purchases = F.sum(F.col("buys").cast("long"))
     days = sessions.groupBy("fullVisitorId", "day").agg(purchases.alias("n"))
