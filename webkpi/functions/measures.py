@@ -49,6 +49,12 @@ def year_of(date: Column | str = "date") -> Column:
     return F.substring(_col(date).cast("string"), 1, 4).try_cast("int")
 
 
+def one_spelling(visitor: Column | str) -> Column:
+    """A visitor id without leading zeros where it has digits only; other ids as they are."""
+    digits = F.regexp_replace(_col(visitor), r"\A0+(?=[0-9])", "")
+    return F.when(_col(visitor).rlike(r"\A[0-9]+\z"), digits).otherwise(_col(visitor))
+
+
 def calendar_day(date: Column | str = "date") -> Column:
     """A ``yyyyMMdd`` integer as a date; NULL when it is no day of the calendar."""
     text = _col(date).cast("string")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from webkpi.operators import decode, dedup, graph, quantiles, sequence, sessions
 from webkpi.plans import (
-    attribution, content, governance, history, journeys, kpis, merchandising, merge, models, monitoring, quality, reports,
-    scorecard, warehouse)
+    attribution, content, governance, history, journeys, kpis, merchandising, merge, models, monitoring, privacy, quality,
+    reports, scorecard, warehouse)
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
@@ -605,3 +605,21 @@ def rolling_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
         stage(monitoring.daily_visitor_summaries(src.load_session_batches(spark, source_dir, (export,))), "daily_visitors")
         for export in (1, 2))
     return monitoring.rolling_active_visitors(first.union(second))
+
+
+def field_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the list of every field inside the exports' serialized columns; return the saved table."""
+    return stage(governance.field_catalogue(all_batches(spark, source_dir)), "field_catalogue")
+
+
+def expire_inactive_visitors(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save all exports and cart visits without visitors not seen for 14 months; return what was removed."""
+    names = ["visit_batch_01", "visit_batch_02", "visit_batch_03", "cart_visits"]
+    tables = {name: spark.read.parquet(f"{source_dir}/{name}.parquet") for name in names}
+    return privacy.expire_inactive_visitors(tables, out_dir or new_run_dir(spark, "expire_inactive_visitors"))
+
+
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the products that visitors left in the cart, with what they spent before; return the saved list."""
+    visits = spark.read.parquet(f"{source_dir}/cart_visits.parquet")
+    return stage(merchandising.abandoned_carts(visits, merge_batch_upsert(spark, source_dir)), "abandoned_carts")

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from webkpi.functions.fields import declared_fields, field_counter, read_literal, read_object
 from webkpi.functions.measures import whole_int
 from webkpi.operators.decode import parse_device, parse_geo_network, parse_hits, parse_totals
+from webkpi.schemas import CUSTOM_DIMENSIONS, DEVICE, GEO_NETWORK, HITS, TOTALS, TRAFFIC_SOURCE
 
 MEASURES = ["hits", "pageviews", "transactions"]
 
@@ -39,6 +41,27 @@ def hits_totals_reconciliation(raw: DataFrame, batches: list[int]) -> DataFrame:
     return grid.join(sums, ["batch", "measure"], "left").fillna(0)
 
 
+def field_catalogue(raw: DataFrame) -> DataFrame:
+    """Every field found inside the serialized columns, by export, and whether the declared schemas read it.
+
+    Columns: ``batch, path, session_rows`` (rows that hold the field),
+    ``filled_rows`` (those with a value other than null), ``kinds`` of value
+    and ``declared``. Text that cannot be decoded holds no fields. Tasks hand
+    on one row per field, not per session.
+    """
+    readers = dict.fromkeys(["device", "geoNetwork", "totals", "trafficSource"], read_object)
+    readers |= dict.fromkeys(["hits", "customDimensions"], read_literal)
+    schemas = {"device": DEVICE, "geoNetwork": GEO_NETWORK, "totals": TOTALS, "trafficSource": TRAFFIC_SOURCE,
+               "hits": HITS, "customDimensions": CUSTOM_DIMENSIONS}
+    declared = [path for column, schema in schemas.items() for path in declared_fields(schema, column)]
+    found = raw.select("batch", *readers).mapInArrow(
+        field_counter(readers), "batch int, path string, session_rows long, filled_rows long, kinds array<string>")
+    return found.groupBy("batch", "path").agg(
+        F.sum("session_rows").alias("session_rows"), F.sum("filled_rows").alias("filled_rows"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds"),
+    ).withColumn("declared", F.col("path").isin(declared))
+
+
 def pseudonym(value: Column, key: bytes) -> Column:
     """A keyed hash (HMAC-SHA-256) of a text; NULL stays NULL.
 
