@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from webkpi.operators import decode, dedup, graph, quantiles, sequence, sessions
 from webkpi.plans import (
-    attribution, content, governance, history, journeys, kpis, merchandising, merge, models, monitoring, privacy, quality,
-    reports, scorecard, warehouse)
+    attribution, content, governance, history, journeys, kpis, merchandising, merge, models, monitoring, navigation, privacy,
+    quality, recommendations, reports, scorecard, warehouse)
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
@@ -623,3 +623,20 @@ def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save the products that visitors left in the cart, with what they spent before; return the saved list."""
     visits = spark.read.parquet(f"{source_dir}/cart_visits.parquet")
     return stage(merchandising.abandoned_carts(visits, merge_batch_upsert(spark, source_dir)), "abandoned_carts")
+
+
+def frequent_page_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page sequences that at least 2% of the sessions follow, and how many of those sessions purchase."""
+    return navigation.frequent_page_sequences(raw_sessions(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save ten products for each visitor, and how often such recommendations are right; return the first.
+
+    The tables are ``recommendations`` and ``quality`` under ``out_dir`` or, without it, a new folder.
+    """
+    out = out_dir or new_run_dir(spark, "product_recommendations")
+    views = stage(recommendations.product_views(raw_sessions(spark, source_dir)), "product_views")
+    recommendations.recommendation_quality(views).write.mode("overwrite").parquet(f"{out}/quality")
+    recommendations.product_recommendations(views).write.mode("overwrite").parquet(f"{out}/recommendations")
+    return spark.read.parquet(f"{out}/recommendations")

@@ -48,7 +48,8 @@ def page_views(hits: Column) -> Column:
     return F.filter(hits, lambda h: h.getField("type") == "PAGE")
 
 
-def _page_paths() -> Column:
+def page_paths() -> Column:
+    """The path of every page view of a session, in order."""
     return F.transform(page_views(F.col("hit_list")), lambda h: h.getField("page").getField("pagePath"))
 
 
@@ -167,7 +168,7 @@ def hourly_hit_profile(raw: DataFrame) -> DataFrame:
 
 def site_search_terms(raw: DataFrame) -> DataFrame:
     """Searches and searching sessions per normalized search term."""
-    searched = F.filter(_page_paths(), lambda path: path.startswith(SEARCH_PREFIX))
+    searched = F.filter(page_paths(), lambda path: path.startswith(SEARCH_PREFIX))
     s = with_hits(raw, "type", "page.pagePath").select(searched.alias("paths")).where(F.size("paths") > 0)
     return session_items(s, search_terms(F.col("paths"))).groupBy(F.col("item").alias("term")).agg(
         F.count(F.lit(1)).alias("searches"), F.sum("first").alias("sessions"))
@@ -177,14 +178,14 @@ def site_search_terms(raw: DataFrame) -> DataFrame:
 
 def page_path_lists(raw: DataFrame) -> DataFrame:
     """Per session row with a page view: the ordered page paths and their count."""
-    s = with_hits(raw, "type", "page.pagePath").select(*SESSION_KEYS, _page_paths().alias("path"))
+    s = with_hits(raw, "type", "page.pagePath").select(*SESSION_KEYS, page_paths().alias("path"))
     return s.where(F.size("path") > 0).select(
         "fullVisitorId", "visitId", "visitStartTime", "path", F.size("path").cast("int").alias("page_count"))
 
 
 def next_page_transitions(raw: DataFrame) -> DataFrame:
     """Counts of moves from one page view to the next within a session."""
-    s = with_hits(raw, "type", "page.pagePath").select(_page_paths().alias("p")).where(F.size("p") > 1)
+    s = with_hits(raw, "type", "page.pagePath").select(page_paths().alias("p")).where(F.size("p") > 1)
     pairs = s.select(F.explode(F.transform(
         F.slice("p", 1, F.size("p") - 1),
         lambda x, i: F.struct(x.alias("from_path"), F.element_at("p", i + 2).alias("to_path")),
@@ -195,7 +196,7 @@ def next_page_transitions(raw: DataFrame) -> DataFrame:
 
 def page_view_paths(raw: DataFrame) -> DataFrame:
     """One row per page view with its path (NULL paths left out)."""
-    return with_hits(raw, "type", "page.pagePath").select(F.explode(_page_paths()).alias("pagePath")).where("pagePath is not null")
+    return with_hits(raw, "type", "page.pagePath").select(F.explode(page_paths()).alias("pagePath")).where("pagePath is not null")
 
 
 # Report name -> transform over decoded sessions.
