@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from webkpi.llm.exact_dedup import drop_exact_copies, exact_copies
+from webkpi.llm.frequent import with_facts
 from webkpi.llm.licenses import LICENSE_WORD, PHRASES, TEMPLATES, scan_licenses
 from webkpi.llm.mixing import mix_sources, mixed_documents
 from webkpi.llm.packing import CAPACITIES, best_fit, pack_documents
@@ -71,6 +72,45 @@ def test_mix_meets_capped_targets(docs, rows):
     assert mixed_documents(docs).count() >= sum(r.taken // max(r.size, 1) for r in got)
 
 
+def redistributed(sizes, weights, epochs, max_epochs):
+    """Targets by handing the excess of capped sources to the others until none is above its cap."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    budget = min(epochs, max_epochs) * sum(sizes.values())
+    capped = set()
+    while True:
+        left = budget - sum(max_epochs * sizes[s] for s in capped)
+        shares = {s: left * weight[s] / sum(weight[o] for o in sizes if o not in capped) for s in sizes if s not in capped}
+        above = {s for s, share in shares.items() if share > max_epochs * sizes[s]}
+        if not above:
+            return shares | {s: max_epochs * sizes[s] for s in capped}
+        capped |= above
+
+
+def test_targets_follow_weights_and_missing_ids_meet_theirs(spark):
+    # Made up: one source has no ids at all, one repeats a single id.
+    rows = [(None, "w " * (i % 7 + 1), "a") for i in range(300)] + [(5, "w " * 4, "b") for _ in range(400)]
+    rows += [(1000 + i, "w " * 3, s) for s, n in (("c", 30), ("d", 200), (None, 500)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3, "text")
+    sizes = {}
+    for _, text, source in rows:
+        sizes[source] = sizes.get(source, 0) + len(text.split())
+    expected = redistributed(sizes, (3, 1, 2), 1.5, 2)
+    targets = {r.source_size: r.target for r in mix_sources(docs).collect()}
+    assert targets == {sizes[s]: pytest.approx(t) for s, t in expected.items()}
+    taken = {r.source: r.n for r in mixed_documents(docs).groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    assert all(abs(taken[s] - t) <= 7 for s, t in expected.items())
+
+
+def test_facts_of_frequent_keys(spark):
+    keys = ["hot"] * 3000 + [None] * 2000 + ["b"] * 3 + ["c"]
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i long, k string").repartition(5)
+    facts = spark.createDataFrame([("hot", 3000, "x"), ("b", 3, "y")], "k string, n long, fact string")
+    joined = with_facts(rows, facts, "k", "n", len(keys))
+    known = {"hot": (3000, "x"), "b": (3, "y")}
+    assert sorted(map(tuple, joined.collect())) == [(i, k, *known.get(k, (None, None))) for i, k in enumerate(keys)]
+
+
 def test_packing_places_every_word_once(docs, rows):
     got = pack_documents(docs, shard_pieces=40).collect()
     words = {i: len((t or "").split()) for i, t, *_ in rows}

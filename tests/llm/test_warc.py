@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import uuid
@@ -9,7 +10,7 @@ import zlib
 
 import pytest
 
-from webkpi.llm.warc import MAGIC, read_warc, write_warc
+from webkpi.llm.warc import _AS_THEY_ARE, MAGIC, read_warc, write_warc
 from webkpi.sources.workspace import new_run_dir
 
 
@@ -60,6 +61,27 @@ def test_false_magic_numbers_inside_members(spark, small_ranges, tmp_path):
     assert got == {i: payload for i, payload in enumerate(payloads)}
 
 
+def test_archives_from_elsewhere(spark, small_ranges, tmp_path):
+    """Files named .warc.gz with records of a crawler, read in byte ranges."""
+    expected = {}
+    with open(tmp_path / "crawl.warc.gz", "wb") as f:
+        for i in range(60):
+            html = f"<p>{i}</p>".encode() * 40 + random.Random(i).randbytes(300)
+            block, record_id = b"HTTP/1.1 200 OK\r\n\r\n" + html, uuid.UUID(int=i).urn
+            expected[record_id] = html
+            f.write(gzip.compress(
+                f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{record_id}>\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+                + block + b"\r\n\r\n"))
+    records = read_warc(spark, str(tmp_path))
+    got = {r.record_id: (r.page_id, r.payload) for r in records.collect()}
+    assert got == {i: (None, html) for i, html in expected.items()}
+    size = (tmp_path / "crawl.warc.gz").stat().st_size
+    assert spark.read.options(**_AS_THEY_ARE).text(str(tmp_path)).rdd.getNumPartitions() >= size // 3000
+    (tmp_path / "crawl.warc.gz").rename(tmp_path / "crawl.gz")
+    with pytest.raises(ValueError, match="rename"):
+        read_warc(spark, str(tmp_path))
+
+
 def test_empty_table(spark):
     path = new_run_dir(spark, "test")
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), path)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webkpi.llm.columns import lower_ascii, whole_text
+from webkpi.llm.frequent import with_facts
 from webkpi.sources.workspace import stage
 
 
@@ -74,9 +75,12 @@ def exact_copies(
         .drop("content")
     )
 
-    found = members.join(groups.where("group_size > 1"), "digest", "left")
     colliding = stage(groups.groupBy("digest").count().where("count > 1").select("digest"), "exact_dedup")
-    if not colliding.isEmpty():
+    copied = groups.where("group_size > 1")
+    if colliding.isEmpty():
+        found = with_facts(members, copied, "digest", "group_size", members.count())
+    else:
+        found = members.join(copied, "digest", "left")
         apart = texts.join(colliding, "digest", "left_semi")
         by_text = apart.groupBy("digest", "content").agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

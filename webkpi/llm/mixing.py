@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from webkpi.llm.columns import word_count
 from webkpi.sources.workspace import stage
 
-#: Documents of a source are put in seeded order by a 63-bit number, and summed in this many ranges of it.
-_RANGE_BITS = 10
+#: Documents of a source are put in seeded order by a number of this many bits.
+_PLACE_BITS = 63
 
 
 def source_targets(
@@ -75,7 +75,9 @@ def mixing_plan(
     source that holds most of the corpus does not meet in one task.
     """
     placed = sizes.select("source", "size", _place(F.col("doc_id"), seed).alias("place"))
-    placed = placed.withColumn("range", F.shiftright("place", 63 - _RANGE_BITS))
+    # As many ranges as documents in each: both grow with the root of the corpus.
+    range_bits = sizes.count().bit_length() // 2
+    placed = placed.withColumn("range", F.shiftright("place", _PLACE_BITS - range_bits) if range_bits else F.lit(0).cast("long"))
     ranges = stage(placed.groupBy("source", "range").agg(F.sum("size").alias("range_size")), "mixing")
     targets = source_targets(
         ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, epochs, max_epochs)
@@ -114,20 +116,28 @@ def _small(sources: DataFrame, most_rows: int = 100_000) -> DataFrame:
     return F.broadcast(sources) if sources.count() <= most_rows else sources
 
 
+def _unclear(ids: DataFrame) -> bool:
+    """Whether any ``doc_id`` is missing or repeated."""
+    return not ids.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+
+
 def mix_sources(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
     """What the mix takes of each row of ``docs`` (``doc_id``, ``text``, ``source``).
 
     Returns ``doc_id, size, source_size, target, taken``. ``size`` is the
     number of words, 0 for null and empty texts; ``taken`` is ``size`` times
     the document's repetitions, a whole number up to ``max_epochs``. A null
-    source is a source of its own. Rows that repeat a ``doc_id`` share their
-    place in the order. An empty table gives an empty result; other columns
-    are not read. ``plan`` is passed to :func:`mixing_plan`.
+    source is a source of its own. Where ids are missing or repeated, rows are
+    told apart by their number in the table. An empty table gives an empty
+    result; other columns are not read. ``plan`` is passed to
+    :func:`mixing_plan`.
     """
-    sizes = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing")
+    sizes = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                              F.monotonically_increasing_id().alias("number")), "mixing")
+    sizes = sizes.withColumnRenamed("doc_id", "own_id").withColumn("doc_id", F.col("number" if _unclear(sizes) else "own_id"))
     chosen = _small(mixing_plan(sizes, seed=seed, **plan).withColumnRenamed("source", "s"))
     return sizes.join(chosen, F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * _times(seed)).alias("taken"))
+        F.col("own_id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * _times(seed)).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
@@ -136,6 +146,9 @@ def mixed_documents(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
     Follows :func:`mix_sources`; documents taken 0 times are left out.
     """
     sizes = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing")
+    if _unclear(sizes):
+        rows = stage(docs.select(F.monotonically_increasing_id().alias("doc_id"), "source", "text", F.struct("*").alias("row")), "mixing")
+        return mixed_documents(rows, seed, **plan).select("row.*")
     chosen = _small(
         mixing_plan(sizes, seed=seed, **plan).select(F.col("source").alias("s"), "repeats", "last_place"))
     rows = docs.select("doc_id", "source", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))

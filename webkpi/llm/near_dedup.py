@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from webkpi.llm.columns import whole_text
 from webkpi.llm.components import connected_components
+from webkpi.llm.frequent import with_facts
 from webkpi.llm.shingles import Shingler, mixed
 from webkpi.sources.workspace import stage
 
@@ -144,7 +145,8 @@ def near_duplicates(
     """
     signed = stage(_signatures(docs, words), "near_dedup")
     # Equal sets go on as one text, that with the smallest id.
-    same = stage(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "near_dedup")
+    same = stage(signed.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "near_dedup")
     firsts = signed.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     buckets = firsts.where("n_shingles > 0").select(
         "doc_id", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "value"))
@@ -156,8 +158,9 @@ def near_duplicates(
         buckets.join(leaders.hint("merge"), ["band", "value"]).groupBy("group_id", "doc_id").agg(F.max("size").alias("size")),
         "near_dedup")
 
-    blocks = members.groupBy("group_id").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks"))
-    members = stage(members.join(blocks, "group_id").withColumn(
+    # Saved, as Spark then knows how few groups are so large, and leaves their members where they are.
+    cut = stage(members.groupBy("group_id").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks")).where("blocks > 1"), "near_dedup")
+    members = stage(members.join(cut, "group_id", "left").fillna(1, ["blocks"]).withColumn(
         "own_block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))), "near_dedup")
     everywhere = F.when(F.col("doc_id") == F.col("group_id"), F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = members.select("group_id", "doc_id", F.explode(
@@ -179,9 +182,9 @@ def near_duplicates(
 
     found = connected_components(links)
     same = same.join(found, same["first_id"] == found["node"], "left").select(
-        "set_id", F.coalesce("component", "first_id").alias("component"))
+        "set_id", "copies", F.coalesce("component", "first_id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return signed.drop("bands").join(same, "set_id", "left").select(
+    return with_facts(signed.drop("bands"), stage(same, "near_dedup"), "set_id", "copies", signed.count()).select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 

@@ -27,19 +27,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webkpi.llm.columns import whole_text
+from webkpi.llm.frequent import with_facts
 from webkpi.sources.workspace import stage
 
 #: How a gzip member begins: its magic number and the only compression method.
 MAGIC = b"\x1f\x8b\x08"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Spark unpacks files by the longest known ending that sorts next to their own. One that sorts just before .warc.gz
+#: and does not fit shields these archives, so that they are split into byte ranges.
+_AS_THEY_ARE = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"} | dict.fromkeys(
+    # The second name is that of the Hadoop client which comes with Spark.
+    ["io.compress.passthrough.extension", "org.apache.hadoop.shaded.io.compress.passthrough.extension"], ".varc.gz")
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 
 RECORD = pa.schema({
-    "page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
+    "record_id": pa.string(), "page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
     "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary(),
     "file": pa.string(), "block": pa.int64(), "part": pa.int64(), "piece": pa.binary(),
 })
-_RECORD_SQL = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+_RECORD_SQL = ("record_id string, page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                "payload_digest string, payload binary, file string, block long, part long, piece binary")
 
 
@@ -82,10 +88,10 @@ def write_warc(pages: DataFrame, path: str, least_revisit: int = 1000, date: str
                         F.octet_length(html).alias("size"))
     first = (
         rows.where(F.col("size") >= least_revisit).groupBy("digest")
-        .agg(F.max("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+        .agg(F.max("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
     )
     revisit = F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id"))
-    rows = rows.join(first, "digest", "left").withColumn("refers_to", revisit).drop("first_id")
+    rows = with_facts(rows, stage(first, "warc"), "digest", "copies", pages.count()).withColumn("refers_to", revisit).drop("first_id", "copies")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +120,8 @@ def _record(data: bytes, payloads: bool) -> dict | None:
     if kind not in ("response", "revisit"):
         return None
     http, _, payload = block[: int(fields["content-length"])].partition(b"\r\n\r\n")
-    record = {"page_id": _page_id(fields["warc-record-id"]), "url": fields.get("warc-target-uri"), "record_type": kind,
+    record_id = fields.get("warc-record-id", "")
+    record = {"record_id": record_id.strip("<>") or None, "page_id": _page_id(record_id), "url": fields.get("warc-target-uri"), "record_type": kind,
               "refers_to": _page_id(fields.get("warc-refers-to", ""))}
     if kind == "revisit":
         length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
@@ -181,19 +188,25 @@ def _joined(pieces: Iterable[tuple[str, int, int, bytes]], payloads: bool, last:
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The page records of the archives in ``path``, in tasks that each read a byte range.
 
-    Returns ``page_id, url, record_type, refers_to, payload_bytes,
+    Returns ``record_id, page_id, url, record_type, refers_to, payload_bytes,
     payload_digest, payload``: the size and the SHA-1 (hexadecimal) of the full
     payload, also for revisits, whose own ``payload`` is null. It is null for
-    all when ``payloads`` is false. Damaged members and records of other types
-    are skipped. Files whose names end in ``.gz`` are decompressed by Spark
-    itself, so archives from elsewhere need another ending.
+    all when ``payloads`` is false. ``page_id`` and ``refers_to`` are null in
+    archives that were not written by :func:`write_warc`. Damaged members and
+    records of other types are skipped. File names may end in ``.warc.gz``;
+    with any other ending in ``.gz``, Spark would unpack the file first, so
+    such a name is an error.
     """
+    files = spark.read.options(**_AS_THEY_ARE).option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
     lines = (
-        spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
-        .select(F.col("value").cast("binary").alias("piece"), F.col("_metadata.file_path").alias("file"),
+        files.select(F.col("value").cast("binary").alias("piece"), F.col("_metadata.file_path").alias("file"),
                 F.col("_metadata.file_block_start").alias("block"))
     )
 
+    unpacked = [name for name in files.inputFiles() if name.endswith(".gz") and not name.endswith(".warc.gz")]
+    if unpacked:
+        raise ValueError(f"rename {unpacked[0]} to end in .warc.gz")
+
     def batched(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for record in records:
