@@ -8,12 +8,13 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from webkpi.llm.exact_dedup import drop_exact_copies, exact_copies
 from webkpi.llm.frequent import with_facts
 from webkpi.llm.licenses import LICENSE_WORD, PHRASES, TEMPLATES, scan_licenses
 from webkpi.llm.mixing import mix_sources, mixed_documents
-from webkpi.llm.packing import CAPACITIES, best_fit, pack_documents
+from webkpi.llm.packing import CAPACITIES, best_fit, pack_documents, pack_tokens
 from webkpi.llm.quality import machine_score, score_quality
 from webkpi.llm.token_counts import count_tokens
 from webkpi.llm.toxicity import score_toxicity, without_toxic
@@ -128,6 +129,21 @@ def test_packing_places_every_word_once(docs, rows):
         assert end <= capacity and capacity in (512, 1024, 2048)
 
 
+def test_packing_by_tokens_fills_no_sequence_beyond_its_length(docs, rows):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = tokenizer.encode_batch([t or "" for _, t, *_ in rows], add_special_tokens=False)
+    tokens = {i: set(range(len(e.ids))) for (i, *_), e in zip(rows, encoded, strict=True)}
+    filled = {}
+    for r in pack_tokens(docs).collect():
+        piece = set(range(r.start, r.start + r.length))
+        assert piece <= tokens[r.doc_id]
+        tokens[r.doc_id] -= piece
+        if r.length:
+            filled[r.bin_id, r.bin_length] = filled.get((r.bin_id, r.bin_length), 0) + r.length
+    assert not any(tokens.values())
+    assert all(size <= capacity for (_, capacity), size in filled.items())
+
+
 def test_bins_open_at_the_length_that_pieces_fill_best():
     pieces = [2000, *[1000] * 4, *[500] * 4, *[24] * 4, *[12] * 4]
     assert sorted(best_fit(pieces, CAPACITIES)[2].tolist()) == [512] * 4 + [1024] * 4 + [2048]
@@ -231,6 +247,6 @@ def test_machine_score_equals_the_sum_over_pairs():
     assert machine_score(np.arange(6), x, 0.5, linear, v) == pytest.approx(0.5 + linear @ x + pairs)
 
 
-@pytest.mark.parametrize("operator", [exact_copies, drop_exact_copies, mix_sources, mixed_documents, pack_documents, scan_licenses, count_tokens])
+@pytest.mark.parametrize("operator", [exact_copies, drop_exact_copies, mix_sources, mixed_documents, pack_documents, pack_tokens, scan_licenses, count_tokens])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []

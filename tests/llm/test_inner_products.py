@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from webkpi.llm.inner_products import top_inner_products
+from webkpi.llm.inner_products import bands_to_meet, rows_by_reach, top_inner_products
 
 SCHEMA = "vec_id long, embedding array<double>, score string"
 
@@ -49,6 +49,26 @@ def test_repeated_query_rows_find_each_neighbour_once(spark):
     assert {r for r in search(spark, rows + rows[:1] * 3) if r[0] == 5} == expected
 
 
+def test_bands_of_short_vectors_are_skipped(spark):
+    queries = spark.createDataFrame([(1, 2.0), (2, 2.0), (3, 2.0)], "vec_id long, length double")
+    best = spark.createDataFrame([(1, 1, 9), (1, 2, 8), (2, 1, 9), (2, 2, 2), (3, 1, 9)], "query_id long, rank int, score long")
+    met = bands_to_meet(queries, best, [10.0, 4.0, 3.0, 0.5], k=2)
+    assert {r.vec_id: r.reach for r in met.collect()} == {1: 2, 2: 3, 3: 4}
+
+
+def test_queries_of_like_reach_share_rows():
+    assert rows_by_reach({2: 500, 4: 30, 5: 80, 9: 10}, tile_queries=100) == [(4, 9, 2), (2, 2, 5)]
+    assert rows_by_reach({3: 7}, tile_queries=100) == [(3, 3, 1)]
+    assert rows_by_reach({}, tile_queries=100) == []
+
+
+def test_long_and_equally_long_vectors(spark):
+    rng = random.Random(6)
+    rows = [(i, [rng.gauss(0, 1) * (50 if i % 30 == 0 else 0.1) for _ in range(20)], None) for i in range(400)]
+    rows += [(1000 + i, [1.0] + [0.0] * 19, "the same in a third of all rows") for i in range(200)]
+    assert search(spark, rows, tile_vectors=30, tile_queries=10) == brute_force(rows)
+
+
 def test_few_and_no_rows(spark):
     assert search(spark, [(5, [1.0, 0.5], None), (6, [-1.0, 0.0], None)]) == {(5, 1, 6, -1024 * 1024)}
     assert search(spark, []) == set()

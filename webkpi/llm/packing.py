@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webkpi.llm.columns import word_count
+from webkpi.llm.token_counts import count_tokens
 from webkpi.sources.workspace import stage
 
-#: Permitted sequence lengths in words, and what a sequence of each costs to train on: a fixed
-#: overhead of 32, its words, and for attention their square over 8,192. Shorter sequences are cheaper if they are full.
+#: Permitted sequence lengths in tokens, and what a sequence of each costs to train on: a fixed
+#: overhead of 32, its tokens, and for attention their square over 8,192. Shorter sequences are cheaper if they are full.
 CAPACITIES = {512: 576, 1024: 1184, 2048: 2592}
 
 
@@ -127,3 +128,12 @@ def pack_documents(
     empty = pieces.where("length = 0").select(
         "doc_id", "start", "length", *(F.lit(None).cast("long").alias(c) for c in ("bin_id", "bin_offset", "bin_length")))
     return full.groupBy("shard").applyInArrow(packed, columns).unionByName(empty)
+
+
+def pack_tokens(docs: DataFrame, tokenizer_file: str | None = None, costs: Mapping[int, float] = CAPACITIES) -> DataFrame:
+    """Pack each row of ``docs`` by its tokens, so that no sequence holds more of them than its length.
+
+    Returns what :func:`pack_documents` returns, with ``start, length`` counting the tokens of
+    ``tokenizer_file``; see :func:`webkpi.llm.token_counts.count_tokens` for its default.
+    """
+    return pack_documents(count_tokens(docs, tokenizer_file), costs, length=F.col("n_tokens"))

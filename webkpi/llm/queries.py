@@ -61,8 +61,8 @@ def licenses_per_document(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document lies in training sequences of 512, 1,024 and 2,048 words."""
-    return packing.pack_documents(_table(spark, folder, "documents"))
+    """Where every document lies in training sequences of 512, 1,024 and 2,048 tokens."""
+    return packing.pack_tokens(_table(spark, folder, "documents"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
