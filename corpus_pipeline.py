@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webkpi.llm.exact_dedup import drop_exact_copies
 from webkpi.llm.mixing import mixed_documents
 from webkpi.llm.near_dedup import drop_near_copies
-from webkpi.llm.packing import pack_documents
+from webkpi.llm.packing import pack_tokens
 from webkpi.llm.toxicity import without_toxic
 from webkpi.sources.workspace import stage
 
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return pack_documents(docs)
+    """Place the documents in training sequences, measured in tokens."""
+    return pack_tokens(docs)
 
 
 STAGES = [
