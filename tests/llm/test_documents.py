@@ -180,6 +180,37 @@ def test_quoted_licence_notices(spark):
                    3: [("mpl-2", 0, after), ("mit", after, after + size)], 4: [], 5: []}
 
 
+def labels_found(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.label for s in r.spans] for r in scan_licenses(docs).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_every_template_is_found_as_its_own_licence(spark):
+    assert labels_found(spark, [f"before it {text} and after" for text in TEMPLATES]) == [[t] for t in TEMPLATES.values()]
+
+
+def test_licences_beside_their_closest_relatives(spark):
+    cc = "This work is licensed under a Creative Commons Attribution{} License."
+    eclipse = "This program and the accompanying materials are made available under the terms of the Eclipse Public License {}"
+    use = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    expected = {
+        cc.format(" 3.0 United States"): ["cc-by"],
+        cc.format("-Noncommercial-Share Alike 3.0 Unported"): ["cc-by-nc-sa"],
+        cc.format("-NonCommercial 2.5"): ["cc-by-nc"],
+        cc.format("-NoDerivs 3.0 Unported"): ["cc-by-nd"],
+        eclipse.format("v1.0 which accompanies this distribution"): ["epl-1"],
+        eclipse.format("2.0 which is available at"): ["epl-2"],
+        f"{use}, provided that the above copyright notice and this permission notice appear in all copies.": ["isc"],
+        f"{use}.": [],  # without the condition it is another licence
+        "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.": ["cc0"],
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file)": ["bsl-1"],
+        "Distributed under the MIT Software License": [],
+        "This is free software released into the wild": [],
+    }
+    assert dict(zip(expected, labels_found(spark, expected), strict=True)) == expected
+
+
 def test_notices_of_related_licences_are_told_apart(spark):
     gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
            "Public License{} as published by the Free Software Foundation{}")
@@ -205,8 +236,6 @@ def test_notices_of_related_licences_are_told_apart(spark):
 
 
 def test_token_counts_equal_the_library(spark):
-    from tokenizers import Tokenizer
-
     rng = random.Random(1)
     parts = ["a", "'S", "ß", "é", "1", "²", "<|endoftext|>", "!", "\x1c", "\x00", " ", " ", "\n", "中", "İ", "Σ", "aaaa", "WORLD"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(2000)] + ["", "hello " * 5000]

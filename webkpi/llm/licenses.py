@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webkpi.llm.columns import lower_ascii, whole_text
+from webkpi.llm.license_texts import LICENSE_TEXTS
 
 #: Letters and digits in ASCII, and everything beyond it.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -38,8 +39,19 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: The notices that the licences ask to be put into works, with their labels.
-TEMPLATES = {
+#: What may follow "Attribution" in the name of a Creative Commons licence, and its label.
+_CREATIVE_COMMONS = {
+    "": "cc-by",
+    "-ShareAlike": "cc-by-sa",
+    "-NoDerivatives": "cc-by-nd",
+    "-NonCommercial": "cc-by-nc",
+    "-NonCommercial-ShareAlike": "cc-by-nc-sa",
+    "-NonCommercial-NoDerivatives": "cc-by-nc-nd",
+}
+_CREATIVE_COMMONS_VERSIONS = ["1.0 Generic", "2.0 Generic", "2.5 Generic", "3.0 Unported", "4.0 International"]
+
+#: Whole licences, and the notices that they ask to be put into works, with their labels.
+TEMPLATES = LICENSE_TEXTS | {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the \"Software\"), to deal in the Software without restriction": "mit",
     "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
@@ -61,21 +73,33 @@ TEMPLATES = {
     "licensed under the GNU Affero General Public License": "agpl",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met": "bsd",
-    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
-    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
-    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
-    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License":
-        "cc-by-nc-sa",
-    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License":
-        "cc-by-nc-nd",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "This is free and unencumbered software released into the public domain": "unlicense",
+    "Distributed under the Boost Software License, Version 1.0": "bsl-1",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, "
+    "execute, and transmit the Software": "bsl-1",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0":
+        "epl-1",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0":
+        "epl-2",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0":
+        "epl-2",
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+    "work": "cc0",
+} | {
+    f"This work is licensed under a Creative Commons Attribution{more} {version} License": label
+    for more, label in _CREATIVE_COMMONS.items() for version in _CREATIVE_COMMONS_VERSIONS
 }
 
-#: What tells a licence from its relatives, in words parted by single blanks. The Lesser licence was first named Library.
+#: What tells a licence from its relatives, in words parted by single blanks. The Lesser licence was first named Library;
+#: the BSD licence with three clauses protects names.
 _VARIANTS = [re.compile(rf"\b{words}") for words in (
-    "(?:lesser|library) general", "affero general", "share ?alike", "non ?commercial", "no ?deriv")]
-_VERSION = re.compile(r"\bv(?:ersion)? ?(\d+)\b")
+    "(?:lesser|library) general", "affero general", "share ?alike", "non ?commercial", "no ?deriv",
+    "neither the names?")]
+_VERSION = re.compile(r"\b(?:v(?:ersion)?|public license) ?(\d+)\b")
 
 
 def _variants(words: list[str]) -> tuple[list[bool], set[str]]:
@@ -224,7 +248,7 @@ class LicenseScanner:
             variant, versions = self.variants[number]
             named, named_versions = _variants(words[start:end])
             if named == variant and versions <= named_versions and not any(
-                start < b and a < end and variant == self.variants[n][0]
+                start < b and a < end and (variant == self.variants[n][0] or a <= start and end <= b)
                 and f"{labels[n]}-".startswith(f"{labels[number]}-") for n, a, b, _ in kept
             ):
                 kept.append(span)
