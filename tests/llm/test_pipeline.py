@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
 from webkpi.llm.exact_dedup import drop_exact_copies
@@ -55,10 +57,15 @@ def test_filters_take_what_was_planted_and_nothing_else(spark, planted, tmp_path
     assert set(ids) - copies == {r[0] for r in rows} - toxic - copies
     assert all(len(group & set(ids)) == 1 for group in groups)
 
+    mixed = [r.text for r in STAGES[3][1](spark, left, folder).collect()]
+    size = sum(len(rows[i][1].split()) for i in ids)
+    assert sum(len(text.split()) for text in mixed) == pytest.approx(1.5 * size, abs=400)
+
     packed = run(spark, folder).collect()
     assert {r.doc_id for r in packed} <= set(ids)
-    size = sum(len(rows[i][1].split()) for i in ids)
-    assert sum(r.length for r in packed) == pytest.approx(1.5 * size, abs=400)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokens = sum(len(e.ids) for e in tokenizer.encode_batch(mixed, add_special_tokens=False))
+    assert sum(r.length for r in packed) == tokens
 
 
 def test_copies_are_dropped_by_row_where_ids_repeat_or_are_missing(spark):
