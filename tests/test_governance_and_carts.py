@@ -12,6 +12,7 @@ import pytest
 from tests.conftest import data_root
 from tests.test_session_jobs import _action, _hits, _rows, _same, _totals, _whole
 from webkpi import jobs
+from webkpi.sources.store import VersionedFolder
 
 EXPORTS = ["visit_batch_01", "visit_batch_02", "visit_batch_03"]
 
@@ -77,9 +78,10 @@ def test_expired_visitors_leave_no_trace(spark, folder, tmp_path):
         expected.append((name, len(rows) - len(removed), len(removed), len(set(removed))))
     for _ in range(2):  # a rerun replaces the saved tables
         _same(jobs.expire_inactive_visitors(spark, folder, out), expected)
+    saved = VersionedFolder(spark, out).path()
     for name, rows in tables.items():
         kept = [tuple(v for k, v in r.items() if k != "batch") for r in rows if _visitor(r["fullVisitorId"]) not in expired]
-        assert Counter(tuple(r.values()) for r in ds.dataset(f"{out}/{name}", format="parquet", exclude_invalid_files=True).to_table().to_pylist()) == Counter(kept)
+        assert Counter(tuple(r.values()) for r in ds.dataset(f"{saved}/{name}", format="parquet", exclude_invalid_files=True).to_table().to_pylist()) == Counter(kept)
 
 
 def test_abandoned_carts(spark, folder):

@@ -263,11 +263,13 @@ def test_custom_dimensions(spark, folder):
 
 def test_content_reports_from_one_decoding_pass(spark, folder):
     from webkpi.plans.content import CONTENT_REPORTS, run_content_reports
+    from webkpi.sources.store import VersionedFolder
     from webkpi.sources.workspace import new_run_dir
 
     out = new_run_dir(spark, "test_content_reports")
     manifest = {r.report: r.row_count for r in run_content_reports(spark, jobs.raw_sessions(spark, folder), out).collect()}
     assert list(manifest) == list(CONTENT_REPORTS)
+    out = VersionedFolder(spark, out).path()
     for name in CONTENT_REPORTS:
         saved = Counter(repr(tuple(r)) for r in spark.read.parquet(f"{out}/{name}").collect())
         single = Counter(repr(tuple(r)) for r in getattr(jobs, name)(spark, folder).collect())

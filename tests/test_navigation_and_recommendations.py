@@ -10,6 +10,7 @@ from tests.conftest import data_root
 from tests.test_session_jobs import _action, _hits, _products, _rows, _same
 from webkpi import jobs
 from webkpi.plans import merchandising, recommendations
+from webkpi.sources.store import VersionedFolder
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -61,7 +62,7 @@ def test_recommendations_are_new_to_the_visitor(spark, folder, tmp_path):
         assert len(set(skus)) == len(skus) and not set(skus) & viewed[visitor] and set(skus) <= catalog
         scores = [ranked[rank][1] for rank in sorted(ranked)]
         assert scores == sorted(scores, reverse=True)
-    quality = {r.method: (r.held_back, r.found) for r in spark.read.parquet(str(tmp_path / "out/quality")).collect()}
+    quality = {r.method: (r.held_back, r.found) for r in spark.read.parquet(VersionedFolder(spark, str(tmp_path / "out")).path() + "/quality").collect()}
     assert quality.keys() == {"recommended", "most viewed"}
     assert {n for n, _ in quality.values()} == {sum(len(skus) > 1 for skus in viewed.values())}
 

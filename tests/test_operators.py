@@ -141,12 +141,12 @@ def test_merge_rewrites_only_the_weeks_of_the_export(spark, sf01):
     recent = load_session_batches(spark, sf01, (3,))
     weeks = {r.visitId // (7 * 86400) for r in recent.collect()}
     # A merge that stopped before its commit: the old state stays, and the next merge takes its place.
-    write_text(spark, f"{store.root}/v=00000001/range=1/part-0.parquet", "cut off")
+    write_text(spark, f"{store.new_path()}/range=1/part-0.parquet", "cut off")
     assert Counter(map(tuple, store.read().collect())) == before
     assert apply_batches(store, recent) == 1
-    written = {n for n in list_children(spark, f"{store.root}/v=00000001") if n.startswith("range=")}
+    written = {n for n in list_children(spark, store.path(1)) if n.startswith("range=")}
     assert written == {f"range={w}" for w in weeks} and len(weeks) < 5
-    assert len(list_children(spark, f"{store.root}/v=00000000")) > 50
+    assert len(list_children(spark, store.path(0))) > 50
     assert Counter(map(tuple, store.read(version=0).collect())) == before
     after = Counter(map(tuple, store.read().collect()))
     assert {row for row in before if row[11] // (7 * 86400) not in weeks} <= after.keys()

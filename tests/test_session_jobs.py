@@ -19,6 +19,7 @@ from webkpi.plans.scorecard import REPORTS, refresh_scorecard
 from webkpi.plans.warehouse import load_warehouse
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources.reports import read_report_csv
+from webkpi.sources.store import VersionedFolder
 from webkpi.sources.workspace import stage
 
 
@@ -208,13 +209,17 @@ def test_refresh_tells_empty_names_from_missing_ones(spark, tmp_path):
 
 
 def _saved_reports(spark, folder):
+    folder = VersionedFolder(spark, folder).path()
     return {name: Counter(map(tuple, read_report_csv(spark, f"{folder}/{name}", REPORT_SCHEMAS[name]).collect())) for name in REPORTS}
 
 
 @pytest.mark.parametrize("job", [jobs.scorecard_reports, jobs.scorecard_refresh_changes])
 def test_rerun_after_a_stop_replaces_every_report(spark, folder, tmp_path, monkeypatch, job):
     fresh, reused = str(tmp_path / "fresh"), str(tmp_path / "reused")
+    (tmp_path / "reused").mkdir()
+    (tmp_path / "reused/notes.txt").write_text("not the job's own")
     job(spark, f"{data_root()}/sf0.001", reused)  # reports of other sessions
+    earlier = _saved_reports(spark, reused)
 
     def stopped(_):
         raise RuntimeError("stopped midway")
@@ -222,10 +227,12 @@ def test_rerun_after_a_stop_replaces_every_report(spark, folder, tmp_path, monke
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped midway"):
         patched.setitem(REPORTS, "visits_by_year", ("customers", stopped))
         job(spark, folder, reused)
+    assert _saved_reports(spark, reused) == earlier
     job(spark, folder, reused)
     job(spark, folder, fresh)
     saved = _saved_reports(spark, reused)
     assert saved == _saved_reports(spark, fresh) and all(saved.values())
+    assert (tmp_path / "reused/notes.txt").read_text() == "not the job's own"
 
 
 def test_merge_moves_hits_once_and_warehouse_rewrites_them_once(spark, folder, tmp_path, monkeypatch):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -60,3 +62,13 @@ def test_command_line_runs_a_job(spark, sf01):
     out = new_run_dir(spark, "test_cli") + "/visits"
     main(["job", "visits_by_year", "--input", sf01, "--output", out])
     assert _bag(spark.read.parquet(out)) == _bag(jobs.visits_by_year(spark, sf01))
+
+
+@pytest.mark.parametrize("form", [[], ["--csv"]])
+def test_command_line_leaves_an_existing_folder_alone(spark, sf01, tmp_path, form):
+    from webkpi.__main__ import main
+
+    (tmp_path / "notes.txt").write_text("not the job's own")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(["job", "visits_by_year", "--input", sf01, "--output", str(tmp_path), *form])
+    assert [p.name for p in tmp_path.iterdir()] == ["notes.txt"]

@@ -6,8 +6,9 @@
 On a cluster, submit the same file: ``spark-submit webkpi/__main__.py
 scorecard ...`` with the package importable on the Spark driver (the Python
 steps ship their own code to the executors). ``scorecard`` saves the
-nine CSV reports under ``--output`` and prints the manifest; ``job`` saves
-the job's result as Parquet (or CSV with ``--csv``) under ``--output``.
+nine CSV reports under ``--output``, where they replace those of earlier runs,
+and prints the manifest and their folder; ``job`` saves the job's result as
+Parquet (or CSV with ``--csv``) in ``--output``, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from webkpi import jobs
 from webkpi.plans.scorecard import run_scorecard
 from webkpi.sources.batches import batch_paths, load_batches
 from webkpi.sources.reports import write_report_csv
+from webkpi.sources.store import VersionedFolder
 
 
 def _job_names() -> list[str]:
@@ -53,12 +55,13 @@ def main(argv: list[str] | None = None) -> None:
             paths = [p.removesuffix(".parquet") + ".csv" for p in paths]
         raw = load_batches(spark, paths, fmt=args.format, with_batch=False)
         run_scorecard(spark, raw, args.output).show(truncate=False)
+        print(VersionedFolder(spark, args.output).path())
     else:
         result = getattr(jobs, args.name)(spark, args.input)
         if args.csv:
             write_report_csv(result, args.output)
         else:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -22,7 +22,7 @@ from webkpi.plans import (
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources import batches as src
 from webkpi.sources import reports as rep
-from webkpi.sources.store import RangedTable, VersionedTable
+from webkpi.sources.store import RangedTable, VersionedFolder, VersionedTable
 from webkpi.streaming import jobs as streaming
 from webkpi.sources.workspace import new_run_dir, path_exists, stage
 
@@ -633,10 +633,13 @@ def frequent_page_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save ten products for each visitor, and how often such recommendations are right; return the first.
 
-    The tables are ``recommendations`` and ``quality`` under ``out_dir`` or, without it, a new folder.
+    The tables ``recommendations`` and ``quality`` lie in ``VersionedFolder(spark, out_dir).path()``,
+    where they replace earlier ones; without ``out_dir``, each run has a folder of its own.
     """
-    out = out_dir or new_run_dir(spark, "product_recommendations")
+    saved = VersionedFolder(spark, out_dir or new_run_dir(spark, "product_recommendations"))
+    out = saved.new_path()
     views = stage(recommendations.product_views(raw_sessions(spark, source_dir)), "product_views")
-    recommendations.recommendation_quality(views).write.mode("overwrite").parquet(f"{out}/quality")
-    recommendations.product_recommendations(views).write.mode("overwrite").parquet(f"{out}/recommendations")
+    recommendations.recommendation_quality(views).write.parquet(f"{out}/quality")
+    recommendations.product_recommendations(views).write.parquet(f"{out}/recommendations")
+    saved.publish(out)
     return spark.read.parquet(f"{out}/recommendations")

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from webkpi.functions.measures import rounded_ratio, whole_int
 from webkpi.functions.urls import SEARCH_PREFIX, search_terms
 from webkpi.operators.decode import parse_hits, parse_totals
+from webkpi.sources.store import VersionedFolder
+from webkpi.sources.workspace import stage
 
 
 SESSION_KEYS = ["fullVisitorId", "visitId", "visitStartTime"]
@@ -219,18 +221,20 @@ def run_content_reports(spark: SparkSession, raw: DataFrame, out_dir: str) -> Da
 
     The decoded sessions are saved first (the only pass over the hit text);
     the ten reports then read that table and are written as concurrent jobs.
-    Manifest columns: report and row_count (rows saved).
+    They replace earlier ones together, and lie in
+    ``VersionedFolder(spark, out_dir).path()``. Manifest columns: report and
+    row_count (rows saved).
     """
-    out = out_dir.rstrip("/")
-    decoded_path = f"{out}/_decoded_sessions"
-    decoded_sessions(raw).write.mode("overwrite").parquet(decoded_path)
-    decoded = spark.read.parquet(decoded_path)
+    reports = VersionedFolder(spark, out_dir)
+    out = reports.new_path()
+    decoded = stage(decoded_sessions(raw), "content_reports")
 
     def save(name: str) -> None:
-        CONTENT_REPORTS[name](decoded).write.mode("overwrite").parquet(f"{out}/{name}")
+        CONTENT_REPORTS[name](decoded).write.parquet(f"{out}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(CONTENT_REPORTS)) as pool:
         list(pool.map(save, CONTENT_REPORTS))
+    reports.publish(out)
     saved = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("report")) for name in CONTENT_REPORTS]
     counted = saved[0]
     for df in saved[1:]:

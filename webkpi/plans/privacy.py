@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webkpi.functions.measures import one_spelling
+from webkpi.sources.store import VersionedFolder
 
 
 def _month() -> Column:
@@ -24,9 +25,11 @@ def expire_inactive_visitors(tables: dict[str, DataFrame], out_dir: str, months:
     without a visitor. Other rows are saved unchanged.
 
     The ids removed are found anew by every step that needs them and saved
-    nowhere. Earlier tables under ``out_dir`` are replaced, so a rerun after a
-    stop completes them; they cannot be the input. Returns ``table_name,
-    rows_kept, rows_removed, visitors_removed``.
+    nowhere. The tables lie in ``VersionedFolder(spark, out_dir).path()``,
+    where they replace earlier ones together. Nothing is deleted: the input,
+    and whatever else lies under ``out_dir``, still hold the visitors until
+    their owner deletes them. Returns ``table_name, rows_kept, rows_removed,
+    visitors_removed``.
     """
     visits = reduce(DataFrame.union, [
         rows.select(F.lit(name).alias("table_name"), one_spelling("fullVisitorId").alias("visitor"), _month().alias("month"))
@@ -42,8 +45,11 @@ def expire_inactive_visitors(tables: dict[str, DataFrame], out_dir: str, months:
         F.count_if(gone).alias("visitors_removed"))
     spark = visits.sparkSession
     report = {r.table_name: tuple(r) for r in counts.collect()}  # one row per table
+    saved = VersionedFolder(spark, out_dir)
+    out = saved.new_path()
     for name, rows in tables.items():
         kept = rows.join(expired, one_spelling(rows["fullVisitorId"]) == expired["visitor"], "left_anti")
-        kept.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        kept.write.parquet(f"{out}/{name}")
+    saved.publish(out)
     return spark.createDataFrame([report.get(name, (name, 0, 0, 0)) for name in tables],
                                  "table_name string, rows_kept bigint, rows_removed bigint, visitors_removed bigint")

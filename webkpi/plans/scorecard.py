@@ -11,8 +11,9 @@
 4. Read each saved report back with its declared schema and count its rows
    for the manifest.
 
-Rerunning the job rewrites every report, so after a stop a rerun leaves all
-nine complete and current.
+The nine reports replace earlier ones together, once all are saved
+(:class:`webkpi.sources.store.VersionedFolder`). After a stop the earlier nine
+stay current until a rerun is complete.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from webkpi.operators.sessions import session_facts
 from webkpi.plans import kpis
 from webkpi.schemas import REPORT_SCHEMAS
 from webkpi.sources.reports import read_report_csv, write_report_csv
+from webkpi.sources.store import VersionedFolder
 from webkpi.sources.workspace import stage
 
 # Report name -> (scorecard perspective, transform over the staged session facts).
@@ -58,13 +60,15 @@ def stage_facts(raw: DataFrame) -> DataFrame:
 def run_scorecard(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Compute and save the nine reports under ``out_dir``, replacing earlier ones; return the manifest.
 
-    Manifest columns: perspective, report and row_count (rows saved).
+    ``VersionedFolder(spark, out_dir).path()`` is where they lie. Manifest
+    columns: perspective, report and row_count (rows saved).
     """
     return _save_reports(spark, stage_facts(raw), out_dir)
 
 
 def _save_reports(spark: SparkSession, staged: DataFrame, out_dir: str) -> DataFrame:
-    out = out_dir.rstrip("/")
+    reports = VersionedFolder(spark, out_dir)
+    out = reports.new_path()
 
     def save(name: str) -> None:
         write_report_csv(REPORTS[name][1](staged), f"{out}/{name}")
@@ -73,6 +77,7 @@ def _save_reports(spark: SparkSession, staged: DataFrame, out_dir: str) -> DataF
     # Spark run their stages side by side instead of one after another.
     with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
         list(pool.map(save, REPORTS))
+    reports.publish(out)
     saved = [
         read_report_csv(spark, f"{out}/{name}", REPORT_SCHEMAS[name]).select(
             F.lit(perspective).alias("perspective"), F.lit(name).alias("report"))

@@ -62,9 +62,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (overwriting), through the cluster's file system."""
+    """Write a small new file through the cluster's file system."""
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
