@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.conftest import data_root
-from webkpi.functions.literals import literal_to_json
+from webkpi.functions.literals import literal_to_json, python_literal_to_json
 
 
 def python_value(text):
@@ -82,3 +82,12 @@ def test_matches_python_parser_on_every_exported_row():
                 assert out is None or json.loads(out) == expected
             else:
                 assert out is not None and json.loads(out) == expected
+
+
+@pytest.mark.parametrize("lists_only, expected", [(False, "{}"), (True, None)])
+def test_column_reaches_python_few_texts_at_a_time(spark, lists_only, expected):
+    texts = spark.createDataFrame([("{}",), ("[1, ]",), ("[1",), (None,)], "text string")
+    found = texts.select(python_literal_to_json("text", lists_only))
+    assert [r[0] for r in found.collect()] == [expected, "[1]", None, None]
+    # Arrow batches hold thousands of rows, whose long texts would all be in memory together.
+    assert "BatchEvalPython" in found._jdf.queryExecution().executedPlan().toString()

@@ -242,7 +242,7 @@ def test_merge_moves_hits_once_and_warehouse_rewrites_them_once(spark, folder, t
     rewrites = []
 
     def watched(df, job):
-        rewrites.append(df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython"))
+        rewrites.append(df._jdf.queryExecution().executedPlan().toString().count("EvalPython"))
         return stage(df, job)
 
     monkeypatch.setattr("webkpi.plans.warehouse.stage", watched)
