@@ -13,7 +13,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import percent
 from webkpi import jobs
-from webkpi.operators.dedup import latest_versions
+from webkpi.operators.dedup import by_session, latest_versions
 from webkpi.plans import governance
 from webkpi.plans.scorecard import REPORTS, refresh_scorecard
 from webkpi.plans.warehouse import load_warehouse
@@ -253,3 +253,11 @@ def test_merge_moves_hits_once_and_warehouse_rewrites_them_once(spark, folder, t
 def test_partition_count_changes_no_result(spark, folder):
     assert jobs.decode_hits(spark, folder, partitions=5).rdd.getNumPartitions() == 5
     _same(jobs.page_views_by_path(spark, folder, partitions=5), map(tuple, jobs.page_views_by_path(spark, folder).collect()))
+
+
+def test_merging_deals_a_bounded_number_of_rows_to_each_task(spark, folder):
+    rows = jobs.all_batches(spark, folder)
+    dealt = by_session(rows, task_rows=20)
+    assert dealt.rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, -(-rows.count() // 20))
+    plan = latest_versions(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan

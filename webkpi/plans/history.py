@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webkpi.operators.dedup import SESSION_KEY
+from webkpi.operators.dedup import SESSION_KEY, by_session
 from webkpi.plans.merge import WEEK_SECONDS
 from webkpi.schemas import RAW_COLUMNS, RAW_SCHEMA
 from webkpi.sources.store import RangedTable
@@ -41,7 +41,7 @@ def apply_export(history: RangedTable, rows: DataFrame, export: int) -> None:
     incoming = rows.select(none.alias("valid_from"), none.alias("valid_to"), *RAW_COLUMNS, F.lit(True).alias("arrives"))
     replaced = F.col("fullVisitorId").isNotNull() & F.max("arrives").over(Window.partitionBy(*SESSION_KEY))
     versions = (
-        held.unionByName(incoming).withColumn("replaced", replaced)
+        by_session(held.unionByName(incoming)).withColumn("replaced", replaced)
         .groupBy(*RAW_COLUMNS, "replaced").agg(F.min("valid_from").alias("since"), F.max("arrives").alias("arrives"))
         .select(F.coalesce("since", F.lit(export)).alias("valid_from"),
                 F.when(F.col("replaced") & ~F.col("arrives"), export).alias("valid_to"), *RAW_COLUMNS))
