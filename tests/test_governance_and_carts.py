@@ -12,6 +12,7 @@ import pytest
 from tests.conftest import data_root
 from tests.test_session_jobs import _action, _hits, _rows, _same, _totals, _whole
 from webkpi import jobs
+from webkpi.plans.privacy import _without
 from webkpi.sources.store import VersionedFolder
 
 EXPORTS = ["visit_batch_01", "visit_batch_02", "visit_batch_03"]
@@ -108,3 +109,12 @@ def test_abandoned_carts(spark, folder):
                 for key, (_, action, name, price, day) in last.items() if action in ("3", "5")]
     assert expected
     _same(jobs.abandoned_carts(spark, folder), expected)
+
+
+def test_expiry_sorts_no_rows(spark):
+    rows = spark.createDataFrame([("07", "a"), ("8", "b"), (None, "c")], "fullVisitorId string, hits string")
+    expired = spark.createDataFrame([("7", True)], "visitor string, expired boolean")
+    kept = _without(rows, expired)
+    assert sorted(r.hits for r in kept.collect()) == ["b", "c"]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan

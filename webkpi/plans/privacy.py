@@ -16,6 +16,11 @@ def _month() -> Column:
     return (F.floor(F.col("date") / 10_000) * 12 + F.floor(F.col("date") / 100) % 100).cast("int")
 
 
+def _without(rows: DataFrame, expired: DataFrame) -> DataFrame:
+    """``rows`` of other visitors; tasks hold only the expired ids in memory, and whole rows pass by unsorted."""
+    return rows.join(expired.hint("shuffle_hash"), one_spelling(rows["fullVisitorId"]) == expired["visitor"], "left_anti")
+
+
 def expire_inactive_visitors(tables: dict[str, DataFrame], out_dir: str, months: int = 14) -> DataFrame:
     """Save ``tables`` under ``out_dir`` without visitors whose last month lies more than ``months`` before the latest.
 
@@ -48,8 +53,7 @@ def expire_inactive_visitors(tables: dict[str, DataFrame], out_dir: str, months:
     saved = VersionedFolder(spark, out_dir)
     out = saved.new_path()
     for name, rows in tables.items():
-        kept = rows.join(expired, one_spelling(rows["fullVisitorId"]) == expired["visitor"], "left_anti")
-        kept.write.parquet(f"{out}/{name}")
+        _without(rows, expired).write.parquet(f"{out}/{name}")
     saved.publish(out)
     return spark.createDataFrame([report.get(name, (name, 0, 0, 0)) for name in tables],
                                  "table_name string, rows_kept bigint, rows_removed bigint, visitors_removed bigint")
