@@ -40,6 +40,15 @@ def test_raw_batches_survive_a_csv_round_trip(spark):
     assert any(i.startswith("0") for i in ids)
 
 
+def test_csv_files_can_be_compressed_and_cut(spark):
+    rows = spark.range(25).selectExpr("cast(id as string) as campaign", "id as count").coalesce(1)
+    path = new_run_dir(spark, "test_compressed_csv") + "/r"
+    write_report_csv(rows, path, compression="gzip", file_rows=10)
+    back = read_report_csv(spark, path, REPORT_SCHEMAS["visits_by_campaign"])
+    assert _bag(back) == _bag(rows)
+    assert len(back.inputFiles()) == 3 and all(f.endswith(".csv.gz") for f in back.inputFiles())
+
+
 def test_report_csv_round_trip_keeps_awkward_names(spark):
     names = ['Sale "A", EU', " leading", "trailing ", "pipe | name", "Café ☕", "(direct)", "2", "", "two\nlines", "a\r\nb", "\n"]
     df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "campaign string, count bigint")
