@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from webkpi.llm.licenses import LICENSE_WORD, PHRASES, TEMPLATES, scan_licenses
 from webkpi.llm.mixing import mix_sources, mixed_documents
 from webkpi.llm.packing import CAPACITIES, best_fit, pack_documents, pack_tokens
 from webkpi.llm.quality import machine_score, score_quality
-from webkpi.llm.token_counts import count_tokens
+from webkpi.llm.token_counts import PLAIN, TokenCounter, count_tokens
 from webkpi.llm.toxicity import score_toxicity, without_toxic
 
 SCHEMA = "doc_id long, text string, source string, size string, kept int"
@@ -245,6 +246,24 @@ def test_token_counts_equal_the_library(spark):
     assert [r.n_tokens for r in sorted(got)] == expected
 
 
+def test_plain_characters_are_cut_as_the_library_does():
+    plain = filter(re.compile(f"[{PLAIN}]").match, map(chr, range(0xD800)))
+    texts = [f"a{c}{c}b 1{c}2 {c}" for c in plain] + ["I'M 'd'accord x'REy '", "blanks at the end "]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    expected = [len(e) for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    with open(path, encoding="utf-8") as f:
+        assert TokenCounter(f.read()).count(pa.array(texts)).tolist() == expected
+
+
+def test_a_word_is_merged_once_whatever_surrounds_it(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        counter = TokenCounter(f.read())
+    merge, merged = counter.merger.count, []
+    monkeypatch.setattr(counter.merger, "count", lambda symbols, starts: merged.append(len(starts)) or merge(symbols, starts))
+    assert counter.count(pa.array(["hello, Hello. HELLO", "(hello) hello,"])).tolist() == [5, 5]
+    assert merged == [5]  # the word and four marks
+
+
 def test_classifiers_on_made_up_labels(spark):
     """Texts with a made-up insult are toxic; texts that repeat one word are of poor quality."""
     rng = random.Random(9)
