@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import json
+import sys
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,6 +42,24 @@ def test_known_cases(text, expected):
     assert literal_to_json(text) == expected
 
 
+@pytest.mark.parametrize("text, expected", [
+    # Colons and keywords inside strings are no pairs and no values; quotes of either kind may stand beside each other.
+    ("[{'a: b': 'true: null', 'c': \"NaN's: \"}, {}]", '[{"a: b":"true: null","c":"NaN\'s: "},{}]'),
+    ("[{'a': 'say \"x\"', \"b's\": '', '': None}]", '[{"a":"say \\"x\\"","b\'s":"","":null}]'),
+    # Keys that are written differently, but are equal, are repeats; so are those of an inner object only.
+    ("[{'\\x61': 1, 'b': ':', 'a': 2}]", '[{"a":2,"b":":"}]'),
+    ("[{'a': 1}, {'a': [{'b': 1, \"b\": 2.0}]}]", '[{"a":1},{"a":[{"b":2.0}]}]'),
+    ("[{'a': 'raw\ttab'}]", '[{"a":"raw\\u0009tab"}]'),
+    ("[True, 'a' 'b']", None),
+    ("[b'a']", None),
+    ("[Truefalse]", None),
+    ("[{'a': 1, 'a': nan}]", None),
+    ("", None),
+])
+def test_strings_keys_and_words_in_odd_places(text, expected):
+    assert literal_to_json(text) == expected
+
+
 @pytest.mark.parametrize("text", [
     None, "junk", "print(1)", "[{'a': 'b'", "[1 2]", "[,]", "[1 + 2]", "[x]", "__import__('os')",
     "[{'a': f(1)}]", "(1, 2)", "[true]", "[null]", "[NaN]", "[Infinity]", "[{'a': -Infinity}]",
@@ -50,6 +69,20 @@ def test_invalid_or_foreign_text_gives_none(text):
     assert literal_to_json(text) is None
 
 
+def test_plain_strings_are_rewritten_in_bulk():
+    def calls(text):
+        seen = []
+        sys.setprofile(lambda frame, event, arg: seen.append(frame.f_code.co_name) if event == "call" else None)
+        try:
+            literal_to_json(text)
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    hit = {"type": "PAGE", "page": {"pagePath": "/home"}, "isExit": None}
+    assert calls(repr([hit] * 500)) == calls(repr([hit]))
+
+
 _scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(max_size=12))
 _values = st.recursive(
     _scalars,

Rewrite hits text with less work per string

Symptom: raw_session_validation spends most of its CPU time in Python, where hits are rewritten from Python literals to JSON.
Evidence: over 161,712 session rows, 3,623 of its 4,179 CPU seconds per GB were Python's. Every string of a hit went through a function call of its own, every word was tested at every character, and every object was built twice to find repeated keys.
Fix: plain single-quoted strings are now taken over as they are in one pass, only the others are rewritten one by one. The JSON parser refuses foreign words, and repeated keys show up as fewer entries than colons.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1207 -> 942 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 84 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7073 -> 4084 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 244 -> 152 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1344 -> 919 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 90 -> 61 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -30,18 +30,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A quoted string token in either quote style, with backslash escapes.
+# A quoted string token in either quote style, with backslash escapes. Most strings are single-quoted and plain: the first
+# group is their inside, which JSON has just so. The second group is any other token, quotes included.
 _STRINGS = re.compile(
-    r"""('[^'\\\n]*(?:\\(?:.|\n)[^'\\\n]*)*'|"[^"\\\n]*(?:\\(?:.|\n)[^"\\\n]*)*")"""
+    r"""'([^'"\\\x00-\x1f]*)'|('[^'\\\n]*(?:\\(?:.|\n)[^'\\\n]*)*'|"[^"\\\n]*(?:\\(?:.|\n)[^"\\\n]*)*")"""
 )
-_NEEDS_WORK = re.compile(r'["\\\x00-\x1f]').search
 _TO_ESCAPE = re.compile(r'[\x00-\x1f"\\]')
 # Two values separated only by blanks, such as "1 2", are not a literal.
 _GLUED = re.compile(r"[\w.]\s+[\w.+\-]").search
 # A trailing comma after a value (a string is marked by the NUL separator).
 _TRAILING_COMMA = re.compile(r"(?<=[\]}\w.\x00]),(?=[\]}])")
-# A bare word that is not one of the three keywords; the exponent of a number is none.
-_FOREIGN_WORD = re.compile(r"(?<![\w.])(?!(?:True|False|None)(?!\w))[^\W\d]").search
+# Bare words that the JSON parser takes, but Python literals do not have. It refuses all others itself.
+_JSON_WORDS = ("true", "false", "null", "NaN", "Infinity")
 _ESCAPE_SEQUENCE = re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|[0-7]{1,3}|N\{[^}]*\}|[\\'\"\nabfnrtvxuUN])")
 _DROP_BLANKS = str.maketrans("", "", " \t\r\n\f\v")
 
@@ -61,13 +61,12 @@ def _quoted(value: str) -> str:
     return '"' + _TO_ESCAPE.sub(_escape, value) + '"'
 
 
-def _json_string(token: str) -> str:
+def _json_inside(token: str) -> str:
+    """What stands between the double quotes in JSON for a string token."""
     body = token[1:-1]
-    if not _NEEDS_WORK(body):
-        return '"' + body + '"'
     if "\\" in body:
         body = _ESCAPE_SEQUENCE.sub(_unescape, body)
-    return _quoted(body)
+    return _TO_ESCAPE.sub(_escape, body)
 
 
 class _Number(str):
@@ -94,21 +93,24 @@ def literal_to_json(text: str | None) -> str | None:
     if text is None or "\x00" in text:
         return None
     parts = _STRINGS.split(text)
-    between = "\x00".join(parts[0::2])
-    if "'" in between or '"' in between or "\\" in between or _GLUED(between) or _FOREIGN_WORD(between):
+    between = "\x00".join(parts[0::3])
+    if "'" in between or '"' in between or "\\" in between or _GLUED(between) or any(w in between for w in _JSON_WORDS):
         return None
     between = between.translate(_DROP_BLANKS)
     between = between.replace("True", "true").replace("False", "false").replace("None", "null")
     if ",]" in between or ",}" in between:
         between = _TRAILING_COMMA.sub("", between)
     try:
+        strings = [plain if token is None else _json_inside(token) for plain, token in zip(parts[1::3], parts[2::3])]
+        del parts[2::3]
         parts[0::2] = between.split("\x00")
-        parts[1::2] = [_json_string(s) for s in parts[1::2]]
-        out = "".join(parts)
-        objects: list[list[tuple]] = []
-        json.loads(out, object_pairs_hook=objects.append)
+        parts[1::2] = strings
+        out = '"'.join(parts)
+        objects: list[dict] = []
+        json.loads(out, object_hook=objects.append)
         out.encode("utf-8")
-        if any(len(dict(pairs)) < len(pairs) for pairs in objects):
+        # Each pair has one colon, so a repeated key leaves fewer entries than colons.
+        if sum(map(len, objects)) < between.count(":"):
             return _compact(json.loads(out, parse_int=_Number, parse_float=_Number))
     except (ValueError, UnicodeError, RecursionError):
         return None
