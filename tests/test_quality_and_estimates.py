@@ -12,6 +12,8 @@ import pytest
 
 from tests.conftest import data_root
 from webkpi import jobs
+from webkpi.plans.quality import with_reasons
+from webkpi.schemas import RAW_SCHEMA
 
 CHECKS = ["null_visitor", "null_date", "null_channel", "bad_device", "bad_geo", "bad_totals", "bad_traffic",
           "bad_hits", "revenue_overflow", "revenue_not_whole", "revenue_without_transactions",
@@ -99,6 +101,19 @@ def test_quarantine_splits_rows_with_reasons(spark, odd):
     assert "reasons" not in clean.columns
 
 
+def test_reasons_of_odd_rows_come_from_compiled_code(spark):
+    # Made-up rows: a good one that comes twice, one without any value, one with damaged texts, one with empty texts.
+    good = ("Direct", "[]", 20170101, "{}", "1", ' {"city": "x"}', "[]", "", "{}", "{}", 1, 1, 1)
+    damaged = ("Direct", "[]", 20170101, "{} {}", "", "[{}]", "{}", "", '{"visits": ', "{'a': 1}", 1, 1, 1)
+    empty = ("", "", 0, "", "", "", "", "", "", "", 0, 0, 0)
+    rows = spark.createDataFrame([good, good, (None,) * 13, damaged, empty], RAW_SCHEMA)
+    found = with_reasons(rows)
+    texts = ["bad_device", "bad_geo", "bad_totals", "bad_traffic", "bad_hits"]
+    assert [r.reasons for r in found.collect()] == [[], [], ["null_visitor", "null_date", *texts], texts, texts]
+    # Spark interprets an expression with a lambda, and the checks inside it, row by row.
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_approximate_distinct_visitors_within_bounds(spark, odd):
     exact = {r.year: r.total_unique_visitors for r in jobs.retention_by_year(spark, odd).collect()}
     for r in jobs.approx_distinct_visitors_by_year(spark, odd).collect():
